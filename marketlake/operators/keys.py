@@ -31,6 +31,8 @@ def dense_keys(
     by, so only the small side is shuffled for the join. With
     ``nullable=False`` the caller guarantees a non-null bucket, which is then
     used as is, so an input already partitioned by it is not shuffled again.
+    The input is read twice, once for the counts and once for the numbering;
+    pass a saved input (``marketlake.session.materialize``) when it is costly.
     """
     lead = F.col(order[0])
     b = bucket if bucket is not None else lead

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.plans.marts import calendar, conform, star
-from marketlake.session import checkpoint_root
+from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
 
@@ -40,19 +40,11 @@ class StagedFeeds:
         )
 
     def latest_day(self) -> dt.date | None:
-        """The last event date in any feed: a one-row aggregate per feed."""
-        days = [
-            t.agg(F.max("event_date")).first()[0]
-            for t in (self.price_points, self.candles, self.asset_snapshots, self.exchange_snapshots)
-        ]
-        days = [d for d in days if d is not None]
-        return max(days) if days else None
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Save ``df`` to the reliable checkpoint folder and return the saved copy."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+        """The last event date in any feed, in one job over the date columns alone."""
+        dates = self.price_points.select("event_date")
+        for t in (self.candles, self.asset_snapshots, self.exchange_snapshots):
+            dates = dates.unionByName(t.select("event_date"))
+        return dates.agg(F.max("event_date")).first()[0]
 
 
 class Marts:

@@ -10,6 +10,7 @@ from marketlake.operators.joins import denormalize, lookback_change, point_in_ti
 from marketlake.operators.keys import dense_keys
 from marketlake.operators.scd2 import scd2_versions
 from marketlake.plans.marts.calendar import DIM_DATE_COLUMNS
+from marketlake.session import materialize
 
 ASSET_ATTRIBUTES = ["full_name", "symbol", "max_supply", "explorer_url", "rank"]
 EXCHANGE_ATTRIBUTES = ["full_name", "exchange_url", "rank", "num_trading_pairs"]
@@ -91,7 +92,7 @@ def fct_asset_history(hourly_assets: DataFrame, assets: DataFrame) -> DataFrame:
         with_change, assets, "asset_id", "asset_id", "timestamp_utc", {"asset_key": "asset_key"}
     )
     return dense_keys(
-        keyed, "timepoint_id", ["timestamp_utc", "asset_id"], nullable=False
+        materialize(keyed), "timepoint_id", ["timestamp_utc", "asset_id"], nullable=False
     ).select(
         "timepoint_id",
         date_key(F.col("timestamp_utc")).alias("date_id"),
@@ -110,7 +111,7 @@ def fct_asset_dailystats(daily_assets: DataFrame, assets: DataFrame) -> DataFram
         daily_assets, assets, "asset_id", "asset_id", "timestamp_utc", {"asset_key": "asset_key"}
     )
     return dense_keys(
-        keyed, "dailystat_id", ["timestamp_utc", "asset_id"], nullable=False
+        materialize(keyed), "dailystat_id", ["timestamp_utc", "asset_id"], nullable=False
     ).select(
         "dailystat_id",
         date_key(F.col("timestamp_utc")).alias("date_id"),
@@ -129,7 +130,8 @@ def fct_exchange_dailystats(daily_exchanges: DataFrame, exchanges: DataFrame) ->
         {"exchange_key": "exchange_key"},
     )
     return dense_keys(
-        keyed, "dailystat_id", ["timestamp_updated_utc", "exchange_id"], nullable=False
+        materialize(keyed), "dailystat_id", ["timestamp_updated_utc", "exchange_id"],
+        nullable=False,
     ).select(
         "dailystat_id",
         date_key(F.col("date_updated")).alias("date_updated_id"),
@@ -153,7 +155,8 @@ def fct_market_history(
         {"base_asset_key": "asset_key"},
     )
     return dense_keys(
-        keyed, "period_id", ["period_start_utc", "exchange_id", "base_asset_id"], nullable=False
+        materialize(keyed), "period_id", ["period_start_utc", "exchange_id", "base_asset_id"],
+        nullable=False,
     ).select(
         "period_id",
         date_key(F.col("period_start_utc")).alias("date_id"),

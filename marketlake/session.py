@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -43,3 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/marketlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Save ``df`` to the reliable checkpoint folder and return the saved copy.
+
+    Used where one result feeds several branches of a plan, so it is computed
+    once instead of once per branch, and where cutting lineage keeps recovery
+    after a lost executor short.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
