@@ -6,34 +6,58 @@ entity keys, so the readers, validators and checks all derive from it.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES = {
+    "string": StringType(), "date": DateType(), "timestamp": TimestampType(),
+    "long": LongType(), "double": DoubleType(), "int": IntegerType(), "boolean": BooleanType(),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """A flat schema from ``"name type, ..."``; usable before any Spark session exists."""
+    fields = []
+    for part in ddl.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
 
 # Staged tables: one row per observation per request, as written by staging.
-PRICE_POINTS = StructType.fromDDL(
+PRICE_POINTS = _schema(
     "asset_name string, event_date date, timestamp_utc timestamp, timestamp_unix_ms long, "
     "circulating_supply double, price_usd double, timestamp_request_utc timestamp"
 )
-CANDLES = StructType.fromDDL(
+CANDLES = _schema(
     "exchange_name string, asset_name string, event_date date, period_start_utc timestamp, "
     "open double, high double, low double, close double, volume double, "
     "timestamp_request_utc timestamp"
 )
-ASSET_SNAPSHOTS = StructType.fromDDL(
+ASSET_SNAPSHOTS = _schema(
     "asset_name string, event_date date, timestamp_utc timestamp, rank long, symbol string, "
     "full_asset_name string, supply double, max_supply double, market_cap_usd double, "
     "volume_usd_24hr double, price_usd double, change_percent_24hr double, vwap_24hr double, "
     "explorer string"
 )
-EXCHANGE_SNAPSHOTS = StructType.fromDDL(
+EXCHANGE_SNAPSHOTS = _schema(
     "exchange_name string, event_date date, timestamp_utc timestamp, full_exchange_name string, "
     "rank long, percent_total_volume double, volume_usd double, trading_pairs long, "
     "socket boolean, exchange_url string, timestamp_request_utc timestamp"
 )
-API_RESPONSES = StructType.fromDDL(
+API_RESPONSES = _schema(
     "response_id long, feed string, entity_id string, interval_start_ms long, "
     "interval_end_ms long, fetched_at timestamp, http_status int, body string"
 )
-WATCHLIST = StructType.fromDDL(
+WATCHLIST = _schema(
     "watch_id long, feed string, entity_id string, exchange_id string, asset_id string, "
     "fetch_interval string, active_from date, active_to date"
 )
