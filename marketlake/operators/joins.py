@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,26 @@ from marketlake.functions.numeric import percent_change
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+_KNOWN_ROWS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def remember_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Record the counted size of a saved table so later broadcast checks need no job."""
+    _KNOWN_ROWS[df] = rows
+    return df
+
+
+def row_count(df: DataFrame) -> int:
+    """Rows of ``df``: the recorded count of a saved table, else a count job."""
+    known = _KNOWN_ROWS.get(df)
+    return known if known is not None else df.count()
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None
+) -> tuple[DataFrame, bool]:
     """Broadcast hint for ``df`` only when its counted size is within ``max_rows``."""
-    small = df.count() <= max_rows
+    small = (rows if rows is not None else row_count(df)) <= max_rows
     return (F.broadcast(df) if small else df), small
 
 
@@ -46,7 +64,7 @@ def point_in_time_join(
         F.col(hi).alias("_hi"),
         *[F.col(src).alias(dst) for dst, src in take.items()],
     )
-    d, small = broadcast_if_small(d, max_broadcast_rows)
+    d, small = broadcast_if_small(d, max_broadcast_rows, row_count(dim))
     if small:
         cond = (F.col(fact_key) == F.col("_pk")) & F.col(ts).between(F.col("_lo"), F.col("_hi"))
         return fact.join(d, cond, "left").drop("_pk", "_lo", "_hi")
@@ -107,5 +125,5 @@ def denormalize(
     d = dim.select(
         F.col(dim_key).alias("_dk"), *[F.col(src).alias(dst) for dst, src in take.items()]
     )
-    d, _ = broadcast_if_small(d, max_broadcast_rows)
+    d, _ = broadcast_if_small(d, max_broadcast_rows, row_count(dim))
     return fact.join(d, F.col(fact_key) == F.col("_dk"), "left").drop("_dk")

@@ -9,10 +9,18 @@ from marketlake.plans.marts.model import CORE_TABLES, Marts
 from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
+SAVED_ALREADY = ("dim_date", "dim_assets", "dim_exchanges")
+
 
 def _core(m: Marts) -> dict[str, DataFrame]:
-    """The star schema, each table saved once so that its several checks share it."""
-    return {name: materialize(getattr(m, name)) for name in CORE_TABLES}
+    """The star schema with each fact saved once, so that its several checks share it.
+
+    The dimensions are saved by the model already and the calendar is generated.
+    """
+    return {
+        name: getattr(m, name) if name in SAVED_ALREADY else materialize(getattr(m, name))
+        for name in CORE_TABLES
+    }
 
 
 def mart_data_tests(spark: SparkSession, root: str) -> DataFrame:

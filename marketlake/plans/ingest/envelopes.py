@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.feeds import ENVELOPE_FIELDS, FEED_FIELDS, HISTORY_FEEDS
+from marketlake.session import spread
 
 # Accepted shapes of numbers given as text, integers as text, ISO 8601 times and URLs.
 NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -41,48 +42,58 @@ def _text(x: str) -> str:
     return f"try_variant_get({x}, '$', 'string')"
 
 
-def number_sql(x: str) -> str:
-    """A JSON number or numeric text as DOUBLE; null when it is neither."""
-    t = _type(x)
+def number_sql(x: str, t: str | None = None, s: str | None = None) -> str:
+    """A JSON number or numeric text as DOUBLE; null when it is neither.
+
+    ``t`` and ``s`` may name the already computed type name and text of ``x``.
+    """
+    t = t or _type(x)
+    s = s or _text(x)
     return (
         f"CASE WHEN {t} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE') "
         f"OR {t} LIKE 'DECIMAL%' THEN try_variant_get({x}, '$', 'double') "
-        f"WHEN {t} = 'STRING' AND {_text(x)} RLIKE {_lit(NUMERIC_TEXT)} "
-        f"THEN try_cast({_text(x)} AS DOUBLE) END"
+        f"WHEN {t} = 'STRING' AND {s} RLIKE {_lit(NUMERIC_TEXT)} "
+        f"THEN try_cast({s} AS DOUBLE) END"
     )
 
 
-def integer_sql(x: str) -> str:
+def integer_sql(x: str, t: str | None = None, s: str | None = None) -> str:
     """A JSON integer or integer text as BIGINT; null when it is neither."""
-    t = _type(x)
+    t = t or _type(x)
+    s = s or _text(x)
     return (
-        f"CASE WHEN {t} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') OR {t} RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$' "
+        f"CASE WHEN {t} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') "
+        f"OR {t} RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$' "
         f"THEN try_variant_get({x}, '$', 'bigint') "
-        f"WHEN {t} = 'STRING' AND {_text(x)} RLIKE {_lit(INTEGER_TEXT)} "
-        f"THEN try_cast({_text(x)} AS BIGINT) END"
+        f"WHEN {t} = 'STRING' AND {s} RLIKE {_lit(INTEGER_TEXT)} "
+        f"THEN try_cast({s} AS BIGINT) END"
     )
 
 
-def iso_sql(x: str) -> str:
+def iso_sql(x: str, t: str | None = None, s: str | None = None) -> str:
     """ISO 8601 text as TIMESTAMP; null for any other value."""
+    t = t or _type(x)
+    s = s or _text(x)
     return (
-        f"CASE WHEN {_type(x)} = 'STRING' AND {_text(x)} RLIKE {_lit(ISO_TIMESTAMP)} "
-        f"THEN try_cast({_text(x)} AS TIMESTAMP) END"
+        f"CASE WHEN {t} = 'STRING' AND {s} RLIKE {_lit(ISO_TIMESTAMP)} "
+        f"THEN try_cast({s} AS TIMESTAMP) END"
     )
 
 
-def _typed_sql(kind: str, x: str) -> str:
+def _typed_sql(kind: str, x: str, t: str | None = None, s: str | None = None) -> str:
+    t = t or _type(x)
+    s = s or _text(x)
     if kind in ("num", "num_any", "num_null"):
-        return number_sql(x)
+        return number_sql(x, t, s)
     if kind in ("int_pos", "int_nonneg"):
-        return integer_sql(x)
+        return integer_sql(x, t, s)
     if kind == "epoch_ms":
-        return f"timestamp_millis({integer_sql(x)})"
+        return f"timestamp_millis({integer_sql(x, t, s)})"
     if kind == "iso":
-        return iso_sql(x)
+        return iso_sql(x, t, s)
     if kind == "bool":
-        return f"CASE WHEN {_type(x)} = 'BOOLEAN' THEN try_variant_get({x}, '$', 'boolean') END"
-    return f"CASE WHEN {_type(x)} = 'STRING' THEN {_text(x)} END"
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN try_variant_get({x}, '$', 'boolean') END"
+    return f"CASE WHEN {t} = 'STRING' THEN {s} END"
 
 
 def _problem_sql(kind: str, raw: str, val: str) -> str:
@@ -115,13 +126,23 @@ def _problem_sql(kind: str, raw: str, val: str) -> str:
     raise ValueError(f"unknown field kind {kind}")
 
 
-def _fields_struct_sql(feed: str, m: str) -> str:
-    """Per data object: its keys, and for each field the raw variant and the typed value."""
+def _raw_struct_sql(feed: str, m: str) -> str:
+    """Per data object: its keys, and for each field the raw variant, its type name and text."""
     parts = [f"'keys', map_keys({m})"]
-    for name, kind in FEED_FIELDS[feed]:
+    for name, _ in FEED_FIELDS[feed]:
         raw = f"{m}[{_lit(name)}]"
+        parts += [f"{_lit('r_' + name)}, {raw}", f"{_lit('t_' + name)}, {_type(raw)}",
+                  f"{_lit('s_' + name)}, {_text(raw)}"]
+    return f"named_struct({', '.join(parts)})"
+
+
+def _fields_struct_sql(feed: str, r: str) -> str:
+    """Per data object: its keys, and for each field the raw variant and the typed value."""
+    parts = [f"'keys', {r}.keys"]
+    for name, kind in FEED_FIELDS[feed]:
+        raw, t, s = f"{r}.r_{name}", f"{r}.t_{name}", f"{r}.s_{name}"
         parts.append(f"{_lit('r_' + name)}, {raw}")
-        parts.append(f"{_lit('v_' + name)}, {_typed_sql(kind, raw)}")
+        parts.append(f"{_lit('v_' + name)}, {_typed_sql(kind, raw, t, s)}")
     return f"named_struct({', '.join(parts)})"
 
 
@@ -209,14 +230,15 @@ def _feed_branch(feed: str, replies: DataFrame) -> DataFrame:
         .withColumn("_env", F.expr("try_variant_get(try_parse_json(body), '$', 'map<string,variant>')"))
         .withColumn("_objs", F.expr(objs))
         .withColumn("_ts", F.expr(ts_typed))
-        .withColumn("_typed", F.expr(f"transform(_objs, m -> {_fields_struct_sql(feed, 'm')})"))
+        .withColumn("_raw", F.expr(f"transform(_objs, m -> {_raw_struct_sql(feed, 'm')})"))
+        .withColumn("_typed", F.expr(f"transform(_raw, r -> {_fields_struct_sql(feed, 'r')})"))
         .withColumn("errors", F.expr(errors))
         .withColumn("is_valid", F.size("errors") == 0)
         .withColumn("payload", F.when(F.col("is_valid"), F.expr(payload)).otherwise(F.col("body")))
         .withColumn("envelope_time", F.col("_ts"))
         .withColumn("data_size", F.when(F.col("is_valid"), F.size("_objs")))
         .withColumn("address_ms", F.expr(address_ms))
-        .drop("_env", "_objs", "_ts", "_typed")
+        .drop("_env", "_objs", "_ts", "_raw", "_typed")
     )
 
 
@@ -230,7 +252,7 @@ def with_payload(replies: DataFrame) -> DataFrame:
     the envelope timestamp for assets, ``data.updated`` for exchanges). Each feed is one filtered branch; the branches
     are unioned, so no shuffle is involved.
     """
-    with_body = replies.where(F.col("body").isNotNull())
+    with_body = spread(replies.where(F.col("body").isNotNull()))
     parts = [_feed_branch(feed, with_body) for feed in FEED_FIELDS]
     parts.append(
         with_body.where(~F.col("feed").isin(*FEED_FIELDS) | F.col("feed").isNull())

@@ -17,10 +17,14 @@ DIM_DATE_COLUMNS = [
 ]
 
 
+def spine_days(as_of: dt.date, start: dt.date = CALENDAR_START) -> int:
+    """Number of days in the spine ending with ``as_of``'s year."""
+    return max((dt.date(as_of.year + 1, 1, 1) - start).days, 0)
+
+
 def date_spine(spark: SparkSession, as_of: dt.date, start: dt.date = CALENDAR_START) -> DataFrame:
     """One row per day from ``start`` up to, not including, 1 January after ``as_of``'s year."""
-    end = dt.date(as_of.year + 1, 1, 1)
-    n = max((end - start).days, 0)
+    n = spine_days(as_of, start)
     return spark.range(n).select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("datestamp")
     )

@@ -121,6 +121,9 @@ def dedup_asset_info(asset_snapshots: DataFrame) -> DataFrame:
 def daily_asset_info(asset_info: DataFrame) -> DataFrame:
     """Each asset's whole last snapshot of each day; the 24-hour metrics are never averaged.
 
+    Rows are clustered by asset, at most one per asset and day, so the type-2
+    dimension built on top reuses the partitioning for its windows and keys.
+
     ``asset_info`` is ``conform_asset_info`` or ``dedup_asset_info``: since the
     tie order covers every column, top-1 after a distinct equals top-1 alone,
     so the distinct need not cost its own shuffle.
@@ -130,11 +133,12 @@ def daily_asset_info(asset_info: DataFrame) -> DataFrame:
         asset_info,
         ["asset_id", "date"],
         latest_first(["timestamp_utc", *rest]),
+        cluster_by=["asset_id"],
     ).select(*ASSET_INFO_COLUMNS)
 
 
 def daily_exchange_info(exchange_info: DataFrame) -> DataFrame:
-    """Each exchange's whole last update of each update day."""
+    """Each exchange's whole last update of each update day, clustered by exchange."""
     rest = [
         c for c in DEDUP_EXCHANGE_INFO_COLUMNS
         if c not in ("exchange_id", "date_updated", "timestamp_updated_utc")
@@ -143,6 +147,7 @@ def daily_exchange_info(exchange_info: DataFrame) -> DataFrame:
         exchange_info,
         ["exchange_id", "date_updated"],
         latest_first(["timestamp_updated_utc", *rest]),
+        cluster_by=["exchange_id"],
     ).select(*DEDUP_EXCHANGE_INFO_COLUMNS)
 
 

@@ -16,8 +16,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import remember_rows
 from marketlake.plans.marts import calendar, conform, star
-from marketlake.session import materialize
+from marketlake.session import materialize_counted
 from marketlake.sources.tables import read_table
 
 
@@ -99,15 +100,16 @@ class Marts:
     # Dimensions.
     @cached_property
     def dim_date(self) -> DataFrame:
-        return calendar.dim_date(calendar.date_spine(self.spark, self.as_of))
+        spine = calendar.date_spine(self.spark, self.as_of)
+        return remember_rows(calendar.dim_date(spine), calendar.spine_days(self.as_of))
 
     @cached_property
     def dim_assets(self) -> DataFrame:
-        return materialize(star.dim_assets(self.daily_asset_info))
+        return materialize_counted(star.dim_assets(self.daily_asset_info))
 
     @cached_property
     def dim_exchanges(self) -> DataFrame:
-        return materialize(star.dim_exchanges(self.daily_exchange_info))
+        return materialize_counted(star.dim_exchanges(self.daily_exchange_info))
 
     # Facts.
     @cached_property

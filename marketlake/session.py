@@ -54,3 +54,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_counted(df: DataFrame) -> DataFrame:
+    """``materialize`` and record the saved table's row count for later broadcast checks."""
+    from marketlake.operators.joins import remember_rows
+
+    saved = materialize(df)
+    return remember_rows(saved, saved.count())
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    Meant for heavy per-row work right after a scan (parsing reply bodies): a
+    table stored as a few large files would otherwise be processed by a few
+    tasks. An input that already has enough partitions is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
