@@ -10,6 +10,7 @@ day again finds nothing to change.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,77 +38,65 @@ def apply_snapshots(
     attrs: Sequence[str],
     key: str,
     columns: Sequence[str],
+    key_base: int | None = None,
 ) -> DataFrame:
-    """Apply later snapshots (one or more per entity, all after its current version) as changes.
-
-    A snapshot equal to the version before it adds nothing; a change closes
-    that version one microsecond before the snapshot and opens a current one.
-    An entity seen for the first time starts at 1970-01-01. New versions get
-    keys above every key already given out, so existing keys never move.
+    """Apply one day's snapshots (at most one per entity, later than its current version).
+
+    A snapshot whose attributes equal the entity's current version adds
+    nothing; a change closes the current version one microsecond before the
+    snapshot time and opens a current one; an entity seen for the first time
+    opens a version starting 1970-01-01. Each entity has one current version
+    and at most one snapshot, so the step is two joins on the entity, not a
+    window over its history. New versions get keys ``key_base + 1, ...``
+    (by default above the largest key given out), and existing keys never move.
     """
-    new = snapshots.select(entity, ts, *attrs)
+    cur_attrs = F.struct(*[F.col(a) for a in attrs])
+    new = snapshots.select(entity, ts, cur_attrs.alias("_attrs"))
+    if key_base is None:
+        key_base = 0 if dim is None else (dim.agg(F.max(key)).first()[0] or 0)
     if dim is None:
-        current = None
-        history = None
-        next_key = F.lit(0)
+        joined = new.withColumn("_held", F.lit(None).cast(new.schema["_attrs"].dataType))
     else:
-        current = dim.where(F.col("current_row_indicator"))
-        history = dim
-        next_key = F.lit(dim.agg(F.max(key)).first()[0] or 0)
-
-    if current is not None:
-        anchor = current.select(
-            entity, F.col("row_effective_time").alias(ts), *attrs, F.lit(True).alias("_existing")
+        held = dim.where(F.col("current_row_indicator")).select(
+            entity, F.struct(*[F.col(a) for a in attrs]).alias("_held")
         )
-        seq = anchor.unionByName(new.withColumn("_existing", F.lit(False)))
-    else:
-        seq = new.withColumn("_existing", F.lit(False))
-
-    w = Window.partitionBy(entity).orderBy(F.col("_existing").desc(), ts)
-    cur = F.struct(*[F.col(a) for a in attrs])
-    changed = seq.withColumn("_prev", F.lag(cur).over(w)).where(
-        F.col("_existing") | F.col("_prev").isNull() | ~cur.eqNullSafe(F.col("_prev"))
-    ).drop("_prev")
-    # Surviving new rows are versions; the existing current version is re-closed if followed.
-    w2 = Window.partitionBy(entity).orderBy(F.col("_existing").desc(), ts)
-    versions = changed.withColumn("_next", F.lead(ts).over(w2)).withColumn(
-        "_first", F.row_number().over(w2) == 1
-    )
-    opened = versions.where(~F.col("_existing"))
-    rank = Window.orderBy(entity, ts)
-    opened = opened.select(
-        (next_key + F.row_number().over(rank)).cast("long").alias(key),
+        joined = new.join(held, entity, "left")
+    is_new = F.col("_held").isNull()
+    changed = is_new | ~F.col("_attrs").eqNullSafe(F.col("_held"))
+    order = Window.orderBy(entity)
+    opened = joined.where(changed).select(
+        (F.lit(key_base) + F.row_number().over(order)).cast("long").alias(key),
         entity,
-        *attrs,
-        F.when(F.col("_first"), epoch_start()).otherwise(F.col(ts)).alias("row_effective_time"),
-        F.when(F.col("_next").isNull(), end_of_time())
-        .otherwise(minus_micro(F.col("_next")))
-        .alias("row_expiration_time"),
-        F.col("_next").isNull().alias("current_row_indicator"),
+        *[F.col(f"_attrs.{a}").alias(a) for a in attrs],
+        F.when(is_new, epoch_start()).otherwise(F.col(ts)).alias("row_effective_time"),
+        end_of_time().alias("row_expiration_time"),
+        F.lit(True).alias("current_row_indicator"),
     )
-    if history is None:
+    if dim is None:
         return opened.select(*columns)
-    closes = versions.where(F.col("_existing") & F.col("_next").isNotNull()).select(
-        entity, F.col("_next").alias("_close_at")
-    )
+    closes = joined.where(~is_new & changed).select(entity, F.col(ts).alias("_close_at"))
+    closing = F.col("current_row_indicator") & F.col("_close_at").isNotNull()
     updated = (
-        history.join(closes, entity, "left")
+        dim.join(closes, entity, "left")
         .withColumn(
             "row_expiration_time",
-            F.when(
-                F.col("current_row_indicator") & F.col("_close_at").isNotNull(),
-                minus_micro(F.col("_close_at")),
-            ).otherwise(F.col("row_expiration_time")),
-        )
-        .withColumn(
-            "current_row_indicator",
-            F.col("current_row_indicator") & F.col("_close_at").isNull(),
+            F.when(closing, minus_micro(F.col("_close_at"))).otherwise(F.col("row_expiration_time")),
         )
+        .withColumn("current_row_indicator", F.col("current_row_indicator") & ~closing)
         .drop("_close_at")
     )
     return updated.select(*columns).unionByName(opened.select(*columns))
 
 
+def day_key_base(day: dt.date) -> int:
+    """Key block of one applied day: days since 1970 in the high 32 bits.
+
+    Keys of versions opened by different days never collide, and no count or
+    maximum has to be read back before a day is applied.
+    """
+    return (day - dt.date(1970, 1, 1)).days << 32
+
+
 def _apply_days(
     spark: SparkSession,
     daily: DataFrame,
@@ -125,7 +114,7 @@ def _apply_days(
     days = sorted(r[0] for r in daily.select(day_col).distinct().collect())
     dim = None
     for n, day in enumerate(days):
-        step = apply(dim, daily.where(F.col(day_col) == F.lit(day)))
+        step = apply(dim, daily.where(F.col(day_col) == F.lit(day)), day_key_base(day))
         path = f"{root}/version={n:06d}"
         step.write.mode("overwrite").parquet(path)
         dim = spark.read.parquet(path)
@@ -134,21 +123,25 @@ def _apply_days(
     return dim.select(*schema_columns)
 
 
-def apply_asset_day(dim: DataFrame | None, day_rows: DataFrame) -> DataFrame:
+def apply_asset_day(
+    dim: DataFrame | None, day_rows: DataFrame, key_base: int | None = None
+) -> DataFrame:
     """Apply one day of ``daily_asset_info`` to the asset dimension."""
     return apply_snapshots(
         dim, day_rows, "asset_id", "timestamp_utc", ASSET_ATTRIBUTES, "asset_key",
-        DIM_ASSETS_COLUMNS,
+        DIM_ASSETS_COLUMNS, key_base,
     )
 
 
-def apply_exchange_day(dim: DataFrame | None, day_rows: DataFrame) -> DataFrame:
+def apply_exchange_day(
+    dim: DataFrame | None, day_rows: DataFrame, key_base: int | None = None
+) -> DataFrame:
     """Apply one update day of ``daily_exchange_info`` to the exchange dimension."""
     return apply_snapshots(
         dim,
         day_rows.withColumnRenamed("timestamp_updated_utc", "timestamp_utc"),
         "exchange_id", "timestamp_utc", EXCHANGE_ATTRIBUTES, "exchange_key",
-        DIM_EXCHANGES_COLUMNS,
+        DIM_EXCHANGES_COLUMNS, key_base,
     )
 
 
