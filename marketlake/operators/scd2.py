@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from marketlake.functions.calendar import end_of_time, epoch_start, minus_micro
 
 
+def attribute_fingerprint(df: DataFrame, key: str, attrs: Sequence[str], out: str = "scd_hash") -> DataFrame:
+    """Distinct rows with a hash of the key and tracked attributes, not the time.
+
+    The hash serializes the values as JSON, nulls kept, so a null and an empty
+    string hash differently; change detection itself compares the values.
+    """
+    payload = F.to_json(
+        F.struct(F.col(key), *[F.col(a) for a in attrs]), {"ignoreNullFields": "false"}
+    )
+    return df.distinct().withColumn(out, F.md5(payload))
+
+
 def compact_changes(df: DataFrame, key: str, ts: str, attrs: Sequence[str]) -> DataFrame:
     """Keep each entity's first row and every row whose attributes differ from the row before.
 
