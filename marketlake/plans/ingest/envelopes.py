@@ -173,8 +173,10 @@ def _normalized_sql(feed: str, s: str) -> str:
     return "named_struct(" + ", ".join(f"{_lit(n)}, {s}.v_{n}" for n in fields) + ")"
 
 
-def _feed_branch(feed: str, replies: DataFrame) -> DataFrame:
+def _feed_sql(feed: str) -> dict[str, str]:
+    """SQL of each validation stage for one feed, over that feed's own stage columns."""
     history = feed in HISTORY_FEEDS
+    objs_col, raw_col, typed_col = f"_objs_{feed}", f"_raw_{feed}", f"_typed_{feed}"
     env_expected = "array(" + ", ".join(_lit(n) for n in ENVELOPE_FIELDS) + ")"
     if history:
         objs = (
@@ -182,10 +184,11 @@ def _feed_branch(feed: str, replies: DataFrame) -> DataFrame:
             "e -> try_variant_get(e, '$', 'map<string,variant>'))"
         )
         data_shape = (
-            "CASE WHEN _env['data'] IS NOT NULL AND _objs IS NULL "
+            f"CASE WHEN _env['data'] IS NOT NULL AND {objs_col} IS NULL "
             "THEN array('data: not an array') ELSE array() END"
         )
         where = "concat('data[', CAST(i AS STRING), ']')"
+        data_out = f"transform({typed_col}, s -> {_normalized_sql(feed, 's')})"
     else:
         objs = (
             "CASE WHEN _env['data'] IS NOT NULL "
@@ -193,9 +196,9 @@ def _feed_branch(feed: str, replies: DataFrame) -> DataFrame:
         )
         data_shape = "array()"
         where = "'data'"
-    ts = "_env['timestamp']"
+        data_out = _normalized_sql(feed, f"{typed_col}[0]")
     ts_problem = (
-        f"CASE WHEN {ts} IS NOT NULL AND _ts IS NULL "
+        "CASE WHEN _env['timestamp'] IS NOT NULL AND _ts IS NULL "
         "THEN 'timestamp: not epoch milliseconds or ISO 8601' END"
     )
     errors = (
@@ -205,41 +208,29 @@ def _feed_branch(feed: str, replies: DataFrame) -> DataFrame:
         "k -> concat(k, ': unexpected field')), "
         f"filter(array({ts_problem}), e -> e IS NOT NULL), "
         f"CAST({data_shape} AS ARRAY<STRING>), "
-        f"coalesce(flatten(transform(_typed, (s, i) -> {_element_errors_sql(feed, 's', where)})), "
+        f"coalesce(flatten(transform({typed_col}, (s, i) -> {_element_errors_sql(feed, 's', where)})), "
         "CAST(array() AS ARRAY<STRING>))) END"
     )
-    if history:
-        data_out = f"transform(_typed, s -> {_normalized_sql(feed, 's')})"
-    else:
-        data_out = f"{_normalized_sql(feed, '_typed[0]')}"
     payload = (
         f"to_json(named_struct('data', {data_out}, 'timestamp', _ts), "
         f"map('ignoreNullFields', 'false', 'timestampFormat', {_lit(NORMALIZED_TIME_FORMAT)}))"
     )
-    ts_typed = f"coalesce(timestamp_millis({integer_sql(ts)}), {iso_sql(ts)})"
     if feed == "asset_info":
-        address_ms = integer_sql(ts)
+        address_ms = integer_sql("_env['timestamp']")
     elif feed == "exchange_info":
         address_ms = integer_sql(
             "try_variant_get(_env['data'], '$', 'map<string,variant>')['updated']"
         )
     else:
-        address_ms = "CAST(NULL AS BIGINT)"
-    return (
-        replies.where(F.col("feed") == feed)
-        .withColumn("_env", F.expr("try_variant_get(try_parse_json(body), '$', 'map<string,variant>')"))
-        .withColumn("_objs", F.expr(objs))
-        .withColumn("_ts", F.expr(ts_typed))
-        .withColumn("_raw", F.expr(f"transform(_objs, m -> {_raw_struct_sql(feed, 'm')})"))
-        .withColumn("_typed", F.expr(f"transform(_raw, r -> {_fields_struct_sql(feed, 'r')})"))
-        .withColumn("errors", F.expr(errors))
-        .withColumn("is_valid", F.size("errors") == 0)
-        .withColumn("payload", F.when(F.col("is_valid"), F.expr(payload)).otherwise(F.col("body")))
-        .withColumn("envelope_time", F.col("_ts"))
-        .withColumn("data_size", F.when(F.col("is_valid"), F.size("_objs")))
-        .withColumn("address_ms", F.expr(address_ms))
-        .drop("_env", "_objs", "_ts", "_raw", "_typed")
-    )
+        address_ms = None
+    return {
+        "objs": objs,
+        "raw": f"transform({objs_col}, m -> {_raw_struct_sql(feed, 'm')})",
+        "typed": f"transform({raw_col}, r -> {_fields_struct_sql(feed, 'r')})",
+        "errors": errors,
+        "payload": payload,
+        "address_ms": address_ms,
+    }
 
 
 def with_payload(replies: DataFrame) -> DataFrame:
@@ -249,24 +240,58 @@ def with_payload(replies: DataFrame) -> DataFrame:
     of a valid reply, the body character for character otherwise),
     ``envelope_time``, ``data_size`` (data elements of a valid reply) and
     ``address_ms`` (the epoch milliseconds that name a snapshot's object:
-    the envelope timestamp for assets, ``data.updated`` for exchanges). Each feed is one filtered branch; the branches
-    are unioned, so no shuffle is involved.
+    the envelope timestamp for assets, ``data.updated`` for exchanges).
+
+    The replies are read once: every stage is one projection in which each
+    feed's rules sit behind ``CASE WHEN feed = ...``, so a row only evaluates
+    its own feed's checks, and no per-feed branch re-reads the bodies.
     """
-    with_body = spread(replies.where(F.col("body").isNotNull()))
-    parts = [_feed_branch(feed, with_body) for feed in FEED_FIELDS]
-    parts.append(
-        with_body.where(~F.col("feed").isin(*FEED_FIELDS) | F.col("feed").isNull())
-        .withColumn("errors", F.array(F.lit("unknown feed")))
-        .withColumn("is_valid", F.lit(False))
-        .withColumn("payload", F.col("body"))
-        .withColumn("envelope_time", F.lit(None).cast("timestamp"))
-        .withColumn("data_size", F.lit(None).cast("int"))
-        .withColumn("address_ms", F.lit(None).cast("bigint"))
+    feeds = list(FEED_FIELDS)
+    sql = {f: _feed_sql(f) for f in feeds}
+
+    def per_feed(stage: str, name: str):
+        return [
+            F.expr(f"CASE WHEN feed = {_lit(f)} THEN {sql[f][stage]} END").alias(f"_{name}_{f}")
+            for f in feeds
+        ]
+
+    def by_feed(stage: str, otherwise: str) -> str:
+        cases = " ".join(
+            f"WHEN feed = {_lit(f)} THEN {sql[f][stage]}" for f in feeds if sql[f][stage]
+        )
+        return f"CASE {cases} ELSE {otherwise} END"
+
+    ts = "_env['timestamp']"
+    staged = (
+        spread(replies.where(F.col("body").isNotNull()))
+        .select(
+            "*",
+            F.expr("try_variant_get(try_parse_json(body), '$', 'map<string,variant>')").alias("_env"),
+        )
+        .select(
+            "*",
+            F.expr(f"coalesce(timestamp_millis({integer_sql(ts)}), {iso_sql(ts)})").alias("_ts"),
+            *per_feed("objs", "objs"),
+        )
+        .select("*", *per_feed("raw", "raw"))
+        .select("*", *per_feed("typed", "typed"))
+        .select("*", F.expr(by_feed("errors", "array('unknown feed')")).alias("errors"))
+        .withColumn("is_valid", F.size("errors") == 0)
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    payload = "CASE " + " ".join(
+        f"WHEN is_valid AND feed = {_lit(f)} THEN {sql[f]['payload']}" for f in feeds
+    ) + " ELSE body END"
+    objs_any = "coalesce(" + ", ".join(f"_objs_{f}" for f in feeds) + ")"
+    temps = ["_env", "_ts"] + [f"_{k}_{f}" for k in ("objs", "raw", "typed") for f in feeds]
+    return staged.select(
+        *replies.columns,
+        "errors",
+        "is_valid",
+        F.expr(payload).alias("payload"),
+        F.col("_ts").alias("envelope_time"),
+        F.expr(f"CASE WHEN is_valid THEN size({objs_any}) END").alias("data_size"),
+        F.expr(by_feed("address_ms", "CAST(NULL AS BIGINT)")).alias("address_ms"),
+    ).drop(*[t for t in temps if t in replies.columns])
 
 
 def validate_envelopes(replies: DataFrame) -> DataFrame:
