@@ -112,9 +112,8 @@ def stage_exchange_info(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_exchange_info(landing.ingest_feed(_replies(spark, root), "exchange_info"))
 
 
-def stage_objects(objects: DataFrame, watchlist: DataFrame) -> dict[str, DataFrame]:
-    """Stage winning landed objects of all feeds: staged table name -> rows."""
-    by_feed = {feed: objects.where(F.col("feed") == feed) for feed in FEEDS}
+def stage_objects(by_feed: dict[str, DataFrame], watchlist: DataFrame) -> dict[str, DataFrame]:
+    """Stage the winning landed objects of each feed: staged table name -> rows."""
     return {
         "price_points": staging.stage_asset_history(by_feed["asset_history"]),
         "candles": staging.stage_market_history(by_feed["market_history"], watchlist),
@@ -140,14 +139,14 @@ def catch_up(
     """
     if start_day > end_day:
         raise ValueError(f"start_day {start_day} is after end_day {end_day}")
-    objects = landing.read_raw(spark, raw_root, start_day, end_day)
-    seen_days = {r[0] for r in objects.select("landing_day").distinct().collect()}
+    by_feed = {feed: landing.read_raw(spark, raw_root, start_day, end_day, feed) for feed in FEEDS}
+    seen_days = landing.landed_days(spark, raw_root, start_day, end_day)
     for i in range((end_day - start_day).days + 1):
         day = start_day + dt.timedelta(days=i)
         if day not in seen_days:
             log.warning("no landed objects for %s", day)
     counts = []
-    for table, rows in stage_objects(objects, watchlist).items():
+    for table, rows in stage_objects(by_feed, watchlist).items():
         saved = materialize(rows)
         staging.write_staged(saved, table, f"{staged_root}/{table}.parquet")
         counts.append(

@@ -110,13 +110,17 @@ def read_raw(
     raw_root: str,
     start_day: dt.date | None = None,
     end_day: dt.date | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
     """Winning objects landed in ``[start_day, end_day]``, from one scan of that day range.
 
-    The day filter is on the partition columns, so folders outside the range
-    are never listed or read.
+    The day and feed filters are on the partition columns, so folders outside
+    them are never listed or read; they apply before the latest-landing
+    window, which cannot pass a filter on a column it does not partition by.
     """
     df = spark.read.schema(RAW_SCHEMA).json(raw_root)
+    if feed is not None:
+        df = df.where(F.col("feed") == feed)
     day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
     if start_day is not None:
         df = df.where(day >= F.lit(start_day))
@@ -125,6 +129,23 @@ def read_raw(
     return latest_per_object(df.select(*RAW_COLUMNS))
 
 
+def _raw_day() -> Column:
+    return F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+
+
+def landed_days(
+    spark: SparkSession, raw_root: str, start_day: dt.date, end_day: dt.date
+) -> set[dt.date]:
+    """Landing days in ``[start_day, end_day]`` that hold any object (bounded by the range)."""
+    days = (
+        spark.read.schema(RAW_SCHEMA).json(raw_root)
+        .where((_raw_day() >= F.lit(start_day)) & (_raw_day() <= F.lit(end_day)))
+        .select(_raw_day().alias("d"))
+        .distinct()
+    )
+    return {r["d"] for r in days.collect()}
+
+
 def warn_empty(empty: DataFrame) -> None:
     """Log one warning per valid history reply with no data, from the executors."""
 
