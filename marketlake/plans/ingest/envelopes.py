@@ -233,7 +233,7 @@ def _feed_sql(feed: str) -> dict[str, str]:
     }
 
 
-def with_payload(replies: DataFrame) -> DataFrame:
+def with_payload(replies: DataFrame, keep_missing: bool = False) -> DataFrame:
     """Replies with a body, plus validation, payload and landing inputs.
 
     Added columns: ``errors``, ``is_valid``, ``payload`` (the normalized JSON
@@ -244,7 +244,8 @@ def with_payload(replies: DataFrame) -> DataFrame:
 
     The replies are read once: every stage is one projection in which each
     feed's rules sit behind ``CASE WHEN feed = ...``, so a row only evaluates
-    its own feed's checks, and no per-feed branch re-reads the bodies.
+    its own feed's checks, and no per-feed branch re-reads the bodies. With
+    ``keep_missing`` the attempts that got no body stay, with null validity.
     """
     feeds = list(FEED_FIELDS)
     sql = {f: _feed_sql(f) for f in feeds}
@@ -262,8 +263,9 @@ def with_payload(replies: DataFrame) -> DataFrame:
         return f"CASE {cases} ELSE {otherwise} END"
 
     ts = "_env['timestamp']"
+    source = replies if keep_missing else replies.where(F.col("body").isNotNull())
     staged = (
-        spread(replies.where(F.col("body").isNotNull()))
+        spread(source)
         .select(
             "*",
             F.expr("try_variant_get(try_parse_json(body), '$', 'map<string,variant>')").alias("_env"),
@@ -275,8 +277,14 @@ def with_payload(replies: DataFrame) -> DataFrame:
         )
         .select("*", *per_feed("raw", "raw"))
         .select("*", *per_feed("typed", "typed"))
-        .select("*", F.expr(by_feed("errors", "array('unknown feed')")).alias("errors"))
-        .withColumn("is_valid", F.size("errors") == 0)
+        .select(
+            "*",
+            F.expr(
+                "CASE WHEN body IS NULL THEN CAST(NULL AS ARRAY<STRING>) ELSE "
+                + by_feed("errors", "array('unknown feed')") + " END"
+            ).alias("errors"),
+        )
+        .withColumn("is_valid", F.when(F.col("body").isNotNull(), F.size("errors") == 0))
     )
     payload = "CASE " + " ".join(
         f"WHEN is_valid AND feed = {_lit(f)} THEN {sql[f]['payload']}" for f in feeds

@@ -86,32 +86,36 @@ def landing_coverage(
 
 
 def ingest_status(replies: DataFrame) -> DataFrame:
-    """Run success per (feed, run day): every entity needs a stored reply; validity is reported."""
-    validated = with_payload(replies).select(
-        "response_id", "is_valid", F.col("data_size").alias("_size")
-    )
+    """Run success per (feed, run day): every entity needs a stored reply; validity is reported.
+
+    One pass over the replies: attempts without a body stay in, with null
+    validity, so no join back to the attempts is needed.
+    """
     history = F.col("feed").isin(*HISTORY_FEEDS)
     run_day = F.when(history, F.to_date(F.timestamp_millis("interval_start_ms"))).otherwise(
         F.to_date("fetched_at")
     )
-    attempts = replies.select(
-        "response_id", "feed", "entity_id", "body", run_day.alias("run_day")
-    ).join(validated, "response_id", "left")
     stored = F.col("body").isNotNull()
     return (
-        attempts.groupBy("feed", "run_day")
+        with_payload(replies, keep_missing=True)
+        .select("feed", "entity_id", "body", "is_valid", "data_size", run_day.alias("run_day"))
+        .groupBy("feed", "run_day")
         .agg(
             F.countDistinct("entity_id").alias("entities"),
             F.countDistinct(F.when(stored, F.col("entity_id"))).alias("stored_entities"),
             F.count_if(stored & ~F.col("is_valid")).cast("long").alias("invalid_replies"),
-            F.count_if(F.col("is_valid") & (F.col("_size") == 0)).cast("long").alias("empty_replies"),
+            F.count_if(F.col("is_valid") & (F.col("data_size") == 0)).cast("long").alias("empty_replies"),
         )
         .withColumn("success", F.col("stored_entities") == F.col("entities"))
     )
 
 
 def required_fields_report(replies: DataFrame) -> DataFrame:
-    """Missing and unexpected keys at envelope and data level, counted in distinct replies."""
+    """Missing and unexpected keys at envelope and data level, counted in distinct replies.
+
+    One pass over the bodies: each reply's problems are listed by its own
+    feed's rules behind ``CASE WHEN feed = ...``, then exploded and counted.
+    """
     env = F.expr("try_variant_get(try_parse_json(body), '$', 'map<string,variant>')")
     base = replies.where(F.col("body").isNotNull()).select(
         "response_id", "feed", env.alias("env")
@@ -132,10 +136,10 @@ def required_fields_report(replies: DataFrame) -> DataFrame:
             ),
         )
 
-    parts = []
+    data = F.element_at(F.col("env"), F.lit("data"))
+    per_feed = None
     for feed, fields in FEED_FIELDS.items():
         expected = F.array(*[F.lit(n) for n, _ in fields])
-        data = F.element_at(F.col("env"), F.lit("data"))
         if feed in HISTORY_FEEDS:
             objs = F.transform(
                 F.try_variant_get(data, "$", "array<variant>"),
@@ -143,24 +147,20 @@ def required_fields_report(replies: DataFrame) -> DataFrame:
             )
         else:
             objs = F.array(F.try_variant_get(data, "$", "map<string,variant>"))
-        per_obj = F.flatten(
+        found = F.flatten(
             F.transform(
                 F.filter(F.coalesce(objs, F.array().cast("array<map<string,variant>>")),
                          lambda m: m.isNotNull()),
                 lambda m: problems("data", F.map_keys(m), expected),
             )
         )
-        parts.append(
-            base.where(F.col("feed") == feed).select(
-                "response_id", "feed",
-                F.concat(problems("envelope", F.map_keys("env"), env_expected), per_obj).alias("ps"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        per_feed = (F.when(F.col("feed") == feed, found) if per_feed is None
+                    else per_feed.when(F.col("feed") == feed, found))
+    ps = F.concat(problems("envelope", F.map_keys("env"), env_expected),
+                  F.coalesce(per_feed, F.array().cast(
+                      "array<struct<level:string,field:string,problem:string>>")))
     return (
-        out.select("response_id", "feed", F.explode("ps").alias("p"))
+        base.select("response_id", "feed", F.explode(ps).alias("p"))
         .select("response_id", "feed", "p.level", "p.field", "p.problem")
         .distinct()
         .groupBy("feed", "level", "field", "problem")

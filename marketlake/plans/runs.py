@@ -22,6 +22,7 @@ from marketlake.plans.ingest import landing, reports as ingest_reports
 from marketlake.plans.ingest.jobs import DEFAULT_END_DAY, DEFAULT_START_DAY, catch_up
 from marketlake.plans.marts.model import CORE_TABLES, REPORTING_TABLES, Marts, StagedFeeds
 from marketlake.session import new_work_dir
+from marketlake.sources.lake import overwrite_partitions
 from marketlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -91,14 +92,7 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
 def copy_staged(spark: SparkSession, root: str, staged_root: str) -> None:
     """Lay the staged tables out under ``staged_root`` partitioned by entity and event date."""
     for table, keys in STAGED_PARTITIONS.items():
-        (
-            read_table(spark, root, table)
-            .repartition(*keys)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*keys)
-            .parquet(f"{staged_root}/{table}.parquet")
-        )
+        overwrite_partitions(read_table(spark, root, table), f"{staged_root}/{table}.parquet", keys)
 
 
 def daily_run(
