@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans.audits import reports
 from marketlake.plans.marts.model import CORE_TABLES, Marts
-from marketlake.session import materialize
+from pyspark import StorageLevel
+
 from marketlake.sources.tables import read_table
 
 SAVED_ALREADY = ("dim_date", "dim_assets", "dim_exchanges")
 
 
 def _core(m: Marts) -> dict[str, DataFrame]:
-    """The star schema with each fact saved once, so that its several checks share it.
+    """The star schema with each fact kept once, so that its several checks share it.
 
-    The dimensions are saved by the model already and the calendar is generated.
+    Facts are read from their saved pre-key stage plus the key numbering, a
+    short lineage, so they are cached rather than written again. The
+    dimensions are cached by the model already and the calendar is generated.
     """
     return {
-        name: getattr(m, name) if name in SAVED_ALREADY else materialize(getattr(m, name))
+        name: getattr(m, name) if name in SAVED_ALREADY
+        else getattr(m, name).persist(StorageLevel.MEMORY_AND_DISK)
         for name in CORE_TABLES
     }
 

@@ -2,9 +2,8 @@
 
 ``Marts`` is the model graph: each property is one table, built lazily from
 the tables it depends on. Dimensions are small and feed several joins, so they
-are checkpointed to the reliable checkpoint folder once; that also cuts their
-lineage, so a lost executor recomputes a join from the saved dimension rather
-than from the raw feeds.
+are computed and counted once and kept in executor memory; their lineage is
+short (snapshots to versions), so a lost executor recomputes them cheaply.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.joins import remember_rows
 from marketlake.plans.marts import calendar, conform, star
-from marketlake.session import materialize_counted
+from marketlake.session import cache_counted
 from marketlake.sources.tables import read_table
 
 
@@ -105,11 +104,11 @@ class Marts:
 
     @cached_property
     def dim_assets(self) -> DataFrame:
-        return materialize_counted(star.dim_assets(self.daily_asset_info))
+        return cache_counted(star.dim_assets(self.daily_asset_info))
 
     @cached_property
     def dim_exchanges(self) -> DataFrame:
-        return materialize_counted(star.dim_exchanges(self.daily_exchange_info))
+        return cache_counted(star.dim_exchanges(self.daily_exchange_info))
 
     # Facts.
     @cached_property

@@ -64,6 +64,21 @@ def materialize_counted(df: DataFrame) -> DataFrame:
     return remember_rows(saved, saved.count())
 
 
+def cache_counted(df: DataFrame) -> DataFrame:
+    """Keep a small, cheaply recomputed table in executor memory and record its row count.
+
+    For dimensions: one job both computes and counts them, their several
+    joins then read the cached copy, and a lost executor just recomputes its
+    blocks from the short lineage.
+    """
+    from pyspark import StorageLevel
+
+    from marketlake.operators.joins import remember_rows
+
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    return remember_rows(df, df.count())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
 
