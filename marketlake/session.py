@@ -86,7 +86,11 @@ def spread(df: DataFrame) -> DataFrame:
     table stored as a few large files would otherwise be processed by a few
     tasks. An input that already has enough partitions is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
