@@ -1,6 +1,6 @@
 """Independent DuckDB SQL stating what each analytic report returns."""
 
-from marketlake.plans.marts.reference_sql import (
+from marketlake.plans.marts.expected_sql import (
     DAILY_ASSET_INFO_CTE,
     DAILY_EXCHANGE_INFO_CTE,
     DEDUP_ASSET_HISTORY_CTE,

@@ -137,7 +137,7 @@ def test_date_spine_and_sunday_weeks(spark):
     )
 
 
-def test_star_functions_keep_contract_columns(spark):
+def test_star_functions_keep_declared_columns(spark):
     snaps = snapshots(spark, [("a", T(2024, 1, 1, 12), 1)])
     dim = star.dim_assets(conform.daily_asset_info(conform.conform_asset_info(snaps)))
     assert dim.columns == star.DIM_ASSETS_COLUMNS

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from marketlake.plans.marts import jobs
-from marketlake.plans.marts import reference_sql as R
+from marketlake.plans.marts import expected_sql as R
 from tests.oracle import assert_matches
 
 MART_QUERIES = [
@@ -25,12 +25,12 @@ def odd_root(data_dir):
 
 
 @pytest.mark.parametrize("name", MART_QUERIES)
-def test_mart_matches_reference_sql_on_odd_rows(spark, odd_root, name):
+def test_mart_matches_expected_sql_on_odd_rows(spark, odd_root, name):
     assert_matches(getattr(jobs, name)(spark, odd_root), odd_root, getattr(R, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("name", ["fct_market_history", "obt_asset_history", "dim_assets"])
-def test_mart_matches_reference_sql_at_small_scale(spark, small_root, name):
+def test_mart_matches_expected_sql_at_small_scale(spark, small_root, name):
     assert_matches(
         getattr(jobs, name)(spark, small_root), small_root, getattr(R, name.upper() + "_SQL")
     )

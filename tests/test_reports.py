@@ -7,9 +7,9 @@ import os
 import pytest
 
 from marketlake.plans.analytics import jobs as analytics
-from marketlake.plans.analytics import reference_sql as analytics_sql
+from marketlake.plans.analytics import expected_sql as analytics_sql
 from marketlake.plans.audits import jobs as audits
-from marketlake.plans.audits import reference_sql as audits_sql
+from marketlake.plans.audits import expected_sql as audits_sql
 from tests.oracle import assert_matches
 
 ANALYTICS = [
@@ -30,13 +30,13 @@ def odd_root(data_dir):
 
 
 @pytest.mark.parametrize("name", ANALYTICS)
-def test_analytics_match_reference_sql(spark, odd_root, name):
+def test_analytics_match_expected_sql(spark, odd_root, name):
     sql = getattr(analytics_sql, name.upper() + "_SQL")
     assert_matches(getattr(analytics, name)(spark, odd_root), odd_root, sql)
 
 
 @pytest.mark.parametrize("name", AUDITS)
-def test_audits_match_reference_sql(spark, odd_root, name):
+def test_audits_match_expected_sql(spark, odd_root, name):
     sql = getattr(audits_sql, name.upper() + "_SQL")
     assert_matches(getattr(audits, name)(spark, odd_root), odd_root, sql)
 
