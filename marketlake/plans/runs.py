@@ -29,6 +29,46 @@ log = logging.getLogger(__name__)
 
 POINTER = "_published"
 
+# Published facts and wide tables are partitioned by calendar month (yyyyMM), so readers
+# of a period prune whole folders; dimensions are small and stay unpartitioned.
+MONTH_SOURCE = {
+    "fct_asset_history": "date_id",
+    "fct_asset_dailystats": "date_id",
+    "fct_exchange_dailystats": "date_updated_id",
+    "fct_market_history": "date_id",
+    "obt_asset_history": "datestamp",
+    "obt_asset_dailystats": "datestamp",
+    "obt_exchange_dailystats": "datestamp",
+    "obt_market_history": "datestamp",
+}
+MONTH = "month"
+
+
+def _month(name: str):
+    """The yyyyMM month of a published row, from its date key or calendar date."""
+    source = MONTH_SOURCE[name]
+    if source == "datestamp":
+        return F.date_format(source, "yyyyMM").cast("long")
+    return F.floor(F.col(source) / 100).cast("long")
+
+
+def _write_table(df: DataFrame, name: str, path: str) -> None:
+    if name in MONTH_SOURCE:
+        (
+            df.withColumn(MONTH, _month(name))
+            .repartition(MONTH)
+            .write.mode("overwrite")
+            .partitionBy(MONTH)
+            .parquet(path)
+        )
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
+def _read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    df = spark.read.parquet(path)
+    return df.drop(MONTH) if name in MONTH_SOURCE else df
+
 
 class ChecksFailedError(RuntimeError):
     """Blocking data checks failed; the run folder was written but not published."""
@@ -43,20 +83,21 @@ def publish_marts(
     """Write all eleven marts to a new run folder, check them, then publish the folder.
 
     Dimensions and facts are written first and read back for the wide tables,
-    so each is computed once. Returns one row per check with its failures;
+    so each is computed once. Facts and wide tables are partitioned by month. Returns one row per check with its failures;
     with ``block_on_failures`` any failure stops the publish.
     """
     run = f"{out_root.rstrip('/')}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     written: dict[str, DataFrame] = {}
     for name in CORE_TABLES:
         path = f"{run}/core/{name}"
-        getattr(marts, name).write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
+        table = getattr(marts, name)
+        _write_table(table, name, path)
+        written[name] = _read_table(spark, name, path).select(*table.columns)
     saved = Marts(spark, marts.feeds, marts.as_of)
     for name, df in written.items():
         saved.__dict__[name] = df
     for name in REPORTING_TABLES:
-        getattr(saved, name).write.mode("overwrite").parquet(f"{run}/reporting/{name}")
+        _write_table(getattr(saved, name), name, f"{run}/reporting/{name}")
     checks = mart_data_tests(written)
     checks.write.mode("overwrite").parquet(f"{run}/checks")
     results = spark.read.parquet(f"{run}/checks")
@@ -80,7 +121,7 @@ def read_published(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """A published mart: core tables and reporting tables live in their own folders."""
     run = published_run(spark, out_root)
     space = "reporting" if table in REPORTING_TABLES else "core"
-    return spark.read.parquet(f"{run}/{space}/{table}")
+    return _read_table(spark, table, f"{run}/{space}/{table}")
 
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
