@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.llm.exact_dedup import exact_duplicates
+from marketlake.llm.mixing import mix_plan
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -14,3 +15,8 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_duplicates(read(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix to the target weights takes."""
+    return mix_plan(read(spark, root, "documents"))
