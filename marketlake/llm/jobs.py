@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.mixing import mix_plan
+from marketlake.llm.quality import quality_report
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -20,3 +21,8 @@ def exact_dedup(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix to the target weights takes."""
     return mix_plan(read(spark, root, "documents"))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document and whether it is good enough to train on."""
+    return quality_report(read(spark, root, "documents"))
