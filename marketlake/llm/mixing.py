@@ -108,7 +108,7 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
     served = (
         queued.where("size > 0")
         .select("*", F.explode(F.array(*[F.lit(i) for i in range(MAX_REPEATS)])).alias("again"))
-        .select("size", "budget", finish.alias("finish"), F.least(F.floor(finish * steps), steps * 4).alias("step"))
+        .select("size", "budget", finish.alias("finish"), F.floor(F.log(finish) * steps).alias("step"))
     )
     spent = _running_total(served, [], "step", [F.col("finish")])
     last = spent.where(F.col("upto") <= F.col("budget")).agg(F.max("finish").alias("last_finish"))
