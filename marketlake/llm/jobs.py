@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.mixing import mix_plan
+from marketlake.llm.pieces import encoded
 from marketlake.llm.quality import quality_report
 
 
+#: The piece model in the folder that TOKENIZER_DIR names.
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
@@ -26,3 +37,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Measures of every document and whether it is good enough to train on."""
     return quality_report(read(spark, root, "documents"))
+
+
+def piece_encoding(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, decoded again to show that nothing is lost."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return encoded(docs, model_file or piece_model()).drop("text")
