@@ -44,7 +44,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def only_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``kept``; of rows that repeat id and text one stays."""
+    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; of rows repeating id and text one stays."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """The documents that stay, with all their columns."""
+    return only_ids(docs, exact_duplicates(docs).where("kept"))

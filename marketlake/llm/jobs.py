@@ -10,6 +10,7 @@ from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.mixing import mix_plan
 from marketlake.llm.pieces import encoded
 from marketlake.llm.quality import quality_report
+from marketlake.llm.simhash import near_duplicates
 
 
 #: The piece model in the folder that TOKENIZER_DIR names.
@@ -43,3 +44,8 @@ def piece_encoding(spark: SparkSession, root: str, model_file: str | None = None
     """SentencePiece ids of every document, decoded again to show that nothing is lost."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     return encoded(docs, model_file or piece_model()).drop("text")
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies it belongs to."""
+    return near_duplicates(read(spark, root, "documents"))
