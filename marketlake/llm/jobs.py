@@ -11,6 +11,8 @@ from marketlake.llm.mixing import mix_plan
 from marketlake.llm.pieces import encoded
 from marketlake.llm.quality import quality_report
 from marketlake.llm.simhash import near_duplicates
+from marketlake.llm.warc import archived_pages, write_archives
+from marketlake.session import new_work_dir
 
 
 #: The piece model in the folder that TOKENIZER_DIR names.
@@ -49,3 +51,10 @@ def piece_encoding(spark: SparkSession, root: str, model_file: str | None = None
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
     return near_duplicates(read(spark, root, "documents"))
+
+
+def web_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page and report what the archives hold of it."""
+    path = new_work_dir(spark, "archives")
+    write_archives(read(spark, root, "pages"), path)
+    return archived_pages(spark, path)
