@@ -19,7 +19,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     are aggregated before the shuffle, and a node with very many neighbours is
     only a large join key, which Spark splits.
     """
-    stars = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    ordered = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    stars = materialize(ordered.distinct())
     before = None
     while True:
         ways = stars.union(stars.select("root", "node"))
