@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.llm.exact_dedup import exact_duplicates
+from marketlake.llm.language import identify_languages
 from marketlake.llm.mixing import mix_plan
 from marketlake.llm.pieces import encoded
 from marketlake.llm.quality import quality_report
@@ -58,3 +59,8 @@ def web_archives(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "archives")
     write_archives(read(spark, root, "pages"), path)
     return archived_pages(spark, path)
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every page, with a text model fitted on the labelled documents."""
+    return identify_languages(read(spark, root, "pages"), read(spark, root, "documents"))
