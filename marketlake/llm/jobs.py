@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.language import identify_languages
 from marketlake.llm.mixing import mix_plan
 from marketlake.llm.pieces import encoded
 from marketlake.llm.quality import quality_report
+from marketlake.llm.repeats import without_repeats
 from marketlake.llm.simhash import near_duplicates
 from marketlake.llm.warc import archived_pages, write_archives
 from marketlake.session import new_work_dir
@@ -64,3 +66,9 @@ def web_archives(spark: SparkSession, root: str) -> DataFrame:
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every page, with a text model fitted on the labelled documents."""
     return identify_languages(read(spark, root, "pages"), read(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without passages that occur earlier, by the digest of what stays."""
+    kept = without_repeats(read(spark, root, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
