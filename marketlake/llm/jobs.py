@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.articles import extract_articles
 from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.language import identify_languages
 from marketlake.llm.mixing import mix_plan
@@ -72,3 +73,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without passages that occur earlier, by the digest of what stays."""
     kept = without_repeats(read(spark, root, "documents"))
     return kept.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_articles(read(spark, root, "pages"))
