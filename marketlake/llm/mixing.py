@@ -153,9 +153,9 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
         .groupBy(F.col("doc_id").alias("plan_id"), F.col("size").alias("plan_size"))
         .agg(F.min("copies").alias("plan_copies"))
     )
-    same = docs["doc_id"].eqNullSafe(plan["plan_id"]) & (word_count(docs["text"]) == plan["plan_size"])
+    own = docs.select(F.struct("*").alias("doc"), word_count(F.col("text")).alias("size"))
     return (
-        docs.join(plan, same)
-        .withColumn("plan_copy", F.explode(F.sequence(F.lit(1), F.col("plan_copies").cast("int"))))
-        .select(*[docs[c] for c in docs.columns])
+        own.join(plan, F.col("doc.doc_id").eqNullSafe(F.col("plan_id")) & (F.col("size") == F.col("plan_size")))
+        .select("doc", F.explode(F.sequence(F.lit(1), F.col("plan_copies").cast("int"))))
+        .select("doc.*")
     )

@@ -51,7 +51,7 @@ class Pieces:
 def _hash(text: str) -> np.uint64:
     value = 0
     for c in text:
-        value = (value * int(BASE) + ord(c)) % (1 << 64)
+        value = (value * int(BASE) + ord(c) + 1) % (1 << 64)
     return np.uint64(value)
 
 
@@ -165,7 +165,7 @@ def encode_words(p: Pieces, words: list[str]) -> list[bytes]:
         if not length:
             continue
         chars = np.frombuffer("".join([words[i] for i in rows]).encode("utf-32-le", "surrogatepass"), np.uint32)
-        chars = chars.reshape(len(rows), length).astype(np.uint64)
+        chars = chars.reshape(len(rows), length).astype(np.uint64) + np.uint64(1)  # so that no character is worth nothing
         prefix = np.zeros((length + 1, len(rows)), np.uint64)
         for j in range(length):
             prefix[j + 1] = prefix[j] * BASE + chars[:, j]
