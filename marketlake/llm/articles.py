@@ -66,7 +66,8 @@ def fit_articles(pages: DataFrame, seed: int = 0) -> tuple[Trees, dict[str, floa
     its wording, so the fit hardly depends on it.
     """
     spark = pages.sparkSession
-    sample = pages.select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).collect()
+    chosen = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
+    sample = pages.join(F.broadcast(chosen), "page_id").orderBy("page_id").select("html").limit(SAMPLE_PAGES).collect()
     words = " ".join("".join(text for _, text in PageTree(row["html"] or "").pieces) for row in sample)
     sentences = sorted({s.strip() for s in re.findall(r"[^.]{10,300}\.", words)}) or ["A sentence of a few words."]
     composer = Composer(sentences, seed)

@@ -12,21 +12,26 @@ costs time and changes no result.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 WINDOW = 20
 #: Rows of the sketch; a window's estimate is the least of its cells.
 DEPTH = 2
 #: Cells per row: a third of the text's bytes, at most so many (one bit each once merged).
 SKETCH_CELLS = 1 << 29
+#: Texts hashed at a time.
+ROWS = 1_000
+#: Windows travel in groups of equal leading hash bits, which take less room than single rows.
+BUCKET_SHIFT = 52
 #: Bytes of a sketch that are merged at a time.
 PIECE = 1 << 20
 #: Odd multipliers of two polynomial hashes; together they give a window 96 bits.
@@ -91,12 +96,19 @@ def _add(once: np.ndarray, more: np.ndarray, cells: np.ndarray) -> None:
             target[at] |= bits
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``ROWS`` at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def _sketch(width: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, size = WindowHasher(), -(-width // 8)
         once, more = np.zeros((DEPTH, size), np.uint8), np.zeros((DEPTH, size), np.uint8)
-        for batch in batches:
-            hashes = np.concatenate([np.zeros(0, np.uint64), *(hasher(t)[0] for t in batch.column(0).to_pylist())])
+        for texts in _slices(batches):
+            hashes = np.concatenate([hasher(text)[0] for text in texts.column(0).to_pylist()])
             if hashes.size:
                 for row in range(DEPTH):
                     _add(once[row], more[row], _cells(hashes, row, width))
@@ -107,6 +119,7 @@ def _sketch(width: int):
                     [pa.array([row]), pa.array([at]), *(pa.array([p], pa.binary()) for p in packed)],
                     ["row", "at", "once", "more"],
                 )
+        pa.default_memory_pool().release_unused()
 
     return build
 
@@ -127,8 +140,8 @@ def _merge(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def repeated_cells(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """The bits of all sketch cells that count two or more windows, and the cells per row."""
+def repeated_cells(docs: DataFrame) -> tuple[list[tuple[int, int, bytes]], int]:
+    """The bits of all sketch cells that count two or more windows, in packed pieces, and the cells per row."""
     context = docs.sparkSession.sparkContext
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     width = min(max(size // 3, 1 << 10), SKETCH_CELLS // DEPTH)
@@ -138,29 +151,26 @@ def repeated_cells(docs: DataFrame) -> tuple[np.ndarray, int]:
         .mapInArrow(_sketch(width), "row long, at long, once binary, more binary")
     )
     merged = sketches.groupBy("row", "at").applyInArrow(_merge, "row long, at long, more binary")
-    cells = np.zeros((DEPTH, -(-width // 8)), np.uint8)
-    for piece in merged.toLocalIterator():  # at most SKETCH_CELLS bits in all
-        bits = np.frombuffer(zlib.decompress(piece["more"]), np.uint8)
-        cells[piece["row"], piece["at"] : piece["at"] + len(bits)] = bits
-    return cells, width
+    return [tuple(piece) for piece in merged.toLocalIterator()], width  # at most SKETCH_CELLS bits in all
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``at`` (its first word's number) of every window that also starts earlier.
+def _unpacked(pieces: list[tuple[int, int, bytes]], width: int) -> np.ndarray:
+    cells = np.zeros((DEPTH, -(-width // 8)), np.uint8)
+    for row, at, packed in pieces:
+        bits = np.frombuffer(zlib.decompress(packed), np.uint8)
+        cells[row, at : at + len(bits)] = bits
+    return cells
 
-    Earlier means a smaller id, or the same document and an earlier word; null
-    ids come last.
-    """
-    cells, width = repeated_cells(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(cells)
-    ids = docs.schema["doc_id"]
 
-    def estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, cells = WindowHasher(), shared.value
+def _estimated(pieces: Broadcast, width: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, cells = WindowHasher(), _unpacked(pieces.value, width)
         for batch in batches:
-            batch = batch.take(pc.sort_indices(batch, [("doc_id", "ascending")]))
+            order = pc.sort_indices(batch, [("doc_id", "ascending")])
+            parts = (order.slice(start, ROWS) for start in range(0, len(order), ROWS))
+            texts = (text for part in parts for text in batch.column("text").take(part).to_pylist())
             rows, places, highs, lows = [], [], [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
+            for i, text in enumerate(texts):
                 high, low = hasher(text)
                 chosen = np.arange(len(high))
                 for row in range(DEPTH):
@@ -168,8 +178,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                     bits = cells[row][(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8)
                     chosen = chosen[(bits & 1).astype(bool)]
                 if chosen.size:
-                    rows.append(np.full(len(chosen), i))
-                    places.append(chosen)
+                    rows.append(np.full(len(chosen), i, np.int32))
+                    places.append(chosen.astype(np.int32))
                     highs.append(high[chosen])
                     lows.append(low[chosen])
             if not rows:
@@ -178,31 +188,84 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             # Of a window that these texts repeat among themselves, only the first can be new.
             _, first, group = np.unique(highs, return_index=True, return_inverse=True)
             lead = first[group]
-            doc_ids = batch.column("doc_id").take(pa.array(rows))
+            doc_ids = batch.column("doc_id").take(order.take(pa.array(rows)))
             same = pc.equal(doc_ids, doc_ids.take(pa.array(lead))).fill_null(True).to_numpy(False)
             again = (lows == lows[lead]) & ~(same & (places == places[lead]))
-            yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(places, pa.int32()), pa.array(highs.view(np.int64)), pa.array(lows), pa.array(again)],
-                ["doc_id", "at", "high", "low", "again"],
-            )
-
-    windows = docs.select("doc_id", "text").mapInArrow(
-        estimated,
-        StructType(
-            [
-                ids,
-                StructField("at", IntegerType()),
-                StructField("high", LongType()),
-                StructField("low", IntegerType()),
-                StructField("again", BooleanType()),
-            ]
-        ),
+            yield _questions(doc_ids, places, highs, lows, ~again)
+            yield _answers(doc_ids, places, rows, again)
+            pa.default_memory_pool().release_unused()
+
+    return find
+
+
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """``of_id`` and ``windows``: the first words' numbers of its windows that also start earlier.
+
+    Earlier means a smaller id, or the same document and an earlier word; null
+    ids come last. Documents without such windows have no row.
+    """
+    pieces, width = repeated_cells(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    ids = docs.schema["doc_id"]
+
+    numbers = ArrayType(IntegerType())
+    fields = [
+        StructField("bucket", IntegerType()),
+        StructField("doc_id", ArrayType(ids.dataType)),
+        StructField("at", numbers),
+        StructField("high", ArrayType(LongType())),
+        StructField("low", numbers),
+        StructField("known_id", ids.dataType),
+        StructField("known", numbers),
+    ]
+    windows = (
+        docs.select("doc_id", "text")
+        .mapInArrow(_estimated(shared, width), StructType(fields))
+        .repartition("bucket")
+        .select("bucket", "known_id", "known", F.explode_outer(F.arrays_zip("doc_id", "at", "high", "low")).alias("window"))
+        .select("bucket", "known_id", "known", "window.*")
     )
-    # Windows already known to repeat need no group, so they are spread by their own place.
-    order = Window.partitionBy("high", "low", F.when(F.col("again"), F.xxhash64("doc_id", "at"))).orderBy(
-        F.col("doc_id").asc_nulls_last(), "at"
+    order = Window.partitionBy("bucket", "high", "low").orderBy(F.col("doc_id").asc_nulls_last(), "at")
+    return (
+        windows.withColumn("place", F.rank().over(order))
+        .where("known is not null or place > 1")
+        .groupBy(F.when(F.col("known").isNull(), F.col("doc_id")).otherwise(F.col("known_id")).alias("of_id"))
+        .agg(F.concat(F.collect_list("at"), F.flatten(F.collect_list("known"))).alias("windows"))
     )
-    return windows.withColumn("place", F.rank().over(order)).where("again or place > 1").select("doc_id", "at")
+
+
+FIELDS = ["bucket", "doc_id", "at", "high", "low", "known_id", "known"]
+
+
+def _lists(heads: np.ndarray, values: pa.Array) -> pa.Array:
+    """``values`` as lists that begin at ``heads``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(heads, len(values)), pa.int32()), values)
+
+
+def _heads(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if keys.size else np.zeros(0, np.int64)
+
+
+def _questions(doc_ids: pa.Array, places: np.ndarray, highs: np.ndarray, lows: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+    """Windows that other texts may have had before, one row per bucket."""
+    at = np.flatnonzero(chosen)
+    at = at[np.argsort(highs[at])]
+    buckets = (highs[at] >> np.uint64(BUCKET_SHIFT)).astype(np.int32)
+    heads = _heads(buckets)
+    columns = [doc_ids.take(pa.array(at)), pa.array(places[at]), pa.array(highs[at].view(np.int64)), pa.array(lows[at])]
+    none = [pa.nulls(len(heads), doc_ids.type), pa.nulls(len(heads), pa.list_(pa.int32()))]
+    return pa.RecordBatch.from_arrays([pa.array(buckets[heads]), *(_lists(heads, column) for column in columns), *none], FIELDS)
+
+
+def _answers(doc_ids: pa.Array, places: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+    """Windows that are known to repeat, one row per text."""
+    at = np.flatnonzero(chosen)
+    heads = _heads(rows[at])
+    kinds = (doc_ids.type, pa.int32(), pa.int64(), pa.int32())
+    none = [pa.nulls(len(heads), pa.list_(kind)) for kind in kinds]
+    owners = doc_ids.take(pa.array(at[heads]))
+    return pa.RecordBatch.from_arrays([pa.array(rows[at[heads]]), *none, owners, _lists(heads, pa.array(places[at]))], FIELDS)
 
 
 @F.pandas_udf(
@@ -211,20 +274,24 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     """Remove the words of all given windows from each text."""
     for texts, windows in batches:
-        out = []
-        for text, starts in zip(texts, windows):
-            words = (text or "").encode("utf-8", "replace").split()
-            total = len(words)
-            if starts is not None and len(starts):
-                edges = np.zeros(total + WINDOW + 1, np.int64)
-                starts = np.unique(starts)
-                starts = starts[starts <= total - WINDOW]
-                edges[starts] += 1
-                edges[starts + WINDOW] -= 1
-                gone = np.cumsum(edges)[:total] > 0
-                words = [word for word, drop in zip(words, gone.tolist()) if not drop]
-            out.append((total, total - len(words), b" ".join(words).decode()))
-        yield pd.DataFrame(out, columns=["n_words", "n_removed", "text"])
+        for at in range(0, len(texts), ROWS):
+            rows = zip(texts.iloc[at : at + ROWS], windows.iloc[at : at + ROWS])
+            yield pd.DataFrame([_without(text, starts) for text, starts in rows], columns=["n_words", "n_removed", "text"])
+        pa.default_memory_pool().release_unused()
+
+
+def _without(text: str | None, starts: np.ndarray | None) -> tuple[int, int, str]:
+    words = (text or "").encode("utf-8", "replace").split()
+    total = len(words)
+    if starts is not None and len(starts):
+        edges = np.zeros(total + WINDOW + 1, np.int64)
+        starts = np.unique(starts)
+        starts = starts[starts <= total - WINDOW]
+        edges[starts] += 1
+        edges[starts + WINDOW] -= 1
+        gone = np.cumsum(edges)[:total] > 0
+        words = [word for word, drop in zip(words, gone.tolist()) if not drop]
+    return total, total - len(words), b" ".join(words).decode()
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -237,7 +304,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     an id and its text count as one document; where only the id repeats, what is
     removed from one is removed at the same words of the others.
     """
-    removed = repeated_windows(docs).groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_list("at").alias("windows"))
+    removed = repeated_windows(docs)
     return (
         docs.select("doc_id", "text")
         .join(removed, F.col("doc_id").eqNullSafe(F.col("of_id")), "left")
