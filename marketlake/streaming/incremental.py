@@ -2,10 +2,10 @@
 
 Instead of rebuilding, each new day's snapshots are applied to the persisted
 dimension as type-2 changes, and newly staged hours are upserted into the
-candle fact; keys already handed out never change. Every application writes a
-new version folder of the table, read from the previous one, so a run that
-stops part way leaves the last complete version intact, and applying the same
-day again finds nothing to change.
+candle fact; keys already handed out never change. Only the hash buckets whose
+entities changed, or the dates that were staged again, are rewritten. The
+table notes the last day applied, so a later run applies only newer days and a
+run that stopped goes on where it was.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from marketlake.functions.calendar import date_key, end_of_time, epoch_start, minus_micro
 from marketlake.operators.joins import point_in_time_join
-from marketlake.operators.keys import dense_keys
 from marketlake.plans.marts import conform
-from marketlake.session import materialize
 from marketlake.plans.marts.star import (
     ASSET_ATTRIBUTES,
     DIM_ASSETS_COLUMNS,
@@ -28,6 +27,12 @@ from marketlake.plans.marts.star import (
     EXCHANGE_ATTRIBUTES,
     FCT_MARKET_HISTORY_COLUMNS,
 )
+from marketlake.session import materialize
+from marketlake.sources.versions import listing, partition_name, read_versions, replace_partitions
+from marketlake.streaming.merge import with_bucket
+
+# Hash buckets of a dimension: the part of it that a changed entity rewrites.
+DIM_BUCKETS = 8
 
 
 def apply_snapshots(
@@ -38,7 +43,8 @@ def apply_snapshots(
     attrs: Sequence[str],
     key: str,
     columns: Sequence[str],
-    key_base: int | None = None,
+    key_base: int,
+    buckets: int = DIM_BUCKETS,
 ) -> DataFrame:
     """Apply one day's snapshots (at most one per entity, later than its current version).
 
@@ -47,33 +53,23 @@ def apply_snapshots(
     snapshot time and opens a current one; an entity seen for the first time
     opens a version starting 1970-01-01. Each entity has one current version
     and at most one snapshot, so the step is two joins on the entity, not a
-    window over its history. New versions get keys ``key_base + 1, ...``
-    (by default above the largest key given out), and existing keys never move.
+    window over its history. New versions are numbered within their hash bucket
+    above ``key_base``, and existing keys never move.
     """
-    cur_attrs = F.struct(*[F.col(a) for a in attrs])
-    new = snapshots.select(entity, ts, cur_attrs.alias("_attrs"))
-    if key_base is None:
-        key_base = 0 if dim is None else (dim.agg(F.max(key)).first()[0] or 0)
-    if dim is None:
-        joined = new.withColumn("_held", F.lit(None).cast(new.schema["_attrs"].dataType))
-    else:
-        held = dim.where(F.col("current_row_indicator")).select(
-            entity, F.struct(*[F.col(a) for a in attrs]).alias("_held")
-        )
-        joined = new.join(held, entity, "left")
+    new = snapshots.select(entity, ts, F.struct(*attrs).alias("_attrs"))
+    held = dim.where(F.col("current_row_indicator")).select(entity, F.struct(*attrs).alias("_held"))
+    joined = new.join(held, entity, "left")
     is_new = F.col("_held").isNull()
     changed = is_new | ~F.col("_attrs").eqNullSafe(F.col("_held"))
-    order = Window.orderBy(entity)
-    opened = joined.where(changed).select(
-        (F.lit(key_base) + F.row_number().over(order)).cast("long").alias(key),
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(entity)) - 1
+    opened = with_bucket(joined.where(changed), [entity], buckets, "_bucket").select(
+        (F.lit(key_base) + place * buckets + F.col("_bucket") + 1).cast("long").alias(key),
         entity,
         *[F.col(f"_attrs.{a}").alias(a) for a in attrs],
         F.when(is_new, epoch_start()).otherwise(F.col(ts)).alias("row_effective_time"),
         end_of_time().alias("row_expiration_time"),
         F.lit(True).alias("current_row_indicator"),
     )
-    if dim is None:
-        return opened.select(*columns)
     closes = joined.where(~is_new & changed).select(entity, F.col(ts).alias("_close_at"))
     closing = F.col("current_row_indicator") & F.col("_close_at").isNotNull()
     updated = (
@@ -97,66 +93,74 @@ def day_key_base(day: dt.date) -> int:
     return (day - dt.date(1970, 1, 1)).days << 32
 
 
-def _apply_days(
-    spark: SparkSession,
-    daily: DataFrame,
-    day_col: str,
-    root: str,
-    apply,
-    schema_columns: Sequence[str],
-) -> DataFrame:
-    """Apply ``daily`` one day at a time, in date order, writing version ``n`` per day.
+def _dim_schema(daily: DataFrame, key: str, entity: str, attrs: Sequence[str]) -> StructType:
+    kinds = {f.name: f.dataType for f in daily.schema.fields}
+    return StructType(
+        [StructField(key, LongType())]
+        + [StructField(name, kinds[name]) for name in (entity, *attrs)]
+        + [StructField(name, TimestampType()) for name in ("row_effective_time", "row_expiration_time")]
+        + [StructField("current_row_indicator", BooleanType())]
+    )
+
+
+def _apply_days(spark: SparkSession, daily: DataFrame, day_col: str, root: str, apply, schema: StructType, entity: str) -> DataFrame:
+    """Apply the days of ``daily`` that the dimension at ``root`` has not seen, in date order.
 
     The daily rows are saved once, so each day's step reads a small saved
-    table instead of recomputing the daily regrain from the raw snapshots.
+    table instead of recomputing the daily regrain from the raw snapshots. A day
+    reads and rewrites only the buckets of entities whose attributes it changes.
     """
+    stored = StructType([*schema.fields, StructField("bucket", IntegerType())])
+    through = listing(spark, root).through
+    if through is not None:
+        daily = daily.where(F.col(day_col) > F.lit(through).cast("date"))
     daily = materialize(daily)
-    days = sorted(r[0] for r in daily.select(day_col).distinct().collect())
-    dim = None
-    for n, day in enumerate(days):
-        step = apply(dim, daily.where(F.col(day_col) == F.lit(day)), day_key_base(day))
-        path = f"{root}/version={n:06d}"
-        step.write.mode("overwrite").parquet(path)
-        dim = spark.read.parquet(path)
-    if dim is None:
-        return None
-    return dim.select(*schema_columns)
-
-
-def apply_asset_day(
-    dim: DataFrame | None, day_rows: DataFrame, key_base: int | None = None
-) -> DataFrame:
+    for day in sorted(row[0] for row in daily.select(day_col).distinct().collect()):
+        rows = with_bucket(daily.where(F.col(day_col) == F.lit(day)), [entity], DIM_BUCKETS)
+        current = read_versions(spark, root, stored).where("current_row_indicator")
+        shared = [f for f in schema.fieldNames() if f in rows.columns]
+        news = rows.join(current.select(*[F.col(c).alias(f"_{c}") for c in shared]), _all_equal(shared), "left_anti")
+        touched = sorted(row[0] for row in news.select("bucket").distinct().collect())
+        if not touched:
+            continue
+        dim = read_versions(spark, root, stored, [partition_name(["bucket"], [b]) for b in touched]).drop("bucket")
+        step = apply(dim, rows.where(F.col("bucket").isin(touched)).drop("bucket"), day_key_base(day))
+        replace_partitions(with_bucket(step, [entity], DIM_BUCKETS), root, ["bucket"], through=day.isoformat())
+    return read_versions(spark, root, stored).select(*schema.fieldNames())
+
+
+def _all_equal(names: Sequence[str]):
+    same = F.lit(True)
+    for name in names:
+        same = same & F.col(name).eqNullSafe(F.col(f"_{name}"))
+    return same
+
+
+def apply_asset_day(dim: DataFrame, day_rows: DataFrame, key_base: int) -> DataFrame:
     """Apply one day of ``daily_asset_info`` to the asset dimension."""
     return apply_snapshots(
-        dim, day_rows, "asset_id", "timestamp_utc", ASSET_ATTRIBUTES, "asset_key",
-        DIM_ASSETS_COLUMNS, key_base,
+        dim, day_rows, "asset_id", "timestamp_utc", ASSET_ATTRIBUTES, "asset_key", DIM_ASSETS_COLUMNS, key_base
     )
 
 
-def apply_exchange_day(
-    dim: DataFrame | None, day_rows: DataFrame, key_base: int | None = None
-) -> DataFrame:
+def apply_exchange_day(dim: DataFrame, day_rows: DataFrame, key_base: int) -> DataFrame:
     """Apply one update day of ``daily_exchange_info`` to the exchange dimension."""
     return apply_snapshots(
-        dim,
-        day_rows.withColumnRenamed("timestamp_updated_utc", "timestamp_utc"),
-        "exchange_id", "timestamp_utc", EXCHANGE_ATTRIBUTES, "exchange_key",
+        dim, day_rows, "exchange_id", "timestamp_updated_utc", EXCHANGE_ATTRIBUTES, "exchange_key",
         DIM_EXCHANGES_COLUMNS, key_base,
     )
 
 
 def incremental_dim_assets(spark: SparkSession, daily_assets: DataFrame, root: str) -> DataFrame:
-    """The asset dimension after applying every day of ``daily_asset_info`` in order."""
-    return _apply_days(spark, daily_assets, "date", root, apply_asset_day, DIM_ASSETS_COLUMNS)
+    """The asset dimension at ``root`` after applying every new day of ``daily_asset_info`` in order."""
+    schema = _dim_schema(daily_assets, "asset_key", "asset_id", ASSET_ATTRIBUTES)
+    return _apply_days(spark, daily_assets, "date", root, apply_asset_day, schema, "asset_id")
 
 
-def incremental_dim_exchanges(
-    spark: SparkSession, daily_exchanges: DataFrame, root: str
-) -> DataFrame:
-    """The exchange dimension after applying every update day in order."""
-    return _apply_days(
-        spark, daily_exchanges, "date_updated", root, apply_exchange_day, DIM_EXCHANGES_COLUMNS
-    )
+def incremental_dim_exchanges(spark: SparkSession, daily_exchanges: DataFrame, root: str) -> DataFrame:
+    """The exchange dimension at ``root`` after applying every new update day in order."""
+    schema = _dim_schema(daily_exchanges, "exchange_key", "exchange_id", EXCHANGE_ATTRIBUTES)
+    return _apply_days(spark, daily_exchanges, "date_updated", root, apply_exchange_day, schema, "exchange_id")
 
 
 FACT_NATURAL_KEY = ["exchange_id", "base_asset_id", "date", "hour_utc"]
@@ -164,16 +168,14 @@ FACT_STORE_COLUMNS = [*FCT_MARKET_HISTORY_COLUMNS, *FACT_NATURAL_KEY]
 
 
 def upsert_market_facts(
-    fact: DataFrame | None,
-    hourly: DataFrame,
-    assets: DataFrame,
-    exchanges: DataFrame,
+    fact: DataFrame | None, hourly: DataFrame, assets: DataFrame, exchanges: DataFrame
 ) -> DataFrame:
-    """Upsert recomputed hourly candles into the candle fact, keeping existing period ids.
+    """The facts of the dates in ``hourly``, keeping the period ids that ``fact`` has for them.
 
-    ``hourly`` holds the complete hourly rows of the hours being refreshed. A
-    row whose (exchange, asset, date, hour) is already in the fact keeps its
-    ``period_id``; new rows get ids above the current maximum, in period order.
+    ``hourly`` holds all hourly candles of those dates and ``fact`` the rows
+    stored for them, if any. A row whose (exchange, asset, date, hour) is
+    stored keeps its ``period_id``; new rows are numbered above the largest id of
+    their date, which starts in a block of its own, so dates never collide.
     Dimension keys are resolved again against the given dimensions.
     """
     keyed = point_in_time_join(
@@ -185,26 +187,21 @@ def upsert_market_facts(
         {"base_asset_key": "asset_key"},
     )
     keyed = keyed.withColumn("date_id", date_key(F.col("period_start_utc")))
+    block = F.shiftleft(F.unix_date("date").cast("long"), 32)
     if fact is None:
-        base, top = None, 0
-    else:
-        base = fact
-        top = fact.agg(F.max("period_id")).first()[0] or 0
-    if base is not None:
-        ids = base.select(*FACT_NATURAL_KEY, "period_id")
-        keyed = materialize(keyed.join(ids, FACT_NATURAL_KEY, "left"))
+        keyed = keyed.withColumn("period_id", F.lit(None).cast("long")).withColumn("_top", block)
     else:
-        keyed = materialize(keyed.withColumn("period_id", F.lit(None).cast("long")))
-    known = keyed.where(F.col("period_id").isNotNull())
-    fresh = dense_keys(
-        keyed.where(F.col("period_id").isNull()).drop("period_id"),
-        "_n", ["period_start_utc", "exchange_id", "base_asset_id"], nullable=False,
-    ).withColumn("period_id", (F.lit(top) + F.col("_n")).cast("long"))
-    keyed = known.select(*FACT_STORE_COLUMNS).unionByName(fresh.select(*FACT_STORE_COLUMNS))
-    if base is None:
-        return keyed
-    kept = base.join(keyed.select(*FACT_NATURAL_KEY), FACT_NATURAL_KEY, "left_anti")
-    return kept.select(*FACT_STORE_COLUMNS).unionByName(keyed)
+        tops = fact.groupBy("date").agg(F.max("period_id").alias("_stored_top"))
+        keyed = (
+            keyed.join(fact.select(*FACT_NATURAL_KEY, "period_id"), FACT_NATURAL_KEY, "left")
+            .join(tops, "date", "left")
+            .withColumn("_top", F.coalesce("_stored_top", block))
+        )
+    fresh = F.col("period_id").isNull()
+    order = Window.partitionBy("date", fresh).orderBy("period_start_utc", "exchange_id", "base_asset_id")
+    return keyed.withColumn(
+        "period_id", F.coalesce("period_id", F.col("_top") + F.row_number().over(order)).cast("long")
+    ).select(*FACT_STORE_COLUMNS)
 
 
 def incremental_fct_market_history(
@@ -215,23 +212,28 @@ def incremental_fct_market_history(
     root: str,
     batch_days: int = 7,
 ) -> DataFrame:
-    """Build the candle fact by upserting the staged candles in batches of event days.
+    """Upsert staged candles, a few event days at a time, into the candle fact at ``root``.
 
     Each batch recomputes the hourly candles of its days from every staged
-    request of those days and upserts them; ids given in earlier batches stay.
+    request of those days, and rewrites the fact's partitions of those dates only.
+    ``candles`` may hold just the days that were staged again since the last run;
+    other dates keep their files.
     """
     deduped = conform.dedup_market_history(candles)
     days = sorted(r[0] for r in candles.select("event_date").distinct().collect())
-    fact = None
-    for n, i in enumerate(range(0, len(days), batch_days)):
+    schema = None
+    for i in range(0, len(days), batch_days):
         chunk = days[i:i + batch_days]
-        hourly = conform.hourly_market_history(
-            deduped.where(F.col("date").isin(*chunk))
-        )
-        step = upsert_market_facts(fact, hourly, assets, exchanges)
-        path = f"{root}/version={n:06d}"
-        step.write.mode("overwrite").parquet(path)
-        fact = spark.read.parquet(path)
-    if fact is None:
-        return None
-    return fact.select(*FCT_MARKET_HISTORY_COLUMNS)
+        hourly = conform.hourly_market_history(deduped.where(F.col("date").isin(*chunk)))
+        names = [partition_name(["date"], [day]) for day in chunk]
+        stored = None
+        if listing(spark, root).folders.keys() & set(names):
+            schema = schema or upsert_market_facts(None, hourly.limit(0), assets, exchanges).schema
+            stored = read_versions(spark, root, schema, names)
+        facts = upsert_market_facts(stored, hourly, assets, exchanges)
+        schema = schema or facts.schema
+        replace_partitions(facts, root, ["date"])
+    if schema is None:
+        empty = conform.hourly_market_history(deduped)
+        schema = upsert_market_facts(None, empty, assets, exchanges).schema
+    return read_versions(spark, root, schema).select(*FCT_MARKET_HISTORY_COLUMNS)
