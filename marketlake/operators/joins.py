@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import percent_change
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension, in rows, that is shipped whole to every task: under 100 MB even at
+# 500 bytes a row, which names, URLs and validity columns stay well below.
+BROADCAST_MAX_ROWS = 200_000
 
 
 _KNOWN_ROWS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()

@@ -133,7 +133,8 @@ def _raw_struct_sql(feed: str, m: str) -> str:
         raw = f"{m}[{_lit(name)}]"
         parts += [f"{_lit('r_' + name)}, {raw}", f"{_lit('t_' + name)}, {_type(raw)}",
                   f"{_lit('s_' + name)}, {_text(raw)}"]
-    return f"named_struct({', '.join(parts)})"
+    # A struct is never null, so a value that is no object must stay null by itself.
+    return f"CASE WHEN {m} IS NOT NULL THEN named_struct({', '.join(parts)}) END"
 
 
 def _fields_struct_sql(feed: str, r: str) -> str:
@@ -143,7 +144,7 @@ def _fields_struct_sql(feed: str, r: str) -> str:
         raw, t, s = f"{r}.r_{name}", f"{r}.t_{name}", f"{r}.s_{name}"
         parts.append(f"{_lit('r_' + name)}, {raw}")
         parts.append(f"{_lit('v_' + name)}, {_typed_sql(kind, raw, t, s)}")
-    return f"named_struct({', '.join(parts)})"
+    return f"CASE WHEN {r} IS NOT NULL THEN named_struct({', '.join(parts)}) END"
 
 
 def _element_errors_sql(feed: str, s: str, where: str) -> str:

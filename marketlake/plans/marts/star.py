@@ -111,7 +111,8 @@ def fct_asset_dailystats(daily_assets: DataFrame, assets: DataFrame) -> DataFram
         daily_assets, assets, "asset_id", "asset_id", "timestamp_utc", {"asset_key": "asset_key"}
     )
     return dense_keys(
-        materialize(keyed), "dailystat_id", ["timestamp_utc", "asset_id"], nullable=False
+        materialize(keyed), "dailystat_id", ["timestamp_utc", "asset_id"],
+        bucket=F.to_date("timestamp_utc"), nullable=False,
     ).select(
         "dailystat_id",
         date_key(F.col("timestamp_utc")).alias("date_id"),
@@ -131,7 +132,7 @@ def fct_exchange_dailystats(daily_exchanges: DataFrame, exchanges: DataFrame) ->
     )
     return dense_keys(
         materialize(keyed), "dailystat_id", ["timestamp_updated_utc", "exchange_id"],
-        nullable=False,
+        bucket=F.to_date("timestamp_updated_utc"), nullable=False,
     ).select(
         "dailystat_id",
         date_key(F.col("date_updated")).alias("date_updated_id"),

@@ -41,7 +41,7 @@ MONTH_SOURCE = {
     "obt_exchange_dailystats": "datestamp",
     "obt_market_history": "datestamp",
 }
-MONTH = "month"
+MONTH = "publish_month"
 
 
 def _month(name: str):
@@ -56,7 +56,7 @@ def _write_table(df: DataFrame, name: str, path: str) -> None:
     if name in MONTH_SOURCE:
         (
             df.withColumn(MONTH, _month(name))
-            .repartition(MONTH)
+            .hint("rebalance", MONTH)  # a large month becomes several files, a small one stays whole
             .write.mode("overwrite")
             .partitionBy(MONTH)
             .parquet(path)

@@ -9,9 +9,11 @@ reliable checkpoint folder, which the session names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,8 +26,9 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job-owned tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when the session has
-    none (a local run or a test) is a fresh local folder made and registered.
+    The cluster names it in ``spark.checkpoint.dir``. Only a session that runs in
+    one process may do without: it gets a fresh local folder. Elsewhere a local
+    folder would be a different one on every machine, so that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -35,6 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="marketlake-")
     sc.setCheckpointDir(local)
     return local
@@ -89,8 +94,6 @@ def spread(df: DataFrame) -> DataFrame:
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
-    except Exception:
+    except PySparkNotImplementedError:  # a session that only sends plans to a server
         return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if partitions < cores else df
