@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.feeds import FEEDS, TABLE_OF_FEED
+from marketlake.feeds import FEED_OF_TABLE, TABLE_OF_FEED
 from marketlake.plans.ingest import envelopes, landing, reports, staging
 from marketlake.session import materialize, new_work_dir
 from marketlake.sources.tables import read_table
@@ -34,14 +34,22 @@ def normalize_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return envelopes.normalize_envelopes(_replies(spark, root))
 
 
-def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected replies with their reasons."""
-    return reports.quarantine_rejects(_replies(spark, root))
+def set_rejects_aside(checked: DataFrame, path: str) -> DataFrame:
+    """Write the rejected replies with their reasons to a table of their own and read it."""
+    rejects = reports.quarantine_rejects(checked)
+    rejects.hint("rebalance").write.mode("overwrite").parquet(path)
+    return checked.sparkSession.read.schema(rejects.schema).parquet(path)
+
+
+def quarantine_rejects(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Set rejected replies aside in their own table, with their reasons."""
+    work = target or new_work_dir(spark, "rejects")
+    return set_rejects_aside(envelopes.with_payload(_replies(spark, root)), f"{work}/rejects")
 
 
 def empty_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Valid history replies without data; a warning is logged for each."""
-    empty = reports.empty_payloads(_replies(spark, root))
+    """Valid history replies without data; they are saved, then counted in the log."""
+    empty = materialize(reports.empty_payloads(envelopes.with_payload(_replies(spark, root))))
     landing.warn_empty(empty)
     return empty
 
@@ -71,15 +79,40 @@ def landing_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_status(spark: SparkSession, root: str) -> DataFrame:
     """Run success per feed and day."""
-    return reports.ingest_status(_replies(spark, root))
+    return reports.ingest_status(envelopes.with_payload(_replies(spark, root), keep_missing=True))
+
+
+def ingest(replies: DataFrame, work: str) -> DataFrame:
+    """Validate replies once, land them in ``work/raw`` and report on them.
+
+    Rejects go to ``work/rejects`` and the run status per feed and day to
+    ``work/status``; replies without data and failed runs are logged. Returns
+    the validated replies, saved, attempts without a body included.
+    """
+    checked = materialize(landing.addressed_replies(replies, keep_missing=True))
+    landing.land_raw(checked, f"{work}/raw")
+    set_rejects_aside(checked, f"{work}/rejects")
+    landing.warn_empty(reports.empty_payloads(checked))
+    status = reports.ingest_status(checked)
+    status.coalesce(1).write.mode("overwrite").parquet(f"{work}/status")  # one row per feed and day
+    for run in checked.sparkSession.read.schema(status.schema).parquet(f"{work}/status").where("not success").collect():
+        log.warning("%s of %s: %d of %d entities stored", run["feed"], run["run_day"], run["stored_entities"], run["entities"])
+    return checked
+
+
+def _landed(spark: SparkSession, root: str, feed: str, work: str) -> DataFrame:
+    """Land one feed's replies and read the winning objects from the raw zone."""
+    ingest(_replies(spark, root).where(F.col("feed") == feed), work)
+    return landing.read_raw(spark, f"{work}/raw", feed=feed)
 
 
 def _ingest(feed: str):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return landing.ingest_feed(_replies(spark, root), feed)
+    def job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+        landed = _landed(spark, root, feed, target or new_work_dir(spark, f"ingest-{feed}"))
+        return landed.select("object_name", "entity_id", "landing_day", "response_id", "is_valid", "payload")
 
     job.__name__ = f"ingest_{feed}"
-    job.__doc__ = f"Winning landed object per name of the {feed} replies."
+    job.__doc__ = f"Land the {feed} replies and return the winning object of each name."
     return job
 
 
@@ -89,37 +122,27 @@ ingest_asset_info = _ingest("asset_info")
 ingest_exchange_info = _ingest("exchange_info")
 
 
-def stage_asset_history(spark: SparkSession, root: str) -> DataFrame:
-    """Staged price points of the valid winning asset-history objects."""
-    return staging.stage_asset_history(landing.ingest_feed(_replies(spark, root), "asset_history"))
+def _stage(feed: str):
+    table = TABLE_OF_FEED[feed]
 
+    def job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+        work = target or new_work_dir(spark, f"stage-{feed}")
+        objects = materialize(_landed(spark, root, feed, work))
+        staging.require_fields(objects)
+        rows = materialize(staging.STAGERS[table](objects, read_table(spark, root, "watchlist")))
+        if not staging.write_staged(rows, table, f"{work}/staged/{table}.parquet"):
+            return rows
+        return read_table(spark, f"{work}/staged", table)
 
-def stage_market_history(spark: SparkSession, root: str) -> DataFrame:
-    """Staged candles of the valid winning market-history objects."""
-    return staging.stage_market_history(
-        landing.ingest_feed(_replies(spark, root), "market_history"),
-        read_table(spark, root, "watchlist"),
-    )
-
-
-def stage_asset_info(spark: SparkSession, root: str) -> DataFrame:
-    """Staged asset snapshots of the valid winning objects."""
-    return staging.stage_asset_info(landing.ingest_feed(_replies(spark, root), "asset_info"))
-
-
-def stage_exchange_info(spark: SparkSession, root: str) -> DataFrame:
-    """Staged exchange snapshots of the valid winning objects."""
-    return staging.stage_exchange_info(landing.ingest_feed(_replies(spark, root), "exchange_info"))
+    job.__name__ = f"stage_{feed}"
+    job.__doc__ = f"Stage the valid winning {feed} objects as a partitioned table and read it."
+    return job
 
 
-def stage_objects(by_feed: dict[str, DataFrame], watchlist: DataFrame) -> dict[str, DataFrame]:
-    """Stage the winning landed objects of each feed: staged table name -> rows."""
-    return {
-        "price_points": staging.stage_asset_history(by_feed["asset_history"]),
-        "candles": staging.stage_market_history(by_feed["market_history"], watchlist),
-        "asset_snapshots": staging.stage_asset_info(by_feed["asset_info"]),
-        "exchange_snapshots": staging.stage_exchange_info(by_feed["exchange_info"]),
-    }
+stage_asset_history = _stage("asset_history")
+stage_market_history = _stage("market_history")
+stage_asset_info = _stage("asset_info")
+stage_exchange_info = _stage("exchange_info")
 
 
 def catch_up(
@@ -139,19 +162,20 @@ def catch_up(
     """
     if start_day > end_day:
         raise ValueError(f"start_day {start_day} is after end_day {end_day}")
-    by_feed = {feed: landing.read_raw(spark, raw_root, start_day, end_day, feed) for feed in FEEDS}
+    objects = materialize(landing.read_raw(spark, raw_root, start_day, end_day))
+    staging.require_fields(objects)
     seen_days = landing.landed_days(spark, raw_root, start_day, end_day)
     for i in range((end_day - start_day).days + 1):
         day = start_day + dt.timedelta(days=i)
         if day not in seen_days:
             log.warning("no landed objects for %s", day)
     counts = []
-    for table, rows in stage_objects(by_feed, watchlist).items():
-        saved = materialize(rows)
+    for table, stage in staging.STAGERS.items():
+        saved = materialize(stage(objects.where(F.col("feed") == FEED_OF_TABLE[table]), watchlist))
         staging.write_staged(saved, table, f"{staged_root}/{table}.parquet")
         counts.append(
             saved.groupBy("event_date").agg(F.count(F.lit(1)).alias("staged_rows"))
-            .select(F.lit(TABLE_OF_FEED_INV[table]).alias("feed"), "event_date", "staged_rows")
+            .select(F.lit(FEED_OF_TABLE[table]).alias("feed"), "event_date", "staged_rows")
         )
     out = counts[0]
     for c in counts[1:]:
@@ -159,15 +183,20 @@ def catch_up(
     return out
 
 
-TABLE_OF_FEED_INV = {table: feed for feed, table in TABLE_OF_FEED.items()}
-
+def catch_up_staging(
+    spark: SparkSession,
+    root: str,
+    start_day: dt.date = DEFAULT_START_DAY,
+    end_day: dt.date = DEFAULT_END_DAY,
+    target: str | None = None,
+) -> DataFrame:
+    """Land every reply, then restage all feeds for a range of landing days.
 
-def catch_up_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Land every reply, then restage all feeds for the default window into a fresh folder."""
-    work = new_work_dir(spark, "catch-up")
-    replies = _replies(spark, root)
-    landing.land_raw(landing.addressed_replies(replies), f"{work}/raw")
+    With ``target`` the raw and staged zones in that folder are continued, so a
+    run that stopped part way is simply started again.
+    """
+    work = target or new_work_dir(spark, "catch-up")
+    landing.land_raw(landing.addressed_replies(_replies(spark, root)), f"{work}/raw")
     return catch_up(
-        spark, f"{work}/raw", f"{work}/staged", read_table(spark, root, "watchlist"),
-        DEFAULT_START_DAY, DEFAULT_END_DAY,
+        spark, f"{work}/raw", f"{work}/staged", read_table(spark, root, "watchlist"), start_day, end_day
     )

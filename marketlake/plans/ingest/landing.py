@@ -15,10 +15,20 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from marketlake.feeds import HISTORY_FEEDS
 from marketlake.operators.dedup import keep_latest
 from marketlake.plans.ingest.envelopes import with_payload
+from marketlake.sources.lake import json_scan
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +36,17 @@ RAW_COLUMNS = [
     "object_name", "feed", "entity_id", "landing_day", "response_id", "fetched_at",
     "is_valid", "payload",
 ]
-RAW_SCHEMA = (
-    "object_name string, feed string, entity_id string, landing_day date, response_id long, "
-    "fetched_at timestamp, is_valid boolean, payload string, year string, month string, "
-    "day string"
+# What each line of the raw zone holds; the folders add feed, year, month and day.
+RAW_SCHEMA = StructType(
+    [
+        StructField("object_name", StringType()),
+        StructField("entity_id", StringType()),
+        StructField("landing_day", DateType()),
+        StructField("response_id", LongType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("is_valid", BooleanType()),
+        StructField("payload", StringType()),
+    ]
 )
 
 
@@ -38,17 +55,20 @@ def seconds_half_even(ms: Column) -> Column:
     return F.bround(ms.cast("decimal(20,0)") / F.lit(1000), 0).cast("long")
 
 
+def history_day() -> Column:
+    """Landing day of a history reply: that of the requested interval, or of its arrival without one."""
+    return F.coalesce(
+        F.to_date(F.timestamp_millis(F.col("interval_start_ms"))), F.to_date(F.col("fetched_at"))
+    )
+
+
 def with_landing_address(replies: DataFrame) -> DataFrame:
     """Add ``landing_day`` and ``object_name`` to validated replies (see ``with_payload``)."""
     history = F.col("feed").isin(*HISTORY_FEEDS)
     snap_s = F.coalesce(
         seconds_half_even(F.col("address_ms")), F.unix_seconds(F.col("fetched_at"))
     )
-    # A history reply without a requested interval is dated by its arrival.
-    history_day = F.coalesce(
-        F.to_date(F.timestamp_millis(F.col("interval_start_ms"))), F.to_date(F.col("fetched_at"))
-    )
-    day = F.when(history, history_day).otherwise(F.to_date(F.timestamp_seconds(snap_s)))
+    day = F.when(history, history_day()).otherwise(F.to_date(F.timestamp_seconds(snap_s)))
     stamp = F.date_format(F.col("landing_day"), "yyyyMMdd")
     name = F.when(
         history, F.concat_ws("_", F.col("feed"), F.col("entity_id"), stamp)
@@ -67,9 +87,9 @@ def with_landing_address(replies: DataFrame) -> DataFrame:
     )
 
 
-def addressed_replies(replies: DataFrame) -> DataFrame:
-    """Replies with a body, validated, normalized and addressed."""
-    return with_landing_address(with_payload(replies))
+def addressed_replies(replies: DataFrame, keep_missing: bool = False) -> DataFrame:
+    """Replies with a body, validated, normalized and addressed; on request also those without."""
+    return with_landing_address(with_payload(replies, keep_missing))
 
 
 def landing_addresses(replies: DataFrame) -> DataFrame:
@@ -86,17 +106,9 @@ def latest_per_object(landed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_feed(replies: DataFrame, feed: str) -> DataFrame:
-    """The objects a feed's replies land as: one row per name, the winning reply's payload."""
-    landed = addressed_replies(replies.where(F.col("feed") == feed))
-    return latest_per_object(landed).select(
-        "object_name", "entity_id", "landing_day", "response_id", "is_valid", "payload"
-    )
-
-
 def land_raw(addressed: DataFrame, raw_root: str) -> None:
-    """Append addressed replies to the raw zone as JSON lines under feed/year/month/day."""
-    out = addressed.select(
+    """Append addressed replies with a body to the raw zone as JSON lines under feed/year/month/day."""
+    out = addressed.where(F.col("body").isNotNull()).select(
         *RAW_COLUMNS,
         F.date_format("landing_day", "yyyy").alias("year"),
         F.date_format("landing_day", "MM").alias("month"),
@@ -118,10 +130,12 @@ def read_raw(
     them are never listed or read; they apply before the latest-landing
     window, which cannot pass a filter on a column it does not partition by.
     """
-    df = spark.read.schema(RAW_SCHEMA).json(raw_root)
+    df = json_scan(spark, raw_root, RAW_SCHEMA)
+    if "feed" not in df.columns:  # nothing has landed yet
+        return spark.createDataFrame([], RAW_SCHEMA).select("*", F.lit(None).cast("string").alias("feed")).select(*RAW_COLUMNS)
     if feed is not None:
         df = df.where(F.col("feed") == feed)
-    day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    day = _raw_day()
     if start_day is not None:
         df = df.where(day >= F.lit(start_day))
     if end_day is not None:
@@ -138,7 +152,7 @@ def landed_days(
 ) -> set[dt.date]:
     """Landing days in ``[start_day, end_day]`` that hold any object (bounded by the range)."""
     days = (
-        spark.read.schema(RAW_SCHEMA).json(raw_root)
+        json_scan(spark, raw_root, RAW_SCHEMA)
         .where((_raw_day() >= F.lit(start_day)) & (_raw_day() <= F.lit(end_day)))
         .select(_raw_day().alias("d"))
         .distinct()
@@ -147,14 +161,6 @@ def landed_days(
 
 
 def warn_empty(empty: DataFrame) -> None:
-    """Log one warning per valid history reply with no data, from the executors."""
-
-    def emit(rows) -> None:
-        logger = logging.getLogger("marketlake.ingest")
-        for r in rows:
-            logger.warning(
-                "empty %s reply %s for %s at %s", r["feed"], r["response_id"], r["entity_id"],
-                r["interval_start"],
-            )
-
-    empty.foreachPartition(emit)
+    """Log how many valid history replies of each feed and entity brought no data."""
+    for row in empty.groupBy("feed", "entity_id").count().orderBy("feed", "entity_id").limit(1000).collect():
+        log.warning("%d empty %s replies for %s", row["count"], row["feed"], row["entity_id"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.feeds import ENVELOPE_FIELDS, FEED_FIELDS, HISTORY_FEEDS
 from marketlake.plans.ingest.envelopes import with_payload
-from marketlake.plans.ingest.landing import with_landing_address
+from marketlake.plans.ingest.landing import history_day, with_landing_address
 
 # File-name rule that recovers ids from history object names: W is ASCII
 # letters, digits or underscores, D exactly eight digits; a hyphenated id
@@ -18,17 +18,21 @@ ASSET_HISTORY_NAME = r"^asset_history_([A-Za-z0-9_]+)_[0-9]{8}\.json$"
 MARKET_HISTORY_NAME = r"^market_history_([A-Za-z0-9_]+)-([A-Za-z0-9_]+)_[0-9]{8}\.json$"
 
 
-def quarantine_rejects(replies: DataFrame) -> DataFrame:
+# The reports below read replies that ``with_payload`` has validated, so that one
+# validation serves all of them.
+
+
+def quarantine_rejects(checked: DataFrame) -> DataFrame:
     """Replies with a body that break their contract, body unchanged, with reasons."""
-    return with_payload(replies).where(~F.col("is_valid")).select(
+    return checked.where(~F.col("is_valid")).select(
         "response_id", "feed", "entity_id", "fetched_at", "http_status", "body", "errors"
     )
 
 
-def empty_payloads(replies: DataFrame) -> DataFrame:
+def empty_payloads(checked: DataFrame) -> DataFrame:
     """Valid history replies whose data array is empty: they land but stage nothing."""
     return (
-        with_payload(replies.where(F.col("feed").isin(*HISTORY_FEEDS)))
+        checked.where(F.col("feed").isin(*HISTORY_FEEDS))
         .where(F.col("is_valid") & (F.col("data_size") == 0))
         .select(
             "response_id", "feed", "entity_id",
@@ -55,18 +59,15 @@ def keys_from_object_name(addresses: DataFrame) -> DataFrame:
     )
 
 
-def landing_coverage(
-    watchlist: DataFrame, replies: DataFrame, start_day: dt.date, end_day: dt.date
-) -> DataFrame:
-    """Expected (feed, entity, day) cells of the watchlist with no usable landed reply.
+def expected_cells(watchlist: DataFrame, start_day: dt.date, end_day: dt.date) -> DataFrame:
+    """Every (feed, entity, day) that the watchlist tracks within the window.
 
-    The expected grid is generated per watchlist entry from its own active
-    range clipped to the window, so it grows with entities times days and never
-    forms a cross product; covered cells are removed with an anti join.
+    The grid is generated per watchlist entry from its own active range clipped
+    to the window, so it grows with entities times days and needs no cross product.
     """
     lo = F.greatest(F.col("active_from"), F.lit(start_day))
     hi = F.least(F.coalesce(F.col("active_to"), F.lit(end_day)), F.lit(end_day))
-    expected = (
+    return (
         watchlist.select("feed", "entity_id", lo.alias("lo"), hi.alias("hi"))
         .where(F.col("lo") <= F.col("hi"))
         .select(
@@ -75,21 +76,34 @@ def landing_coverage(
         )
         .distinct()
     )
+
+
+def missing_cells(expected: DataFrame, addressed: DataFrame) -> DataFrame:
+    """Expected cells for which no usable reply landed."""
     usable = F.col("is_valid") & (~F.col("feed").isin(*HISTORY_FEEDS) | (F.col("data_size") > 0))
-    covered = (
-        with_landing_address(with_payload(replies))
-        .where(usable)
-        .select("feed", "entity_id", F.col("landing_day").alias("missing_day"))
-        .distinct()
-    )
+    covered = addressed.where(usable).select("feed", "entity_id", F.col("landing_day").alias("missing_day")).distinct()
     return expected.join(covered, ["feed", "entity_id", "missing_day"], "left_anti")
 
 
-def ingest_status(replies: DataFrame) -> DataFrame:
+def landing_coverage(
+    watchlist: DataFrame, replies: DataFrame, start_day: dt.date, end_day: dt.date
+) -> DataFrame:
+    """Expected (feed, entity, day) cells of the watchlist with no usable landed reply.
+
+    Only replies that can cover a cell are parsed: a history reply names its
+    landing day outside its body, so those of other days are left out before.
+    """
+    history = F.col("feed").isin(*HISTORY_FEEDS)
+    candidates = replies.where(~history | history_day().between(F.lit(start_day), F.lit(end_day)))
+    return missing_cells(
+        expected_cells(watchlist, start_day, end_day), with_landing_address(with_payload(candidates))
+    )
+
+
+def ingest_status(checked: DataFrame) -> DataFrame:
     """Run success per (feed, run day): every entity needs a stored reply; validity is reported.
 
-    One pass over the replies: attempts without a body stay in, with null
-    validity, so no join back to the attempts is needed.
+    ``checked`` must hold the attempts without a body too, with null validity.
     """
     history = F.col("feed").isin(*HISTORY_FEEDS)
     run_day = F.when(history, F.to_date(F.timestamp_millis("interval_start_ms"))).otherwise(
@@ -97,8 +111,7 @@ def ingest_status(replies: DataFrame) -> DataFrame:
     )
     stored = F.col("body").isNotNull()
     return (
-        with_payload(replies, keep_missing=True)
-        .select("feed", "entity_id", "body", "is_valid", "data_size", run_day.alias("run_day"))
+        checked.select("feed", "entity_id", "body", "is_valid", "data_size", run_day.alias("run_day"))
         .groupBy("feed", "run_day")
         .agg(
             F.countDistinct("entity_id").alias("entities"),

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from marketlake.feeds import STAGED_PARTITIONS
 from marketlake.plans.audits.reports import mart_data_tests
-from marketlake.plans.ingest import landing, reports as ingest_reports
-from marketlake.plans.ingest.jobs import DEFAULT_END_DAY, DEFAULT_START_DAY, catch_up
+from marketlake.plans.ingest import reports
+from marketlake.plans.ingest.jobs import catch_up, ingest
 from marketlake.plans.marts.model import CORE_TABLES, REPORTING_TABLES, Marts, StagedFeeds
 from marketlake.session import new_work_dir
+from marketlake.sources.files import is_folder
 from marketlake.sources.lake import overwrite_partitions
 from marketlake.sources.tables import read_table
 
@@ -124,10 +125,9 @@ def read_published(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     return _read_table(spark, table, f"{run}/{space}/{table}")
 
 
-def build_marts(spark: SparkSession, root: str) -> DataFrame:
+def build_marts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild the star schema and reporting tables from the staged feeds, check and publish."""
-    work = new_work_dir(spark, "marts")
-    return publish_marts(spark, Marts.read(spark, root), work)
+    return publish_marts(spark, Marts.read(spark, root), target or new_work_dir(spark, "marts"))
 
 
 def copy_staged(spark: SparkSession, root: str, staged_root: str) -> None:
@@ -136,40 +136,46 @@ def copy_staged(spark: SparkSession, root: str, staged_root: str) -> None:
         overwrite_partitions(read_table(spark, root, table), f"{staged_root}/{table}.parquet", keys)
 
 
-def daily_run(
-    spark: SparkSession,
-    root: str,
-    start_day: dt.date = DEFAULT_START_DAY,
-    end_day: dt.date = DEFAULT_END_DAY,
-) -> DataFrame:
+def _new_replies(spark: SparkSession, root: str, done: str) -> DataFrame:
+    """Replies that earlier runs, which note them in ``done``, have not taken in."""
+    replies = read_table(spark, root, "api_responses")
+    if not is_folder(spark, done):
+        return replies
+    return replies.join(spark.read.schema("response_id long").parquet(done), "response_id", "left_anti").select(*replies.columns)
+
+
+def daily_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The scheduled run with catch-up: ingest, land, stage, rebuild, check, publish.
 
-    Replies under ``root`` are validated and landed in the raw zone; the run
-    status and coverage are reported; every feed is restaged for the landing
-    days ``[start_day, end_day]`` over the staged history, replacing only the
-    partitions the batch holds; the marts are rebuilt from the staged tables,
-    checked and published. Returns one row per step with a count.
+    Takes in every reply under ``root`` that no earlier run with the same
+    ``target`` folder took: each is validated once, landed in the raw zone and
+    reported on; every feed is restaged for exactly the landing days that got new
+    objects, replacing only the partitions these hold; the marts are rebuilt from
+    the staged zone, checked and published. The first run starts the staged zone
+    from the tables under ``root``. Replies count as taken only at the end, so a
+    run that stopped is repeated whole. Returns one row per step with a count.
     """
-    work = new_work_dir(spark, "daily-run")
-    replies = read_table(spark, root, "api_responses")
+    work = target or new_work_dir(spark, "daily-run")
+    staged_root, done = f"{work}/staged", f"{work}/taken"
     watchlist = read_table(spark, root, "watchlist")
-    addressed = landing.addressed_replies(replies)
-    landing.land_raw(addressed, f"{work}/raw")
-    status = ingest_reports.ingest_status(replies)
-    failed_runs = status.where(~F.col("success")).count()
-    empty = ingest_reports.empty_payloads(replies)
-    landing.warn_empty(empty)
-    missing = ingest_reports.landing_coverage(watchlist, replies, start_day, end_day).count()
-    staged_root = f"{work}/staged"
-    copy_staged(spark, root, staged_root)
-    written = catch_up(spark, f"{work}/raw", staged_root, watchlist, start_day, end_day)
-    restaged = written.agg(F.coalesce(F.sum("staged_rows"), F.lit(0))).first()[0]
+    checked = ingest(_new_replies(spark, root, done), work)
+    failed_runs = reports.ingest_status(checked).where(~F.col("success")).count()
+    if not is_folder(spark, staged_root):
+        copy_staged(spark, root, staged_root)
+    days = checked.where(F.col("body").isNotNull()).agg(F.min("landing_day"), F.max("landing_day")).first()
+    missing = restaged = 0
+    if days[0] is not None:
+        missing = reports.missing_cells(reports.expected_cells(watchlist, *days), checked).count()
+        written = catch_up(spark, f"{work}/raw", staged_root, watchlist, *days)
+        restaged = written.agg(F.coalesce(F.sum("staged_rows"), F.lit(0))).first()[0]
     checks = publish_marts(spark, Marts.read(spark, staged_root), f"{work}/marts")
     failing = checks.where(F.col("failures") > 0).count()
+    checked.select("response_id").write.mode("append").parquet(done)
     steps = [
-        ("ingest_failed_runs", int(failed_runs)),
-        ("landing_missing_cells", int(missing)),
+        ("new_replies", checked.count()),
+        ("ingest_failed_runs", failed_runs),
+        ("landing_missing_cells", missing),
         ("restaged_rows", int(restaged)),
-        ("failing_checks", int(failing)),
+        ("failing_checks", failing),
     ]
     return spark.createDataFrame(steps, "step string, value long")

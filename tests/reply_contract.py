@@ -5,16 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-import re
-from decimal import ROUND_HALF_EVEN, Decimal
-
-NUM = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-INT = re.compile(r"^[+-]?[0-9]+$")
-ISO = re.compile(
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
-)
-URL = re.compile(r"^https?://[^\s/?#@]+(:[0-9]+)?([/?#]\S*)?$")
+from decimal import ROUND_HALF_EVEN, Decimal, InvalidOperation
+from urllib.parse import urlsplit
 
 FIELDS = {
     "asset_info": {
@@ -59,35 +51,39 @@ def parse(body: str):
 
 
 def as_number(v):
-    if isinstance(v, bool):
-        return None
-    if isinstance(v, (int, float)):
-        return float(v)
-    if isinstance(v, str) and NUM.match(v):
-        return float(v)
-    return None
+    """A JSON number or a decimal text as a float; None for anything else."""
+    if isinstance(v, str):
+        if set(v) - set("0123456789+-.eE"):
+            return None
+        try:
+            return float(Decimal(v))
+        except InvalidOperation:
+            return None
+    return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
 
 
 def as_int(v):
-    if isinstance(v, bool):
-        return None
-    if isinstance(v, int):
-        return v
-    if isinstance(v, str) and INT.match(v):
-        return int(v)
-    return None
+    """A JSON integer or its text as an int; None for anything else."""
+    if isinstance(v, str):
+        digits = v[1:] if v[:1] in ("+", "-") else v
+        return int(v) if digits.isascii() and digits.isdigit() else None
+    return v if isinstance(v, int) and not isinstance(v, bool) else None
 
 
 def as_iso(v):
-    if isinstance(v, str) and ISO.match(v):
-        try:
-            t = dt.datetime.fromisoformat(v.replace("Z", "+00:00"))
-        except ValueError:
-            return None
-        if t.tzinfo is None:
-            t = t.replace(tzinfo=dt.timezone.utc)
-        return t.astimezone(dt.timezone.utc)
-    return None
+    """ISO 8601 text as an instant, in UTC unless it says otherwise."""
+    try:
+        t = dt.datetime.fromisoformat(v)
+    except (TypeError, ValueError):
+        return None
+    return (t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)).astimezone(dt.timezone.utc)
+
+
+def is_web_address(v) -> bool:
+    if not isinstance(v, str) or v.split() != [v]:
+        return False
+    parts = urlsplit(v)
+    return parts.scheme in ("http", "https") and bool(parts.hostname)
 
 
 def _value_ok(kind, v) -> bool:
@@ -96,7 +92,7 @@ def _value_ok(kind, v) -> bool:
     if kind == "str":
         return isinstance(v, str)
     if kind == "url":
-        return isinstance(v, str) and bool(URL.match(v))
+        return is_web_address(v)
     if kind == "bool":
         return isinstance(v, bool)
     if kind in ("num", "num?", "any"):
@@ -171,7 +167,7 @@ def read_normalized(payload: str) -> dict:
             return {k: fix(v) for k, v in x.items()}
         if isinstance(x, list):
             return [fix(v) for v in x]
-        if isinstance(x, str) and ISO.match(x):
+        if isinstance(x, str) and "T" in x and as_iso(x):
             return as_iso(x)
         if isinstance(x, int) and not isinstance(x, bool):
             return x

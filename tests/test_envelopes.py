@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 import datetime as dt
 import json
 import math
@@ -76,125 +75,102 @@ def test_landing_addresses(spark, replies_root):
         assert got[r["response_id"]] == expected
 
 
-# Made-up replies for the contract's mutation cases; none of this is real market data.
-CLEAN = {
-    "asset_info": {
-        "data": {
-            "id": "coin", "rank": "1", "symbol": "CN", "name": "Coin", "supply": "10.5",
-            "maxSupply": "21", "marketCapUsd": "3.2e+12", "volumeUsd24Hr": "5",
-            "priceUsd": "1.25", "changePercent24Hr": "-2.5", "vwap24Hr": "1.2",
-            "explorer": "https://explorer.example/",
-        },
-        "timestamp": 1667182765354,
-    },
-    "exchange_info": {
-        "data": {
-            "exchangeId": "ex", "name": "Ex", "rank": "3", "percentTotalVolume": "12.5",
-            "volumeUsd": "100", "tradingPairs": "40", "socket": True,
-            "exchangeUrl": "https://ex.example/", "updated": 1667190132426,
-        },
-        "timestamp": 1667190132999,
-    },
-    "asset_history": {
-        "data": [
-            {"priceUsd": "1.5", "time": 1640995200000, "circulatingSupply": "7",
-             "date": "2022-01-01T00:00:00.000Z"},
-            {"priceUsd": "1.6", "time": 1640998800000, "circulatingSupply": "7",
-             "date": "2022-01-01T01:00:00.000Z"},
-        ],
-        "timestamp": 1641081600000,
-    },
-    "market_history": {
-        "data": [
-            {"open": "1", "high": "2", "low": "0.5", "close": "1.5", "volume": "10",
-             "period": 1640995200000},
-        ],
-        "timestamp": 1641081600000,
-    },
+# Made-up values that each kind of field takes, the plainest first, and values it must refuse.
+TAKES = {
+    "str": ["some text", ""],
+    "url": ["http://host.test/a?b=c", "https://host.test:8080"],
+    "bool": [False, True],
+    "pos": [4, "17"],
+    "nonneg": [0, "8", 5],
+    "num": [2.75, 0, "6.02e+3", ".5"],
+    "num?": [11, None, "0.25"],
+    "any": [-4.5, "-1e-3", 7],
+    "epoch": [1683356889010, "1683356889010"],
+    "iso": ["2023-05-06T07:08:09.010Z", "2023-05-06T09:08:09+02:00"],
 }
-BAD_VALUE = {
-    "asset_info": ("priceUsd", "-1"), "exchange_info": ("tradingPairs", "many"),
-    "asset_history": ("date", "not-a-date"), "market_history": ("high", "-2"),
-}
-MISSING = {
-    "asset_info": "priceUsd", "exchange_info": "tradingPairs", "asset_history": "date",
-    "market_history": "high",
+REFUSES = {
+    "str": [5, True, None, ["x"]],
+    "url": ["host.test", "ftp://host.test/", "https://", "http://host.test/a b", 1, None],
+    "bool": ["true", 0, None],
+    "pos": [0, "0", -3, 2.5, "four", None, True],
+    "nonneg": [-1, "-1", 1.5, "", None],
+    "num": [-0.5, "-7", "much", "NaN", "Infinity", "1e999", {}, None, False],
+    "num?": [-2, "none", "-0.1", []],
+    "any": ["nan", "up", None, True],
+    "epoch": ["soon", 1.5, None, "2023-05-06"],
+    "iso": ["06.05.2023", 1683356889010, None, "2023-13-01T00:00:00Z"],
 }
 
 
-def _mutations():
-    out = []
-    for feed, env in CLEAN.items():
-        out.append((feed, env, True))
-        first = (lambda e: e["data"][0]) if feed in C.HISTORY else (lambda e: e["data"])
-        bad = copy.deepcopy(env)
-        f, v = BAD_VALUE[feed]
-        first(bad)[f] = v
-        out.append((feed, bad, False))
-        miss = copy.deepcopy(env)
-        del first(miss)[MISSING[feed]]
-        out.append((feed, miss, False))
-        extra = copy.deepcopy(env)
-        extra["extra"] = 1
-        out.append((feed, extra, False))
-        nested = copy.deepcopy(env)
-        first(nested)["extra"] = 1
-        out.append((feed, nested, False))
-    null_cap = copy.deepcopy(CLEAN["asset_info"])
-    null_cap["data"]["maxSupply"] = None
-    out.append(("asset_info", null_cap, True))
-    no_cap = copy.deepcopy(CLEAN["asset_info"])
-    del no_cap["data"]["maxSupply"]
-    out.append(("asset_info", no_cap, False))
-    out.append(("asset_history", {"data": [], "timestamp": 1641081600000}, True))
-    out.append(("market_history", {"error": "interval exceeds limit", "timestamp": 1}, False))
-    nan = copy.deepcopy(CLEAN["market_history"])
-    nan["data"][0]["close"] = "NaN"
-    out.append(("market_history", nan, False))
-    return out
-
-
-def test_contract_mutations(spark):
-    cases = _mutations()
-    rows = [
-        (i, feed, "e", 1640995200000, 1641081600000,
-         dt.datetime(2022, 1, 2, tzinfo=dt.timezone.utc), 200, json.dumps(env))
-        for i, (feed, env, _) in enumerate(cases)
-    ]
-    df = spark.createDataFrame(rows, API_RESPONSES)
-    got = {r.response_id: (r.is_valid, r.payload) for r in envelopes.normalize_envelopes(df).collect()}
-    for i, (feed, env, valid) in enumerate(cases):
-        assert got[i][0] == valid, (feed, env)
-        assert C.is_valid(feed, json.dumps(env)) == valid
-        if not valid:
-            assert got[i][1] == json.dumps(env)
+def _element(feed, **changed):
+    return {name: TAKES[kind][0] for name, kind in C.FIELDS[feed].items()} | changed
+
+
+def _reply(feed, *elements):
+    """A reply around the given data objects; snapshots have exactly one."""
+    return {"data": list(elements) if feed in C.HISTORY else elements[0], "timestamp": 1683356890000}
+
+
+def _cases():
+    """One case for every field and rule of every feed: (feed, reply, whether it is valid)."""
+    for feed, fields in C.FIELDS.items():
+        whole = _element(feed)
+        yield feed, _reply(feed, whole), True
+        for name, kind in fields.items():
+            for value in TAKES[kind]:
+                yield feed, _reply(feed, _element(feed, **{name: value})), True
+            for value in REFUSES[kind]:
+                yield feed, _reply(feed, _element(feed, **{name: value})), False
+            yield feed, _reply(feed, {k: v for k, v in whole.items() if k != name}), False
+            yield feed, _reply(feed, {(k.upper() + "_" if k == name else k): v for k, v in whole.items()}), False
+        yield feed, _reply(feed, whole | {"surplus": None}), False
+        yield feed, _reply(feed, whole) | {"surplus": 1}, False
+        for key in ("data", "timestamp"):
+            yield feed, {k: v for k, v in _reply(feed, whole).items() if k != key}, False
+        for stamp, valid in (("2023-05-06T07:08:10Z", True), ("1683356890000", True), ("later", False), (None, False)):
+            yield feed, _reply(feed, whole) | {"timestamp": stamp}, valid
+        for data in ("text", 3, None, [1, 2], [None], [[]]):
+            yield feed, _reply(feed, whole) | {"data": data}, False
+        if feed in C.HISTORY:
+            yield feed, _reply(feed), True
+            yield feed, _reply(feed, whole, whole), True
+            yield feed, _reply(feed, whole) | {"data": whole}, False
+            yield feed, _reply(feed, whole, 7), False
+        else:
+            yield feed, _reply(feed, whole) | {"data": [whole]}, False
+            yield feed, _reply(feed, whole) | {"data": []}, False
+
+
+def _replies(spark, bodies):
+    """Replies numbered in order, from (feed, body) pairs."""
+    arrival = dt.datetime(2023, 5, 7, tzinfo=dt.timezone.utc)
+    rows = [(i, feed, "thing", 1683331200000, 1683417600000, arrival, 200, body) for i, (feed, body) in enumerate(bodies)]
+    return spark.createDataFrame(rows, API_RESPONSES)
+
+
+def test_every_field_and_rule(spark):
+    cases = [(feed, json.dumps(reply), valid) for feed, reply, valid in _cases()]
+    cases += [(feed, body, False) for feed in C.FIELDS for body in ("", "[]", "7", "{", "null", "no json")]
+    found = envelopes.normalize_envelopes(_replies(spark, [case[:2] for case in cases])).collect()
+    assert len(found) == len(cases)
+    for row in found:
+        feed, body, valid = cases[row.response_id]
+        assert row.is_valid == valid, (feed, body)
+        assert valid or row.payload == body
 
 
 def test_normalizing_twice_changes_nothing(spark):
-    rows = [
-        (i, feed, "e", 1640995200000, 1641081600000,
-         dt.datetime(2022, 1, 2, tzinfo=dt.timezone.utc), 200, json.dumps(env))
-        for i, (feed, env) in enumerate(CLEAN.items())
-    ]
-    once = {r.response_id: r.payload for r in envelopes.normalize_envelopes(
-        spark.createDataFrame(rows, API_RESPONSES)).collect()}
-    again_rows = [(i, f, e, a, b, t, s, once[i]) for i, f, e, a, b, t, s, _ in rows]
-    twice = {r.response_id: r.payload for r in envelopes.normalize_envelopes(
-        spark.createDataFrame(again_rows, API_RESPONSES)).collect()}
-    for i in once:
-        assert _same(C.read_normalized(twice[i]), C.read_normalized(once[i]))
+    valid = [(feed, json.dumps(reply)) for feed, reply, valid in _cases() if valid]
+    once = {r.response_id: r.payload for r in envelopes.normalize_envelopes(_replies(spark, valid)).collect()}
+    again = _replies(spark, [(feed, once[i]) for i, (feed, _) in enumerate(valid)])
+    assert {r.response_id: r.payload for r in envelopes.normalize_envelopes(again).collect()} == once
 
 
 def test_half_even_seconds_and_late_snapshot_day(spark):
-    # A snapshot at 23:59:59.600 lands under the next day; x.500 rounds to the even second.
-    env = copy.deepcopy(CLEAN["asset_info"])
-    env["timestamp"] = int(dt.datetime(2024, 1, 1, 23, 59, 59, 600000, tzinfo=dt.timezone.utc).timestamp() * 1000)
-    half = copy.deepcopy(CLEAN["asset_info"])
-    half["timestamp"] = 1667182765500
-    rows = [
-        (0, "asset_info", "coin", None, None, dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc), 200, json.dumps(env)),
-        (1, "asset_info", "coin", None, None, dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc), 200, json.dumps(half)),
-    ]
-    got = {r.response_id: r for r in landing.landing_addresses(spark.createDataFrame(rows, API_RESPONSES)).collect()}
-    assert got[0].landing_day == dt.date(2024, 1, 2)
-    assert got[1].object_name.endswith("_20221031_1667182766.json")
+    """A snapshot just before midnight is named for the next second and day; half seconds go to the even one."""
+    late = int(dt.datetime(2023, 5, 6, 23, 59, 59, 700000, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    bodies = [json.dumps(_reply("asset_info", _element("asset_info")) | {"timestamp": ms}) for ms in (late, 1683356889500, 1683356890500)]
+    rows = landing.landing_addresses(_replies(spark, [("asset_info", body) for body in bodies])).collect()
+    found = {r.response_id: r for r in rows}
+    assert found[0].landing_day == dt.date(2023, 5, 7)
+    assert [found[i].object_name.rsplit("_", 1)[1] for i in (1, 2)] == ["1683356890.json", "1683356890.json"]

@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketlake.feeds import TABLE_SCHEMAS
 from marketlake.plans import runs
 from marketlake.plans.marts.model import CORE_TABLES, REPORTING_TABLES, Marts
+from marketlake.sources.tables import read_table
+from tests.oracle import spark_rows
 
 
 def test_publish_writes_checks_then_points_at_the_run(spark, small_root, tmp_path):
@@ -18,7 +22,9 @@ def test_publish_writes_checks_then_points_at_the_run(spark, small_root, tmp_pat
     run = runs.published_run(spark, out)
     assert os.path.isdir(os.path.join(run, "checks"))
     for name in CORE_TABLES + REPORTING_TABLES:
-        assert runs.read_published(spark, out, name).count() == getattr(m, name).count(), name
+        published, built = runs.read_published(spark, out, name), getattr(m, name)
+        assert published.columns == built.columns, name
+        assert spark_rows(published) == spark_rows(built), name
 
 
 def test_blocking_checks_leave_nothing_published(spark, data_dir, tmp_path):
@@ -32,7 +38,24 @@ def test_blocking_checks_leave_nothing_published(spark, data_dir, tmp_path):
     assert not os.path.exists(os.path.join(out, runs.POINTER))
 
 
-def test_daily_run_reports_each_step(spark, data_dir):
-    steps = {r.step: r.value for r in runs.daily_run(spark, os.path.join(data_dir, "odd")).collect()}
-    assert set(steps) == {"ingest_failed_runs", "landing_missing_cells", "restaged_rows", "failing_checks"}
-    assert steps["restaged_rows"] > 0
+def test_daily_runs_take_only_new_replies(spark, data_dir, tmp_path):
+    """Replies of any dates are staged, and a second run continues from the first."""
+    for name in TABLE_SCHEMAS:
+        source = read_table(spark, os.path.join(data_dir, "odd"), name)
+        if name == "api_responses":  # moved three years on, so no date of the given tables is left
+            source = source.withColumn("interval_start_ms", F.col("interval_start_ms") + 94_694_400_000)
+            source = source.where("feed = 'market_history'")
+            source.where("response_id % 2 = 0").write.parquet(f"{tmp_path}/one/{name}.parquet")
+        else:
+            source.write.parquet(f"{tmp_path}/one/{name}.parquet")
+            source.write.parquet(f"{tmp_path}/two/{name}.parquet")
+            continue
+        source.write.parquet(f"{tmp_path}/two/{name}.parquet")
+    target = str(tmp_path / "lake")
+    first = {r.step: r.value for r in runs.daily_run(spark, str(tmp_path / "one"), target).collect()}
+    second = {r.step: r.value for r in runs.daily_run(spark, str(tmp_path / "two"), target).collect()}
+    third = {r.step: r.value for r in runs.daily_run(spark, str(tmp_path / "two"), target).collect()}
+    assert first["new_replies"] > 0 and first["restaged_rows"] > 0
+    total = read_table(spark, str(tmp_path / "two"), "api_responses").count()
+    assert first["new_replies"] + second["new_replies"] == total
+    assert third["new_replies"] == third["restaged_rows"] == 0
