@@ -114,7 +114,9 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
     last = spent.where(F.col("upto") <= F.col("budget")).agg(F.max("finish").alias("last_finish"))
 
     in_time = sum(
-        F.when((F.lit(i) * F.col("source_size") + F.col("upto")) / F.col("target") <= F.col("last_finish"), 1).otherwise(0)
+        F.when(
+            F.try_divide(F.lit(i) * F.col("source_size") + F.col("upto"), F.col("target")) <= F.col("last_finish"), 1
+        ).otherwise(0)
         for i in range(MAX_REPEATS)
     )
     taken = materialize(

@@ -57,3 +57,10 @@ def test_documents_repeat_as_planned(odd_documents, no_documents):
     planned = {r.doc_id: r.copies for r in plan.where("doc_id != 6 and copies > 0").collect()}
     assert {r.doc_id: r.n for r in mix.where("doc_id != 6").groupBy("doc_id").agg(F.count("*").alias("n")).collect()} == planned
     assert mixing.mix_plan(no_documents).count() == 0
+
+
+def test_sources_without_words(spark):
+    rows = [(1, "a", None), (2, "a", " "), (3, "b", "some words here"), (4, None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert {r.doc_id: r.taken for r in mixing.mix_plan(docs).collect()} == {1: 0, 2: 0, 3: 3, 4: 0}
+    assert all(r.taken == 0 for r in mixing.mix_plan(docs.where("doc_id != 3")).collect())
