@@ -129,3 +129,39 @@ SELECT e.exchange_id, e.date_updated AS date, e.num_trading_pairs AS reported_pa
        (SELECT count(DISTINCT m.base_asset_id) FROM hourly_market_history m
         WHERE m.exchange_id = e.exchange_id AND m.date = e.date_updated) AS observed_pairs
 FROM daily_exchange_info e"""
+
+ASSET_RETURN_CORRELATION_SQL = _with(*_HA) + """,
+ordered AS (
+    SELECT asset_id, date, hour_utc, timestamp_utc, price_usd,
+           lag(price_usd) OVER w AS before, lag(timestamp_utc) OVER w AS before_utc
+    FROM hourly_asset_history WHERE asset_id IS NOT NULL
+    WINDOW w AS (PARTITION BY asset_id ORDER BY timestamp_utc)
+),
+returns AS (
+    SELECT asset_id, date, hour_utc, ln(price_usd / before) AS r FROM ordered
+    WHERE timestamp_utc - before_utc = INTERVAL 1 HOUR AND price_usd > 0 AND before > 0
+      AND isfinite(price_usd) AND isfinite(before)
+)
+SELECT a.asset_id AS asset_a, b.asset_id AS asset_b, count(*) AS common_hours,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM returns a JOIN returns b ON a.date = b.date AND a.hour_utc = b.hour_utc AND a.asset_id < b.asset_id
+GROUP BY ALL HAVING count(*) >= 24"""
+
+MARKET_INDEX_SQL = _with(*_HA) + """,
+readings AS (
+    SELECT asset_id, date, price_usd AS p, price_usd * supply AS c FROM hourly_asset_history
+    WHERE asset_id IS NOT NULL AND price_usd > 0 AND supply > 0 AND isfinite(price_usd) AND isfinite(supply)
+    QUALIFY row_number() OVER (PARTITION BY asset_id, date ORDER BY timestamp_utc DESC) = 1
+),
+days AS (
+    SELECT date, count(*) AS assets, sum(c) AS total, lag(date) OVER (ORDER BY date) AS before
+    FROM readings GROUP BY date
+),
+steps AS (
+    SELECT d.date, sum(o.c * n.p / o.p) / sum(o.c) AS step
+    FROM days d JOIN readings n ON n.date = d.date
+    JOIN readings o ON o.date = d.before AND o.asset_id = n.asset_id GROUP BY d.date
+)
+SELECT d.date, d.assets, d.total AS total_marketcap_usd,
+       1000 * product(coalesce(s.step, 1)) OVER (ORDER BY d.date) AS index_level
+FROM days d LEFT JOIN steps s USING (date)"""

@@ -60,3 +60,13 @@ def exchange_listing_counts(spark: SparkSession, root: str) -> DataFrame:
     """Reported against observed trading pairs per exchange and day."""
     m = Marts.read(spark, root)
     return reports.exchange_listing_counts(m.daily_exchange_info, m.hourly_market_history)
+
+
+def asset_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of hourly returns for every pair of assets."""
+    return reports.asset_return_correlation(Marts.read(spark, root).hourly_asset_history)
+
+
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily capitalization-weighted index of the tracked market."""
+    return reports.market_index(Marts.read(spark, root).hourly_asset_history)

@@ -7,7 +7,7 @@ asset traded on many exchanges is reduced map-side instead of in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import percent_change
@@ -223,3 +223,66 @@ def exchange_listing_counts(daily_exchanges: DataFrame, hourly_candles: DataFram
         "exchange_id", "date", "reported_pairs",
         F.coalesce(F.col("observed_pairs"), F.lit(0)).cast("long").alias("observed_pairs"),
     )
+
+
+def _finite(value: Column) -> Column:
+    """A usable positive amount: neither null, NaN nor infinite."""
+    return value.isNotNull() & ~F.isnan(value) & (value > 0) & (value < float("inf"))
+
+
+def asset_return_correlation(hourly_assets: DataFrame, min_common_hours: int = 24) -> DataFrame:
+    """Pearson correlation of the hourly log returns of every pair of assets.
+
+    Returns are matched by hour, so each pair is reduced hour by hour to a few
+    running sums before the shuffle; a pair needs ``min_common_hours`` of them.
+    The correlation is null when either asset's returns never change.
+    """
+    priced = hourly_assets.where(F.col("asset_id").isNotNull() & _finite(F.col("price_usd")))
+    before = priced.select(
+        "asset_id", (F.col("timestamp_utc") + F.expr("INTERVAL 1 HOUR")).alias("timestamp_utc"),
+        F.col("price_usd").alias("price_before"),
+    )
+    returns = priced.join(before, ["asset_id", "timestamp_utc"]).select(
+        "asset_id", "date", "hour_utc", F.log(F.col("price_usd") / F.col("price_before")).alias("r")
+    )
+    a = returns.select("date", "hour_utc", F.col("asset_id").alias("asset_a"), F.col("r").alias("r_a"))
+    b = returns.select("date", "hour_utc", F.col("asset_id").alias("asset_b"), F.col("r").alias("r_b"))
+    moves = (F.min("r_a") < F.max("r_a")) & (F.min("r_b") < F.max("r_b"))
+    correlation = F.try_divide(F.covar_pop("r_a", "r_b"), F.stddev_pop("r_a") * F.stddev_pop("r_b"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
+    return (
+        a.join(b, ["date", "hour_utc"])
+        .where(F.col("asset_a") < F.col("asset_b"))
+        .groupBy("asset_a", "asset_b")
+        .agg(F.count(F.lit(1)).alias("common_hours"), F.when(moves, bounded).alias("correlation"))
+        .where(F.col("common_hours") >= min_common_hours)
+    )
+
+
+def market_index(hourly_assets: DataFrame) -> DataFrame:
+    """Daily market index: 1000 on the first day, then moved by the capitalization-weighted price changes.
+
+    Only assets with a reading on both days of a step count in it, so an asset
+    that enters or leaves does not move the level. The level is the running
+    product over one row per day.
+    """
+    usable = hourly_assets.where(
+        F.col("asset_id").isNotNull() & _finite(F.col("price_usd")) & _finite(F.col("supply"))
+    )
+    readings = usable.groupBy("asset_id", "date").agg(
+        F.max_by(F.struct("price_usd", "supply"), "timestamp_utc").alias("last")
+    ).select("asset_id", "date", "last.price_usd", (F.col("last.price_usd") * F.col("last.supply")).alias("cap"))
+    in_order = Window.orderBy("date")
+    days = (
+        readings.groupBy("date")
+        .agg(F.count(F.lit(1)).alias("assets"), F.sum("cap").alias("total_marketcap_usd"))
+        .withColumn("next_date", F.lead("date").over(in_order))
+    )
+    held = readings.join(days.select("date", "next_date"), "date").select(
+        "asset_id", F.col("next_date").alias("date"), F.col("price_usd").alias("price_before"), F.col("cap").alias("cap_before")
+    )
+    steps = readings.join(held, ["asset_id", "date"]).groupBy("date").agg(
+        (F.sum(F.col("cap_before") * F.col("price_usd") / F.col("price_before")) / F.sum("cap_before")).alias("step")
+    )
+    level = 1000 * F.exp(F.sum(F.log(F.coalesce("step", F.lit(1.0)))).over(in_order))
+    return days.join(steps, "date", "left").select("date", "assets", "total_marketcap_usd", level.alias("index_level"))

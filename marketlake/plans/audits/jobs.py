@@ -73,3 +73,8 @@ def all_null_columns(spark: SparkSession, root: str) -> DataFrame:
     """Staged columns wholly null within a day."""
     staged = {name: read_table(spark, root, name) for name in reports.STAGED_TABLES}
     return reports.all_null_columns(staged)
+
+
+def staged_row_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Account for every staged row on its way into the facts."""
+    return reports.staged_row_balance(Marts.read(spark, root))

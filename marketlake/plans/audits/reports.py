@@ -13,6 +13,7 @@ from marketlake.operators.checks import (
     repeated_value_rows,
     wholly_null_columns,
 )
+from marketlake.plans.marts.model import Marts
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 QUARTERS = [1, 2, 3, 4]
@@ -285,3 +286,52 @@ def all_null_columns(staged: dict[str, DataFrame], allow_null: tuple[str, ...] =
 
 
 STAGED_TABLES = tuple(STAGED_PARTITIONS)
+
+
+def staged_row_balance(m: Marts) -> DataFrame:
+    """Where every staged row of a feed and day went on its way into the feed's fact table.
+
+    Each table of a feed is counted by day once; the counts, one row per feed,
+    stage and day, are then set side by side. ``unexplained_rows`` is zero when no
+    row was lost or doubled.
+    """
+    candles = m.dedup_market_history
+    feeds = {
+        "asset_history": (m.feeds.price_points, m.dedup_asset_history, "date", None, m.hourly_asset_history, m.fct_asset_history, "date_id"),
+        "market_history": (
+            m.feeds.candles, candles, "date", F.col("exchange_id").isNull() | F.col("base_asset_id").isNull(),
+            m.hourly_market_history, m.fct_market_history, "date_id",
+        ),
+        "asset_info": (m.feeds.asset_snapshots, m.dedup_asset_info, "date", None, m.daily_asset_info, m.fct_asset_dailystats, "date_id"),
+        "exchange_info": (
+            m.feeds.exchange_snapshots, m.dedup_exchange_info, "date_updated", None, m.daily_exchange_info,
+            m.fct_exchange_dailystats, "date_updated_id",
+        ),
+    }
+    counts = None
+    for feed, (staged, latest, day, dropped, merged, fact, date_id) in feeds.items():
+        dated_fact = fact.select(F.to_date(F.col(date_id).cast("string"), "yyyyMMdd").alias(day))
+        for stage, table, at in (
+            ("staged", staged, "event_date"), ("latest", latest, day),
+            ("dropped", latest.where(dropped if dropped is not None else F.lit(False)), day),
+            ("merged", merged, day), ("fact", dated_fact, day),
+        ):
+            part = table.groupBy(F.col(at).alias("event_date")).count().select(
+                F.lit(feed).alias("feed"), F.lit(stage).alias("stage"), "event_date", "count"
+            )
+            counts = part if counts is None else counts.unionByName(part)
+    rows = lambda stage: F.coalesce(F.sum(F.when(F.col("stage") == stage, F.col("count"))), F.lit(0))
+    return (
+        counts.groupBy("feed", "event_date")
+        .agg(*[rows(stage).alias(stage) for stage in ("staged", "latest", "dropped", "merged", "fact")])
+        .where("staged > 0")
+        .select(
+            "feed", "event_date",
+            F.col("staged").alias("staged_rows"),
+            (F.col("staged") - F.col("latest")).alias("superseded_rows"),
+            F.col("dropped").alias("dropped_rows"),
+            (F.col("latest") - F.col("dropped") - F.col("merged")).alias("merged_rows"),
+            F.col("fact").alias("fact_rows"),
+            (F.col("merged") - F.col("fact")).alias("unexplained_rows"),
+        )
+    )

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.feeds import FEED_OF_TABLE, TABLE_OF_FEED
+from marketlake.feeds import FEED_OF_TABLE, HISTORY_FEEDS, TABLE_OF_FEED
 from marketlake.plans.ingest import envelopes, landing, reports, staging
 from marketlake.session import materialize, new_work_dir
 from marketlake.sources.tables import read_table
@@ -145,6 +145,12 @@ stage_asset_info = _stage("asset_info")
 stage_exchange_info = _stage("exchange_info")
 
 
+def salvage_rejected_history(spark: SparkSession, root: str) -> DataFrame:
+    """Good price points and candles of the winning history replies that were rejected."""
+    replies = _replies(spark, root).where(F.col("feed").isin(*HISTORY_FEEDS))
+    return staging.salvage_rejected_history(landing.latest_per_object(landing.addressed_replies(replies)))
+
+
 def catch_up(
     spark: SparkSession,
     raw_root: str,

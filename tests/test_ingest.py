@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import json
 import os
 import re
 
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.feeds import API_RESPONSES, WATCHLIST
+from marketlake.operators.checks import MissingColumnsError
 from marketlake.plans.ingest import jobs, landing, reports, staging
 from tests import reply_contract as C
 
@@ -262,3 +264,44 @@ def test_catch_up_reads_only_the_day_range(spark, odd_root, tmp_path):
     assert {r[0] for r in objs.select("landing_day").distinct().collect()} <= {day}
     plan = objs._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "isnotnull(year" in plan.replace("isnotnull(cast(year", "isnotnull(year")
+
+
+def test_good_elements_of_rejected_replies_are_saved(spark, odd_root, replies):
+    found = {(r.response_id, r.position): r for r in jobs.salvage_rejected_history(spark, odd_root).collect()}
+    expected = {}
+    for feed in C.HISTORY:
+        for r in _winners(_addressed(replies), feed).values():
+            env = C.parse(r["body"])
+            if r["valid"] or not isinstance(env, dict) or not isinstance(env.get("data"), list):
+                continue
+            for i, element in enumerate(env["data"]):
+                alone = json.dumps({"data": [element], "timestamp": 0})
+                if C.is_valid(feed, alone):
+                    expected[r["response_id"], i] = C.normalized(feed, alone)["data"][0]
+    assert found.keys() == expected.keys() and expected
+    for key, element in expected.items():
+        row = found[key]
+        at = element.get("date") or element.get("period")
+        assert row.event_time == at.replace(tzinfo=None)
+        assert (row.price_usd, row.close) == (element.get("priceUsd"), element.get("close"))
+
+
+def test_jobs_write_what_they_return(spark, odd_root, tmp_path):
+    """The raw zone, the rejects, the run status and the staged table are all there to read afterwards."""
+    work = str(tmp_path)
+    rows = jobs.stage_market_history(spark, odd_root, work)
+    saved = spark.read.parquet(f"{work}/staged/candles.parquet")
+    assert saved.count() == rows.count() > 0
+    rejects = spark.read.parquet(f"{work}/rejects")
+    objects = landing.read_raw(spark, f"{work}/raw", feed="market_history")
+    assert rejects.count() >= objects.where("not is_valid").count() > 0
+    assert rejects.where("size(errors) = 0").count() == 0
+    assert spark.read.parquet(f"{work}/status").count() > 0
+
+
+def test_a_missing_field_stops_staging(spark):
+    """A made-up object that was valid once but lacks a field the feed has now."""
+    payload = '{"data":[{"close":1.0,"high":1.0,"low":1.0,"open":1.0,"period":"2024-02-20T00:00:00.000Z"}],"timestamp":"2024-02-20T00:00:00.000Z"}'
+    objects = spark.createDataFrame([(1, "market_history", True, payload)], "response_id long, feed string, is_valid boolean, payload string")
+    with pytest.raises(MissingColumnsError, match="market_history.volume"):
+        staging.require_fields(objects)

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
-from marketlake.plans.analytics import jobs as analytics
+from marketlake.feeds import FEED_OF_TABLE
+from marketlake.plans import catalog
 from marketlake.plans.analytics import expected_sql as analytics_sql
-from marketlake.plans.audits import jobs as audits
+from marketlake.plans.analytics import jobs as analytics
+from marketlake.plans.analytics import reports
 from marketlake.plans.audits import expected_sql as audits_sql
-from tests.oracle import assert_matches
+from marketlake.plans.audits import jobs as audits
+from marketlake.plans.marts import jobs as marts
+from marketlake.sources.tables import read_table
+from tests.oracle import assert_matches, spark_rows
 
 ANALYTICS = [
     "latest_asset_overview", "price_change_7d", "daily_pair_ohlcv", "cross_exchange_spread",
     "hourly_market_summary", "asset_daily_volatility", "top_movers_daily",
     "exchange_candle_volume_share", "price_vs_candle_deviation", "exchange_listing_counts",
+    "asset_return_correlation", "market_index",
 ]
 AUDITS = [
     "mart_data_tests", "orphan_facts", "dim_interval_audit", "candle_sanity_report",
@@ -53,3 +60,62 @@ def test_volume_shares_add_up_to_100(spark, odd_root):
     shares = analytics.exchange_candle_volume_share(spark, odd_root)
     totals = shares.where(F.col("share_pct").isNotNull()).groupBy("date").agg(F.sum("share_pct").alias("t"))
     assert all(abs(r.t - 100.0) < 1e-6 for r in totals.collect())
+
+
+def test_every_staged_row_is_accounted_for(spark, odd_root):
+    rows = audits.staged_row_balance(spark, odd_root).collect()
+    staged = {}
+    for row in rows:
+        assert row.unexplained_rows == 0 and min(row[2:]) >= 0, row
+        staged[row.feed] = staged.get(row.feed, 0) + row.staged_rows
+    tables = {feed: read_table(spark, odd_root, table).count() for table, feed in FEED_OF_TABLE.items()}
+    assert staged == tables
+
+
+def hourly(spark, *rows):
+    """Hourly prices from made-up (asset, hours since the first midnight, price, supply)."""
+    start = dt.datetime(2024, 1, 1)
+    made = []
+    for asset, hours, price, supply in rows:
+        at = start + dt.timedelta(hours=hours)
+        made.append((asset, at.date(), at.hour, at, price, supply))
+    return spark.createDataFrame(
+        made, "asset_id string, date date, hour_utc long, timestamp_utc timestamp, price_usd double, supply double"
+    )
+
+
+def test_index_by_hand(spark):
+    """Two assets move the level, a third joins without moving it, and a day without common assets keeps it."""
+    prices = hourly(
+        spark, ("a", 1, 3.0, 100.0), ("b", 1, 1.0, 100.0), ("a", 2, float("nan"), 100.0),
+        ("a", 25, 3.3, 100.0), ("b", 25, 0.9, 100.0), ("c", 25, 50.0, 10.0), ("d", 49, 1.0, 1.0), (None, 49, 9.0, 9.0),
+    )
+    levels = {r.date.day: (r.assets, round(r.index_level, 9)) for r in reports.market_index(prices).collect()}
+    assert levels == {1: (2, 1000.0), 2: (3, 1050.0), 3: (1, 1050.0)}
+
+
+def test_correlation_by_hand(spark):
+    """b moves like a and c against it; d stands still, and e has too few hours."""
+    rows = []
+    for i in range(30):
+        move = 1.0 + 0.1 * (i % 3)
+        rows += [("a", i, move, 1.0), ("b", i, 5 * move, 1.0), ("c", i, 1 / move, 1.0), ("d", i, 2.0, 1.0)]
+        rows += [("e", i, move, 1.0)] if i < 20 else []
+    found = {(r.asset_a, r.asset_b): r for r in reports.asset_return_correlation(hourly(spark, *rows)).collect()}
+    assert set(found) == {("a", "b"), ("a", "c"), ("a", "d"), ("b", "c"), ("b", "d"), ("c", "d")}
+    assert found["a", "b"].common_hours == 29
+    assert abs(found["a", "b"].correlation - 1) < 1e-9 and abs(found["b", "c"].correlation + 1) < 1e-9
+    assert found["a", "d"].correlation is None
+
+
+def test_tables_answer_sql_by_name(spark, small_root):
+    profile = {(r.schema_name, r.table_name, r.column_name): r for r in catalog.sql_catalog(spark, small_root).collect()}
+    assert len({key[:2] for key in profile}) == 14
+    candles = read_table(spark, small_root, "candles")
+    assert spark_rows(spark.sql("SELECT * FROM stage.market_history")) == spark_rows(candles)
+    facts = marts.fct_market_history(spark, small_root)
+    assert spark_rows(spark.sql("SELECT * FROM dwh.fct_market_history")) == spark_rows(facts)
+    assert spark.table("dwh_reporting.obt_asset_history").columns == marts.obt_asset_history(spark, small_root).columns
+    missing = candles.where("open is null").count()
+    assert profile["stage", "market_history", "open"].null_values == missing
+    assert profile["stage", "market_history", "open"].row_count == candles.count()

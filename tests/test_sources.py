@@ -12,8 +12,8 @@ SCHEMA = StructType([StructField("id", StringType()), StructField("n", LongType(
 
 def test_json_scan_drops_malformed_lines_whatever_is_selected(spark, tmp_path):
     path = tmp_path / "raw.json"
-    # Made-up lines: two good records, one broken, one that is not an object.
-    path.write_text('{"id": "a", "n": 1}\n{"id": "b", "n": 2, "extra": true}\n{"id": "c", \n[1, 2]\n')
+    # Made-up lines: two good records, one broken, one that is no object, one with a wrong type.
+    path.write_text('{"id": "a", "n": 1}\n{"id": "b", "n": 2, "extra": true}\n{"id": "c", \n[1, 2]\n{"id": "d", "n": "many"}\n')
     df = json_scan(spark, str(path), SCHEMA)
     assert df.count() == 2
     assert df.select("id").count() == 2
