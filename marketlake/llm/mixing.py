@@ -22,8 +22,9 @@ from marketlake.session import materialize
 
 #: How often one document may appear in the mix.
 MAX_REPEATS = 3
-#: Documents per bucket of a running total.
-BUCKET_ROWS = 20_000
+#: Documents per bucket of a source's queue, and copies per step of the common finish time. The steps
+#: of all sources are summed up in one small table, so they are longer.
+QUEUE_ROWS, STEP_ROWS = 1_000, 20_000
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -97,14 +98,14 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
         sizes.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
         .drop("of_source")
         .withColumn("draw", F.shiftrightunsigned(draw, 1))
-        .withColumn("part", F.floor(place * F.ceil(F.col("source_docs") / BUCKET_ROWS)))
+        .withColumn("part", F.floor(place * F.ceil(F.col("source_docs") / QUEUE_ROWS)))
     )
     queued = materialize(
         _running_total(queued, ["source"], "part", [F.col("draw"), F.col("doc_id"), F.col("size")])
     )
 
     finish = (F.col("again") * F.col("source_size") + F.col("upto")) / F.col("target")
-    steps = F.greatest(F.lit(64), F.ceil(F.col("all_docs") / BUCKET_ROWS))
+    steps = F.greatest(F.lit(64), F.ceil(F.col("all_docs") / STEP_ROWS))
     served = (
         queued.where("size > 0")
         .select("*", F.explode(F.array(*[F.lit(i) for i in range(MAX_REPEATS)])).alias("again"))

@@ -30,7 +30,7 @@ def corpus(spark):
 
 
 def test_mix_meets_the_targets(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "BUCKET_ROWS", 50)
+    monkeypatch.setattr(mixing, "QUEUE_ROWS", 50)
     plan = mixing.mix_plan(corpus(spark)).collect()
     sizes, taken = {}, {}
     for row in plan:
