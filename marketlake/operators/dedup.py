@@ -21,10 +21,10 @@ def keep_latest(
 ) -> DataFrame:
     """Keep one row per ``keys``: the first under ``order``.
 
-    ``row_number() == 1`` lets Catalyst insert a partial group limit before the
-    shuffle. ``cluster_by``, a subset of ``keys``, shuffles by that coarser key
-    instead, so a following aggregation or window on a superset of it reuses
-    the same partitioning and the pipeline pays for one exchange, not two.
+    ``row_number() == 1`` lets Catalyst drop most losers before the shuffle.
+    ``cluster_by``, a subset of ``keys``, shuffles all rows by that coarser key
+    instead, so a following aggregation or window on a superset of it reuses the
+    same partitioning: one exchange, not two. That pays where few rows lose.
     Null keys form a group like any other value.
     """
     if cluster_by:

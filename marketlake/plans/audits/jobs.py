@@ -2,39 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans.audits import reports
 from marketlake.plans.marts.model import CORE_TABLES, Marts
-from pyspark import StorageLevel
-
+from marketlake.session import materialize
 from marketlake.sources.tables import read_table
 
-SAVED_ALREADY = ("dim_date", "dim_assets", "dim_exchanges")
+SMALL = ("dim_date", "dim_assets", "dim_exchanges")
 
 
-def _core(m: Marts) -> dict[str, DataFrame]:
-    """The star schema with each fact kept once, so that its several checks share it.
+def _over_core(spark: SparkSession, root: str, report: Callable[[dict[str, DataFrame]], DataFrame]) -> DataFrame:
+    """A small report over the star schema, saved, with each fact computed once for all its checks.
 
-    Facts are read from their saved pre-key stage plus the key numbering, a
-    short lineage, so they are cached rather than written again. The
-    dimensions are cached by the model already and the calendar is generated.
+    Facts are cached while the report runs and released with it; their lineage is
+    short, since they are read from their saved stage before the key numbering.
     """
-    return {
-        name: getattr(m, name) if name in SAVED_ALREADY
-        else getattr(m, name).persist(StorageLevel.MEMORY_AND_DISK)
-        for name in CORE_TABLES
-    }
+    m = Marts.read(spark, root)
+    core = {name: getattr(m, name) for name in CORE_TABLES}
+    facts = [core[name].persist(StorageLevel.MEMORY_AND_DISK) for name in CORE_TABLES if name not in SMALL]
+    result = materialize(report(core))
+    for fact in facts:
+        fact.unpersist()
+    return result
 
 
 def mart_data_tests(spark: SparkSession, root: str) -> DataFrame:
     """Failures of the declared checks on the star schema."""
-    return reports.mart_data_tests(_core(Marts.read(spark, root)))
+    return _over_core(spark, root, reports.mart_data_tests)
 
 
 def orphan_facts(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows without an entity, per fact, key and date."""
-    return reports.orphan_facts(_core(Marts.read(spark, root)))
+    return _over_core(spark, root, reports.orphan_facts)
 
 
 def dim_interval_audit(spark: SparkSession, root: str) -> DataFrame:

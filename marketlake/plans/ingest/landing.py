@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 )
 
 from marketlake.feeds import HISTORY_FEEDS
+from marketlake.functions.numeric import seconds_half_even
 from marketlake.operators.dedup import keep_latest
 from marketlake.plans.ingest.envelopes import with_payload
 from marketlake.sources.lake import json_scan
@@ -50,11 +51,6 @@ RAW_SCHEMA = StructType(
 )
 
 
-def seconds_half_even(ms: Column) -> Column:
-    """Epoch milliseconds to whole seconds, x.500 going to the even second."""
-    return F.bround(ms.cast("decimal(20,0)") / F.lit(1000), 0).cast("long")
-
-
 def history_day() -> Column:
     """Landing day of a history reply: that of the requested interval, or of its arrival without one."""
     return F.coalesce(

@@ -18,6 +18,11 @@ DEDUP_MARKET_HISTORY_COLUMNS = [
     "exchange_id", "base_asset_id", "date", "period_start_utc",
     "open", "high", "low", "close", "volume",
 ]
+# What makes two requests the same price point or candle, and which of them counts.
+ASSET_HISTORY_KEY = ["asset_id", "timestamp_utc", "date"]
+ASSET_HISTORY_ORDER = ["timestamp_request_utc", "price_usd", "supply"]
+MARKET_HISTORY_KEY = ["exchange_id", "base_asset_id", "period_start_utc", "date"]
+MARKET_HISTORY_ORDER = ["timestamp_request_utc", "open", "high", "low", "close", "volume"]
 DEDUP_EXCHANGE_INFO_COLUMNS = [
     "exchange_id", "date_updated", "timestamp_updated_utc", "full_name", "rank",
     "percent_total_volume", "volume_usd", "num_trading_pairs", "exchange_url",
@@ -28,48 +33,47 @@ ASSET_INFO_COLUMNS = [
 ]
 
 
-def dedup_asset_history(price_points: DataFrame, keep_request_time: bool = False) -> DataFrame:
-    """Latest request of each price point per (asset, point time, date).
-
-    Ties on the request time go to the larger price, then supply, nulls last,
-    so exact repeats collapse. Rows are clustered by (asset, date), which the
-    hourly roll-up reuses, so dedup and roll-up share one shuffle.
-    """
-    kept = keep_latest(
-        price_points,
-        ["asset_name", "timestamp_utc", "event_date"],
-        latest_first(["timestamp_request_utc", "price_usd", "circulating_supply"]),
-        cluster_by=["asset_name", "event_date"],
-    )
-    cols = [
+def conform_asset_history(price_points: DataFrame) -> DataFrame:
+    """Staged price points under the names of the marts, request time last."""
+    return price_points.select(
         F.col("asset_name").alias("asset_id"),
         F.col("event_date").alias("date"),
         "timestamp_utc",
         F.col("circulating_supply").alias("supply"),
         "price_usd",
-    ]
-    if keep_request_time:
-        cols.append("timestamp_request_utc")
-    return kept.select(*cols)
+        "timestamp_request_utc",
+    )
 
 
-def dedup_market_history(candles: DataFrame, keep_request_time: bool = False) -> DataFrame:
-    """Latest request of each candle per (exchange, asset, period, date); ties on the values."""
-    kept = keep_latest(
-        candles,
-        ["exchange_name", "asset_name", "period_start_utc", "event_date"],
-        latest_first(["timestamp_request_utc", "open", "high", "low", "close", "volume"]),
-        cluster_by=["exchange_name", "asset_name", "event_date"],
-    )
-    cols = [
+def conform_market_history(candles: DataFrame) -> DataFrame:
+    """Staged candles under the names of the marts, request time last."""
+    return candles.select(
         F.col("exchange_name").alias("exchange_id"),
         F.col("asset_name").alias("base_asset_id"),
         F.col("event_date").alias("date"),
-        "period_start_utc", "open", "high", "low", "close", "volume",
-    ]
-    if keep_request_time:
-        cols.append("timestamp_request_utc")
-    return kept.select(*cols)
+        "period_start_utc", "open", "high", "low", "close", "volume", "timestamp_request_utc",
+    )
+
+
+def dedup_asset_history(price_points: DataFrame) -> DataFrame:
+    """Latest request of each price point per (asset, point time, date).
+
+    Ties on the request time go to the larger price, then supply, nulls last,
+    so exact repeats collapse. Rows are clustered by (asset, date), which the
+    hourly roll-up reuses, so dedup and roll-up share one shuffle.
+    """
+    return keep_latest(
+        conform_asset_history(price_points), ASSET_HISTORY_KEY, latest_first(ASSET_HISTORY_ORDER),
+        cluster_by=["asset_id", "date"],
+    ).select(*DEDUP_ASSET_HISTORY_COLUMNS)
+
+
+def dedup_market_history(candles: DataFrame) -> DataFrame:
+    """Latest request of each candle per (exchange, asset, period, date); ties on the values."""
+    return keep_latest(
+        conform_market_history(candles), MARKET_HISTORY_KEY, latest_first(MARKET_HISTORY_ORDER),
+        cluster_by=["exchange_id", "base_asset_id", "date"],
+    ).select(*DEDUP_MARKET_HISTORY_COLUMNS)
 
 
 def dedup_exchange_info(exchange_snapshots: DataFrame) -> DataFrame:

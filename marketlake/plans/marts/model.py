@@ -61,7 +61,8 @@ class Marts:
 
     @cached_property
     def as_of(self) -> dt.date:
-        return self._as_of or self.feeds.latest_day() or dt.date.today()
+        """The day the calendar reaches to: as given, else the last day with data, else its first."""
+        return self._as_of or self.feeds.latest_day() or calendar.CALENDAR_START
 
     # Conformed views.
     @cached_property
