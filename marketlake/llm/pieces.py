@@ -27,7 +27,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Rows encoded at a time, and distinct words remembered in a task.
 ROWS, WORDS = 2_000, 400_000
 NEVER = np.int64(1) << 40
-FILTER_SHIFT = 43
+FILTER_SHIFT = 45
 
 
 @dataclass
@@ -185,14 +185,12 @@ def encode_words(p: Pieces, words: list[str]) -> list[bytes]:
             steps.append(np.where(here, last[at, np.arange(len(rows))], -2))
             at = np.where(here, at - back[at, np.arange(len(rows))], 0)
         paths = np.array(steps[::-1], np.int32).T
-        whole = (paths >= 0).all(axis=1)
-        for row, i in enumerate(rows):
-            path = paths[row]
-            if not whole[row]:
-                path = path[path != -2]
-                if (path < 0).any():
-                    path = _with_bytes(p, words[i], path)
-            out[i] = path.tobytes()
+        used = paths != -2
+        ids, ends = paths[used].tobytes(), np.cumsum(4 * used.sum(axis=1)).tolist()
+        for i, start, end in zip(rows, [0, *ends], ends):
+            out[i] = ids[start:end]
+        for row in np.flatnonzero((paths == -1).any(axis=1)):
+            out[rows[row]] = _with_bytes(p, words[rows[row]], paths[row][used[row]]).tobytes()
     return out
 
 
