@@ -130,12 +130,11 @@ def _stage(feed: str):
         objects = materialize(_landed(spark, root, feed, work))
         staging.require_fields(objects)
         rows = materialize(staging.STAGERS[table](objects, read_table(spark, root, "watchlist")))
-        if not staging.write_staged(rows, table, f"{work}/staged/{table}.parquet"):
-            return rows
-        return read_table(spark, f"{work}/staged", table)
+        staging.write_staged(rows, table, f"{work}/staged/{table}.parquet")
+        return rows
 
     job.__name__ = f"stage_{feed}"
-    job.__doc__ = f"Stage the valid winning {feed} objects as a partitioned table and read it."
+    job.__doc__ = f"Stage the valid winning {feed} objects in a partitioned table and return their rows."
     return job
 
 
