@@ -10,7 +10,6 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from marketlake.feeds import API_RESPONSES, WATCHLIST
 from marketlake.operators.checks import MissingColumnsError
