@@ -129,6 +129,7 @@ def _stage(feed: str):
         work = target or new_work_dir(spark, f"stage-{feed}")
         objects = materialize(_landed(spark, root, feed, work))
         staging.require_fields(objects)
+        staging.require_daily_fields(objects)
         rows = materialize(staging.STAGERS[table](objects, read_table(spark, root, "watchlist")))
         staging.write_staged(rows, table, f"{work}/staged/{table}.parquet")
         return rows
@@ -169,6 +170,7 @@ def catch_up(
         raise ValueError(f"start_day {start_day} is after end_day {end_day}")
     objects = materialize(landing.read_raw(spark, raw_root, start_day, end_day))
     staging.require_fields(objects)
+    staging.require_daily_fields(objects)
     seen_days = landing.landed_days(spark, raw_root, start_day, end_day)
     for i in range((end_day - start_day).days + 1):
         day = start_day + dt.timedelta(days=i)

@@ -10,6 +10,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.feeds import API_RESPONSES, WATCHLIST
 from marketlake.operators.checks import MissingColumnsError
@@ -304,3 +305,13 @@ def test_a_missing_field_stops_staging(spark):
     objects = spark.createDataFrame([(1, "market_history", True, payload)], "response_id long, feed string, is_valid boolean, payload string")
     with pytest.raises(MissingColumnsError, match="market_history.volume"):
         staging.require_fields(objects)
+
+
+def test_a_renamed_field_stops_staging(spark, small_root, tmp_path):
+    """Real replies whose volume has got another name, made up for this test."""
+    replies = spark.read.parquet(f"{small_root}/api_responses.parquet")
+    renamed = F.when(F.col("feed") == "market_history", F.replace("body", F.lit('"volume"'), F.lit('"amount"'))).otherwise(F.col("body"))
+    replies.withColumn("body", renamed).write.parquet(f"{tmp_path}/api_responses.parquet")
+    spark.read.parquet(f"{small_root}/watchlist.parquet").write.parquet(f"{tmp_path}/watchlist.parquet")
+    with pytest.raises(MissingColumnsError, match="market_history.volume"):
+        jobs.stage_market_history(spark, str(tmp_path), f"{tmp_path}/work")
