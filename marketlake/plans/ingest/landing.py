@@ -158,5 +158,5 @@ def landed_days(
 
 def warn_empty(empty: DataFrame) -> None:
     """Log how many valid history replies of each feed and entity brought no data."""
-    for row in empty.groupBy("feed", "entity_id").count().orderBy("feed", "entity_id").limit(1000).collect():
+    for row in empty.groupBy("feed", "entity_id").count().orderBy("feed", "entity_id").toLocalIterator():
         log.warning("%d empty %s replies for %s", row["count"], row["feed"], row["entity_id"])

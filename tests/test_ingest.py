@@ -315,3 +315,10 @@ def test_a_renamed_field_stops_staging(spark, small_root, tmp_path):
     spark.read.parquet(f"{small_root}/watchlist.parquet").write.parquet(f"{tmp_path}/watchlist.parquet")
     with pytest.raises(MissingColumnsError, match="market_history.volume"):
         jobs.stage_market_history(spark, str(tmp_path), f"{tmp_path}/work")
+
+
+def test_every_entity_with_empty_replies_is_logged(spark, caplog):
+    """Made-up empty replies of many entities."""
+    empty = spark.range(1500).select(F.lit("asset_history").alias("feed"), F.format_string("asset-%04d", "id").alias("entity_id"))
+    landing.warn_empty(empty)
+    assert [r.args[2] for r in caplog.records if r.name == landing.log.name] == [f"asset-{i:04d}" for i in range(1500)]
