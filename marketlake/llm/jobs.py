@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm import byte_pairs
 from marketlake.llm.articles import extract_articles
 from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.language import identify_languages
@@ -21,6 +22,8 @@ from marketlake.session import new_work_dir
 
 #: The piece model in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: The byte-level vocabulary in the same folder.
+BYTE_PAIRS = "byte_bpe_50k.json"
 
 
 def piece_model() -> str:
@@ -78,3 +81,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return extract_articles(read(spark, root, "pages"))
+
+
+def byte_pair_encoding(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text that they decode to."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_PAIRS)
+    ids = byte_pairs.encoded(read(spark, root, "documents").select("doc_id", "text"), file)
+    texts = byte_pairs.decoded(ids.drop("text"), file)
+    return texts.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
