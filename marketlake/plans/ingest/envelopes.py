@@ -137,13 +137,21 @@ def _raw_struct_sql(feed: str, m: str) -> str:
     return f"CASE WHEN {m} IS NOT NULL THEN named_struct({', '.join(parts)}) END"
 
 
-def _fields_struct_sql(feed: str, r: str) -> str:
+def _landed_sql(kind: str, x: str, t: str, s: str) -> str:
+    """The typed value of a field that was normalized before: times are text, and numbers never are."""
+    if kind == "epoch_ms":
+        return iso_sql(x, t, s)
+    typed = _typed_sql(kind, x, t, s)
+    return f"CASE WHEN {t} <> 'STRING' THEN {typed} END" if kind.startswith(("num", "int")) else typed
+
+
+def _fields_struct_sql(feed: str, r: str, typed=_typed_sql) -> str:
     """Per data object: its keys, and for each field the raw variant and the typed value."""
     parts = [f"'keys', {r}.keys"]
     for name, kind in FEED_FIELDS[feed]:
         raw, t, s = f"{r}.r_{name}", f"{r}.t_{name}", f"{r}.s_{name}"
         parts.append(f"{_lit('r_' + name)}, {raw}")
-        parts.append(f"{_lit('v_' + name)}, {_typed_sql(kind, raw, t, s)}")
+        parts.append(f"{_lit('v_' + name)}, {typed(kind, raw, t, s)}")
     return f"CASE WHEN {r} IS NOT NULL THEN named_struct({', '.join(parts)}) END"
 
 
@@ -174,7 +182,7 @@ def _normalized_sql(feed: str, s: str) -> str:
     return "named_struct(" + ", ".join(f"{_lit(n)}, {s}.v_{n}" for n in fields) + ")"
 
 
-def _feed_sql(feed: str) -> dict[str, str]:
+def _feed_sql(feed: str, landed: bool = False) -> dict[str, str]:
     """SQL of each validation stage for one feed, over that feed's own stage columns."""
     history = feed in HISTORY_FEEDS
     objs_col, raw_col, typed_col = f"_objs_{feed}", f"_raw_{feed}", f"_typed_{feed}"
@@ -227,14 +235,14 @@ def _feed_sql(feed: str) -> dict[str, str]:
     return {
         "objs": objs,
         "raw": f"transform({objs_col}, m -> {_raw_struct_sql(feed, 'm')})",
-        "typed": f"transform({raw_col}, r -> {_fields_struct_sql(feed, 'r')})",
+        "typed": f"transform({raw_col}, r -> {_fields_struct_sql(feed, 'r', _landed_sql if landed else _typed_sql)})",
         "errors": errors,
         "payload": payload,
         "address_ms": address_ms,
     }
 
 
-def with_payload(replies: DataFrame, keep_missing: bool = False) -> DataFrame:
+def with_payload(replies: DataFrame, keep_missing: bool = False, landed: bool = False) -> DataFrame:
     """Replies with a body, plus validation, payload and landing inputs.
 
     Added columns: ``errors``, ``is_valid``, ``payload`` (the normalized JSON
@@ -246,10 +254,11 @@ def with_payload(replies: DataFrame, keep_missing: bool = False) -> DataFrame:
     The replies are read once: every stage is one projection in which each
     feed's rules sit behind ``CASE WHEN feed = ...``, so a row only evaluates
     its own feed's checks, and no per-feed branch re-reads the bodies. With
-    ``keep_missing`` the attempts that got no body stay, with null validity.
+    ``keep_missing`` the attempts that got no body stay, with null validity. Bodies
+    read back from a raw zone are ``landed``: valid ones are normalized already.
     """
     feeds = list(FEED_FIELDS)
-    sql = {f: _feed_sql(f) for f in feeds}
+    sql = {f: _feed_sql(f, landed) for f in feeds}
 
     def per_feed(stage: str, name: str):
         return [

@@ -128,8 +128,7 @@ def _stage(feed: str):
     def job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
         work = target or new_work_dir(spark, f"stage-{feed}")
         objects = materialize(_landed(spark, root, feed, work))
-        staging.require_fields(objects)
-        staging.require_daily_fields(objects)
+        staging.stop_if_absent(staging.absent_fields(objects))
         rows = materialize(staging.STAGERS[table](objects, read_table(spark, root, "watchlist")))
         staging.write_staged(rows, table, f"{work}/staged/{table}.parquet")
         return rows
@@ -163,14 +162,14 @@ def catch_up(
 
     One scan of the day range reads the winning landed objects; each staged
     table is written replacing only the (entity, event date) partitions in the
-    batch. Running twice, or again after a stop, leaves the same tables.
-    Returns rows written per (feed, event date).
+    batch. Running twice, or again after a stop, leaves the same tables. A feed
+    whose replies have all lost a field is left as it is; the others are staged
+    before the run stops for it. Returns rows written per (feed, event date).
     """
     if start_day > end_day:
         raise ValueError(f"start_day {start_day} is after end_day {end_day}")
     objects = materialize(landing.read_raw(spark, raw_root, start_day, end_day))
-    staging.require_fields(objects)
-    staging.require_daily_fields(objects)
+    missing = staging.absent_fields(objects)
     seen_days = landing.landed_days(spark, raw_root, start_day, end_day)
     for i in range((end_day - start_day).days + 1):
         day = start_day + dt.timedelta(days=i)
@@ -178,12 +177,15 @@ def catch_up(
             log.warning("no landed objects for %s", day)
     counts = []
     for table, stage in staging.STAGERS.items():
+        if FEED_OF_TABLE[table] in missing:
+            continue
         saved = materialize(stage(objects.where(F.col("feed") == FEED_OF_TABLE[table]), watchlist))
         staging.write_staged(saved, table, f"{staged_root}/{table}.parquet")
         counts.append(
             saved.groupBy("event_date").agg(F.count(F.lit(1)).alias("staged_rows"))
             .select(F.lit(FEED_OF_TABLE[table]).alias("feed"), "event_date", "staged_rows")
         )
+    staging.stop_if_absent(missing)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

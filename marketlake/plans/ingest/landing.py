@@ -157,6 +157,6 @@ def landed_days(
 
 
 def warn_empty(empty: DataFrame) -> None:
-    """Log how many valid history replies of each feed and entity brought no data."""
-    for row in empty.groupBy("feed", "entity_id").count().orderBy("feed", "entity_id").toLocalIterator():
-        log.warning("%d empty %s replies for %s", row["count"], row["feed"], row["entity_id"])
+    """Log each valid history reply that brought no data; rows come to the log one partition at a time."""
+    for row in empty.select("response_id", "feed", "entity_id").toLocalIterator(prefetchPartitions=True):
+        log.warning("reply %d of %s for %s is empty", row["response_id"], row["feed"], row["entity_id"])

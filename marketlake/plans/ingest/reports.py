@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.feeds import ENVELOPE_FIELDS, FEED_FIELDS, HISTORY_FEEDS
@@ -42,16 +42,15 @@ def empty_payloads(checked: DataFrame) -> DataFrame:
     )
 
 
-def keys_from_object_name(addresses: DataFrame) -> DataFrame:
-    """Asset and exchange ids recovered from history object names; null where the rule fails."""
+def ids_of_object_name() -> Column:
+    """Exchange and asset id that the file-name rule finds in ``object_name``; null where it fails."""
     name = F.regexp_extract(F.col("object_name"), r"([^/]*)$", 1)
 
     def grab(pattern: str, group: int):
         return F.nullif(F.regexp_extract(name, pattern, group), F.lit(""))
 
     is_asset = F.col("feed") == "asset_history"
-    return addresses.where(F.col("feed").isin(*HISTORY_FEEDS)).select(
-        "response_id", "feed", "object_name",
+    return F.struct(
         F.when(~is_asset, grab(MARKET_HISTORY_NAME, 1)).alias("exchange_id"),
         F.when(is_asset, grab(ASSET_HISTORY_NAME, 1))
         .otherwise(grab(MARKET_HISTORY_NAME, 2))
@@ -59,6 +58,14 @@ def keys_from_object_name(addresses: DataFrame) -> DataFrame:
     )
 
 
+def keys_from_object_name(addresses: DataFrame) -> DataFrame:
+    """Asset and exchange ids recovered from history object names; null where the rule fails."""
+    ids = ids_of_object_name()
+    return addresses.where(F.col("feed").isin(*HISTORY_FEEDS)).select(
+        "response_id", "feed", "object_name", ids["exchange_id"].alias("exchange_id"), ids["asset_id"].alias("asset_id")
+    )
+
+
 def expected_cells(watchlist: DataFrame, start_day: dt.date, end_day: dt.date) -> DataFrame:
     """Every (feed, entity, day) that the watchlist tracks within the window.
 

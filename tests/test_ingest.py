@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.feeds import API_RESPONSES, WATCHLIST
 from marketlake.operators.checks import MissingColumnsError
-from marketlake.plans.ingest import jobs, landing, reports, staging
+from marketlake.plans.ingest import adopt, jobs, landing, reports, staging
 from tests import reply_contract as C
 
 UTC = dt.timezone.utc
@@ -299,12 +299,32 @@ def test_jobs_write_what_they_return(spark, odd_root, tmp_path):
     assert spark.read.parquet(f"{work}/status").count() > 0
 
 
-def test_a_missing_field_stops_staging(spark):
-    """A made-up object that was valid once but lacks a field the feed has now."""
-    payload = '{"data":[{"close":1.0,"high":1.0,"low":1.0,"open":1.0,"period":"2024-02-20T00:00:00.000Z"}],"timestamp":"2024-02-20T00:00:00.000Z"}'
-    objects = spark.createDataFrame([(1, "market_history", True, payload)], "response_id long, feed string, is_valid boolean, payload string")
-    with pytest.raises(MissingColumnsError, match="market_history.volume"):
-        staging.require_fields(objects)
+def exchange_replies(spark, root, lacking):
+    """Real exchange replies of which those that ``lacking`` selects have lost a field, made up for this test."""
+    replies = spark.read.parquet(f"{root}/api_responses.parquet").where("feed = 'exchange_info'")
+    return replies.withColumn("body", F.when(lacking, F.regexp_replace("body", '"socket": ?(true|false|null), ?', "")).otherwise(F.col("body")))
+
+
+def test_a_single_bad_reply_does_not_stop_staging(spark, mid_root):
+    """The bad reply is the only one of its day, and another feed has a bad reply only."""
+    replies = spark.read.parquet(f"{mid_root}/api_responses.parquet")
+    chosen = replies.where("feed = 'exchange_info' AND http_status = 200").agg(F.min("response_id")).first()[0]
+    made = exchange_replies(spark, mid_root, F.col("response_id") == chosen)
+    objects = landing.latest_per_object(landing.addressed_replies(made))
+    assert objects.where((F.col("response_id") == chosen) & ~F.col("is_valid")).count() == 1
+    assert staging.absent_fields(objects) == {}
+    assert staging.absent_fields(objects.where(F.col("response_id") == chosen)) == {}
+
+
+def test_a_field_missing_everywhere_stops_only_its_feed(spark, mid_root, tmp_path):
+    replies = spark.read.parquet(f"{mid_root}/api_responses.parquet")
+    watchlist = spark.read.parquet(f"{mid_root}/watchlist.parquet")
+    made = exchange_replies(spark, mid_root, F.lit(True)).unionByName(replies.where("feed = 'asset_info'"))
+    raw, staged = f"{tmp_path}/raw", f"{tmp_path}/staged"
+    landing.land_raw(landing.addressed_replies(made), raw)
+    with pytest.raises(MissingColumnsError, match="exchange_info.socket$"):
+        jobs.catch_up(spark, raw, staged, watchlist, dt.date(2024, 1, 1), dt.date(2024, 2, 29))
+    assert os.path.exists(f"{staged}/asset_snapshots.parquet") and not os.path.exists(f"{staged}/exchange_snapshots.parquet")
 
 
 def test_a_renamed_field_stops_staging(spark, small_root, tmp_path):
@@ -317,8 +337,50 @@ def test_a_renamed_field_stops_staging(spark, small_root, tmp_path):
         jobs.stage_market_history(spark, str(tmp_path), f"{tmp_path}/work")
 
 
-def test_every_entity_with_empty_replies_is_logged(spark, caplog):
-    """Made-up empty replies of many entities."""
-    empty = spark.range(1500).select(F.lit("asset_history").alias("feed"), F.format_string("asset-%04d", "id").alias("entity_id"))
+def test_every_empty_reply_is_logged(spark, caplog):
+    """Made-up empty replies, several of them for one asset."""
+    empty = spark.range(1500).select(
+        F.col("id").alias("response_id"), F.lit("asset_history").alias("feed"), F.lit("coin").alias("entity_id")
+    )
     landing.warn_empty(empty)
-    assert [r.args[2] for r in caplog.records if r.name == landing.log.name] == [f"asset-{i:04d}" for i in range(1500)]
+    assert sorted(r.args[0] for r in caplog.records if r.name == landing.log.name) == list(range(1500))
+
+
+def test_request_files_are_known_by_their_names(spark, tmp_path):
+    """Made-up files: hyphenated ids with and without an entry in the watchlist, odd letters, a rejected and an empty reply."""
+    candle = {"close": 1.5, "high": 2.0, "low": 1.0, "open": 1.0, "period": "2024-02-20T01:00:00.000Z", "volume": 3.0}
+    point = {"circulatingSupply": 1.0, "date": "2024-02-20T02:00:00.000Z", "priceUsd": 2.0, "time": 1708394400000}
+    day = "year=2024/month=02/day=20"
+    files = {
+        f"market_history/{day}/market_history_big-ex-my-coin_20240220.json": [candle, candle],
+        f"market_history/{day}/market_history_big-ex-other_20240220.json": [candle],
+        f"market_history/{day}/market_history_plain-coin_20240220.json": [candle | {"period": 1708390800000}],
+        f"asset_history/{day}/asset_history_my coin+é_20240220.json": [point],
+        f"asset_history/{day}/asset_history_plain_20240220.json": [],
+        f"asset_history/{day}/asset_history_text_20240220.json": [point | {"priceUsd": "2.0"}],
+        "elsewhere/asset_history_lost_20240220.json": [point],
+    }
+    for name, data in files.items():
+        path = tmp_path / "raw" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(json.dumps({"data": data, "timestamp": "2024-02-21T00:00:00.000Z"}))
+    watchlist = spark.createDataFrame(
+        [("market_history", "big-ex-my-coin", "big-ex", "my-coin"), ("asset_history", "my coin+é", None, "my coin+é")] * 2,
+        "feed string, entity_id string, exchange_id string, asset_id string",
+    )
+    found = {}
+    for number, folders in enumerate([["raw"], ["raw/market_history", f"raw/asset_history/{day}"]]):
+        rows = adopt.adopt_files(spark, [f"{tmp_path}/{f}" for f in folders], watchlist, f"{tmp_path}/lake{number}").collect()
+        found[number] = {r.object_name.rsplit("_", 2)[1]: (r.is_valid, r.exchange_id, r.asset_id, r.staged_rows) for r in rows}
+    assert found[0] == found[1] == {
+        "big-ex-my-coin": (True, "big-ex", "my-coin", 2),
+        "big-ex-other": (True, None, None, 1),
+        "plain-coin": (False, "plain", "coin", 0),
+        "my coin+é": (True, None, "my coin+é", 1),
+        "plain": (True, None, "plain", 0),
+        "text": (False, None, "text", 0),
+    }
+    staged = spark.read.parquet(f"{tmp_path}/lake0/staged/candles.parquet")
+    assert sorted((r.exchange_name or "", r.asset_name or "") for r in staged.collect()) == [("", ""), *[("big-ex", "my-coin")] * 2]
+    rejects = spark.read.parquet(f"{tmp_path}/lake0/rejects")
+    assert rejects.count() == 2 and rejects.where("size(errors) = 0").count() == 0
