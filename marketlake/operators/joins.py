@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import weakref
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import percent_change
@@ -55,9 +55,9 @@ def point_in_time_join(
     ``lo <= ts <= hi``. ``take`` maps output names to dimension columns. The
     equality always stays in the join, so the plan is a hash or sort-merge join,
     never a nested loop. A dimension within ``max_broadcast_rows`` is broadcast.
-    A larger one is joined on (key, UTC day) as well: each version is repeated
-    for the fact days it overlaps, so a hot entity's facts spread over all its
-    days instead of landing in one task.
+    A larger one is merged with the facts in time order instead, in parts of one
+    key and UTC day, so a hot entity's facts spread over all its days. The
+    versions of a key must not overlap.
     """
     d = dim.select(
         F.col(dim_key).alias("_pk"),
@@ -69,26 +69,37 @@ def point_in_time_join(
     if small:
         cond = (F.col(fact_key) == F.col("_pk")) & F.col(ts).between(F.col("_lo"), F.col("_hi"))
         return fact.join(d, cond, "left").drop("_pk", "_lo", "_hi")
+    return _as_of(fact, d, fact_key, ts, list(take))
 
-    fb = fact.withColumn("_fday", F.to_date(F.col(ts)))
-    bounds = fb.agg(F.min("_fday").alias("a"), F.max("_fday").alias("b")).first()
-    if bounds is None or bounds["a"] is None:
-        return fact.join(d.limit(0), F.col(fact_key) == F.col("_pk"), "left").drop(
-            "_pk", "_lo", "_hi"
-        )
-    first_day = F.lit(bounds["a"])
-    last_day = F.lit(bounds["b"])
-    lo_day = F.greatest(F.to_date("_lo"), first_day)
-    hi_day = F.least(F.to_date("_hi"), last_day)
-    dd = d.where(lo_day <= hi_day).withColumn(
-        "_dday", F.explode(F.sequence(lo_day, hi_day, F.expr("INTERVAL 1 DAY")))
+
+def _as_of(fact: DataFrame, versions: DataFrame, fact_key: str, ts: str, take: Sequence[str]) -> DataFrame:
+    """Merge facts and versions in time order and carry the last version forward, day by day.
+
+    Each (key, day) is a part of its own. What is valid when a day begins comes
+    from a summary with one row per key and day, so no row is copied except one
+    version per part. Reads ``_pk``, ``_lo``, ``_hi`` and ``take`` of the versions.
+    """
+    place = lambda key, at, kind: [
+        F.col(key).alias("_key"), F.to_date(at).alias("_day"), F.col(at).alias("_at"), F.lit(kind).alias("_kind")
+    ]
+    facts = fact.select(*place(fact_key, ts, 2), F.struct(*[F.col(c) for c in fact.columns]).alias("_fact"))
+    opened = versions.where(F.col("_pk").isNotNull()).select(
+        *place("_pk", "_lo", 1), F.struct("_lo", "_hi", *take).alias("_version")
     )
-    cond = (
-        (F.col(fact_key) == F.col("_pk"))
-        & (F.col("_fday") == F.col("_dday"))
-        & F.col(ts).between(F.col("_lo"), F.col("_hi"))
+    days = facts.select("_key", "_day", F.lit(True).alias("_used")).distinct().unionByName(
+        opened.groupBy("_key", "_day").agg(F.max_by("_version", "_at").alias("_latest")), allowMissingColumns=True
+    ).groupBy("_key", "_day").agg(F.first("_latest", ignorenulls=True).alias("_latest"), F.max("_used").alias("_used"))
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        days.select("_key", "_day", "_used", F.last("_latest", ignorenulls=True).over(earlier).alias("_version"))
+        .where(F.col("_used") & F.col("_version").isNotNull())
+        .select("_key", "_day", F.col("_day").cast("timestamp").alias("_at"), F.lit(0).alias("_kind"), "_version")
     )
-    return fb.join(dd, cond, "left").drop("_pk", "_lo", "_hi", "_fday", "_dday")
+    merged = facts.unionByName(opened.unionByName(carried), allowMissingColumns=True)
+    so_far = Window.partitionBy("_key", "_day").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    matched = merged.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far)).where("_kind = 2")
+    valid = F.col("_at") <= F.col("_version._hi")
+    return matched.select("_fact.*", *[F.when(valid, F.col("_version")[name]).alias(name) for name in take])
 
 
 def lookback_change(

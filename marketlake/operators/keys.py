@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ def dense_keys(
     order: Sequence[str],
     bucket: Column | None = None,
     nullable: bool = True,
+    span: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Add ``key`` = 1..N following ``order`` (ascending, nulls first).
 
@@ -31,6 +32,10 @@ def dense_keys(
     by, so only the small side is shuffled for the join. With
     ``nullable=False`` the caller guarantees a non-null bucket, which is then
     used as is, so an input already partitioned by it is not shuffled again.
+    Where there may be nearly as many buckets as rows, such as precise times,
+    ``span`` groups them: a coarser function of the bucket that never decreases,
+    such as its day. Totals then run within each span and over the spans, so no
+    task sees more than one span's buckets.
     The input is read twice, once for the counts and once for the numbering;
     pass a saved input (``marketlake.session.materialize``) when it is costly.
     """
@@ -40,10 +45,17 @@ def dense_keys(
         b = _nulls_first_bucket(b)
     staged = df.withColumn("_bucket", b)
     counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
-    )
+    before = lambda window: F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    if span is None:
+        offsets = counts.select("_bucket", before(Window.orderBy("_bucket")).alias("_offset"))
+    else:
+        counts = counts.withColumn("_span", span(F.col("_bucket")))
+        spans = counts.groupBy("_span").agg(F.sum("_n").alias("_n"))
+        starts = spans.select("_span", before(Window.orderBy("_span")).alias("_start"))
+        inside = before(Window.partitionBy("_span").orderBy("_bucket"))
+        offsets = counts.withColumn("_inside", inside).join(starts, "_span").select(
+            "_bucket", (F.col("_start") + F.col("_inside")).alias("_offset")
+        )
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     numbered = staged.withColumn("_rn", F.row_number().over(within))
     return (

@@ -92,7 +92,7 @@ def fct_asset_history(hourly_assets: DataFrame, assets: DataFrame) -> DataFrame:
         with_change, assets, "asset_id", "asset_id", "timestamp_utc", {"asset_key": "asset_key"}
     )
     return dense_keys(
-        materialize(keyed), "timepoint_id", ["timestamp_utc", "asset_id"], nullable=False
+        materialize(keyed), "timepoint_id", ["timestamp_utc", "asset_id"], nullable=False, span=F.to_date
     ).select(
         "timepoint_id",
         date_key(F.col("timestamp_utc")).alias("date_id"),
@@ -157,7 +157,7 @@ def fct_market_history(
     )
     return dense_keys(
         materialize(keyed), "period_id", ["period_start_utc", "exchange_id", "base_asset_id"],
-        nullable=False,
+        nullable=False, span=F.to_date,
     ).select(
         "period_id",
         date_key(F.col("period_start_utc")).alias("date_id"),

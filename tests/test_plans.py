@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,7 +62,7 @@ def test_large_dimension_path_equals_broadcast_path(spark, small_root):
         hourly, m.dim_assets, "base_asset_id", "asset_id", "period_start_utc", take,
         max_broadcast_rows=0,
     )
-    assert "BroadcastHashJoin" not in _plan(large) or "_dday" in _plan(large)
+    assert "_version" in _plan(large) and "_version" not in _plan(small)
     assert spark_rows(small) == spark_rows(large)
 
 
@@ -81,3 +84,30 @@ def test_rerun_gives_identical_tables(spark, small_root):
     a = spark_rows(marts.obt_market_history(spark, small_root))
     b = spark_rows(marts.obt_market_history(spark, small_root))
     assert a == b
+
+
+def test_merging_in_time_order_equals_the_broadcast_join(spark):
+    """Versions with gaps and at midnight, facts before, between and after them, nulls, and repeated facts."""
+    pick, start = random.Random(3), dt.datetime(2024, 1, 1)
+    hour = dt.timedelta(hours=1)
+    versions = []
+    for key in ("a", "b", "c"):
+        bounds = sorted(pick.sample(range(0, 240, 6), 8))
+        versions += [(key, start + a * hour, start + b * hour - dt.timedelta(microseconds=pick.choice([1, 7_200_000_000])), f"{key}{a}")
+                     for a, b in zip(bounds, bounds[1:])]
+    versions.append((None, start, start + 240 * hour, "none"))
+    dim = spark.createDataFrame(versions, "id string, row_effective_time timestamp, row_expiration_time timestamp, name string")
+    times = [None, *(start + n * hour for n in range(-30, 270, 3))]
+    facts = [(n, pick.choice(["a", "b", "d", None]), pick.choice(times), "x") for n in range(800)]
+    fact = spark.createDataFrame(facts + facts[:50], "n long, key string, at timestamp, id string")
+    join = lambda rows: point_in_time_join(fact, dim, "key", "id", "at", {"version": "name"}, max_broadcast_rows=rows)
+    assert spark_rows(join(0)) == spark_rows(join(10**6))
+    plan = join(0)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
+
+
+def test_dense_keys_over_spans(spark):
+    rows = spark.range(500).select((F.col("id") * 7919 % 1000).alias("at"), "id")
+    for order in (["at", "id"], ["id"]):
+        keyed = dense_keys(rows, "key", order, nullable=False, span=lambda bucket: F.floor(bucket / 37)).collect()
+        assert [r.key for r in sorted(keyed, key=lambda r: [r[name] for name in order])] == list(range(1, 501))
