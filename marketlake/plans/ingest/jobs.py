@@ -150,6 +150,28 @@ def salvage_rejected_history(spark: SparkSession, root: str) -> DataFrame:
     return staging.salvage_rejected_history(landing.latest_per_object(landing.addressed_replies(replies)))
 
 
+def restage(spark: SparkSession, objects: DataFrame, staged_root: str, watchlist: DataFrame) -> DataFrame:
+    """Stage landed objects of any feeds, replacing only the (entity, event date) partitions that they hold.
+
+    A feed whose replies have all lost a field is left as it is; the others are
+    staged before the run stops for it. Returns rows written per (feed, event date).
+    """
+    objects = materialize(objects)
+    missing = staging.absent_fields(objects)
+    counts = spark.createDataFrame([], "feed string, event_date date, staged_rows long")
+    for table, stage in staging.STAGERS.items():
+        feed = FEED_OF_TABLE[table]
+        if feed in missing:
+            continue
+        saved = materialize(stage(objects.where(F.col("feed") == feed), watchlist))
+        staging.write_staged(saved, table, f"{staged_root}/{table}.parquet")
+        counts = counts.unionByName(
+            saved.groupBy("event_date").agg(F.count(F.lit(1)).alias("staged_rows")).withColumn("feed", F.lit(feed))
+        )
+    staging.stop_if_absent(missing)
+    return counts
+
+
 def catch_up(
     spark: SparkSession,
     raw_root: str,
@@ -160,36 +182,17 @@ def catch_up(
 ) -> DataFrame:
     """Restage every feed for landing days ``[start_day, end_day]`` in one run.
 
-    One scan of the day range reads the winning landed objects; each staged
-    table is written replacing only the (entity, event date) partitions in the
-    batch. Running twice, or again after a stop, leaves the same tables. A feed
-    whose replies have all lost a field is left as it is; the others are staged
-    before the run stops for it. Returns rows written per (feed, event date).
+    One scan of the day range reads the winning landed objects; see ``restage``.
+    Running twice, or again after a stop, leaves the same tables.
     """
     if start_day > end_day:
         raise ValueError(f"start_day {start_day} is after end_day {end_day}")
-    objects = materialize(landing.read_raw(spark, raw_root, start_day, end_day))
-    missing = staging.absent_fields(objects)
     seen_days = landing.landed_days(spark, raw_root, start_day, end_day)
     for i in range((end_day - start_day).days + 1):
         day = start_day + dt.timedelta(days=i)
         if day not in seen_days:
             log.warning("no landed objects for %s", day)
-    counts = []
-    for table, stage in staging.STAGERS.items():
-        if FEED_OF_TABLE[table] in missing:
-            continue
-        saved = materialize(stage(objects.where(F.col("feed") == FEED_OF_TABLE[table]), watchlist))
-        staging.write_staged(saved, table, f"{staged_root}/{table}.parquet")
-        counts.append(
-            saved.groupBy("event_date").agg(F.count(F.lit(1)).alias("staged_rows"))
-            .select(F.lit(FEED_OF_TABLE[table]).alias("feed"), "event_date", "staged_rows")
-        )
-    staging.stop_if_absent(missing)
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return restage(spark, landing.read_raw(spark, raw_root, start_day, end_day), staged_root, watchlist)
 
 
 def catch_up_staging(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,7 +111,8 @@ def land_raw(addressed: DataFrame, raw_root: str) -> None:
         F.date_format("landing_day", "MM").alias("month"),
         F.date_format("landing_day", "dd").alias("day"),
     )
-    out.write.mode("append").partitionBy("feed", "year", "month", "day").json(raw_root)
+    folders = ["feed", "year", "month", "day"]
+    out.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).json(raw_root)
 
 
 def read_raw(
@@ -119,10 +121,11 @@ def read_raw(
     start_day: dt.date | None = None,
     end_day: dt.date | None = None,
     feed: str | None = None,
+    cells: Mapping[str, Collection[dt.date]] | None = None,
 ) -> DataFrame:
     """Winning objects landed in ``[start_day, end_day]``, from one scan of that day range.
 
-    The day and feed filters are on the partition columns, so folders outside
+    ``cells`` may name single landing days of each feed instead. The day and feed filters are on the partition columns, so folders outside
     them are never listed or read; they apply before the latest-landing
     window, which cannot pass a filter on a column it does not partition by.
     """
@@ -136,6 +139,11 @@ def read_raw(
         df = df.where(day >= F.lit(start_day))
     if end_day is not None:
         df = df.where(day <= F.lit(end_day))
+    if cells is not None:
+        chosen = F.lit(False)
+        for name, days in cells.items():
+            chosen = chosen | ((F.col("feed") == name) & day.isin(*days))
+        df = df.where(chosen)
     return latest_per_object(df.select(*RAW_COLUMNS))
 
 

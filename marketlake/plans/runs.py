@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from marketlake.feeds import STAGED_PARTITIONS
 from marketlake.plans.audits.reports import mart_data_tests
-from marketlake.plans.ingest import reports
-from marketlake.plans.ingest.jobs import catch_up, ingest
+from marketlake.plans.ingest import landing, reports
+from marketlake.plans.ingest.jobs import ingest, restage
 from marketlake.plans.marts.model import CORE_TABLES, REPORTING_TABLES, Marts
 from marketlake.session import new_work_dir
 from marketlake.sources.files import is_folder
@@ -149,8 +149,8 @@ def daily_run(spark: SparkSession, root: str, target: str | None = None) -> Data
 
     Takes in every reply under ``root`` that no earlier run with the same
     ``target`` folder took: each is validated once, landed in the raw zone and
-    reported on; every feed is restaged for exactly the landing days that got new
-    objects, replacing only the partitions these hold; the marts are rebuilt from
+    reported on; each feed is restaged for exactly its landing days that got new
+    objects, so one late reply restages one day of one feed, replacing only the partitions these hold; the marts are rebuilt from
     the staged zone, checked and published. The first run starts the staged zone
     from the tables under ``root``. Replies count as taken only at the end, so a
     run that stopped is repeated whole. Returns one row per step with a count.
@@ -162,11 +162,14 @@ def daily_run(spark: SparkSession, root: str, target: str | None = None) -> Data
     failed_runs = reports.ingest_status(checked).where(~F.col("success")).count()
     if not is_folder(spark, staged_root):
         copy_staged(spark, root, staged_root)
-    days = checked.where(F.col("body").isNotNull()).agg(F.min("landing_day"), F.max("landing_day")).first()
+    cells: dict[str, list[dt.date]] = {}
+    for feed, day in checked.where(F.col("body").isNotNull()).select("feed", "landing_day").distinct().collect():
+        cells.setdefault(feed, []).append(day)
     missing = restaged = 0
-    if days[0] is not None:
-        missing = reports.missing_cells(reports.expected_cells(watchlist, *days), checked).count()
-        written = catch_up(spark, f"{work}/raw", staged_root, watchlist, *days)
+    if cells:
+        days = [day for found in cells.values() for day in found]
+        missing = reports.missing_cells(reports.expected_cells(watchlist, min(days), max(days)), checked).count()
+        written = restage(spark, landing.read_raw(spark, f"{work}/raw", cells=cells), staged_root, watchlist)
         restaged = written.agg(F.coalesce(F.sum("staged_rows"), F.lit(0))).first()[0]
     checks = publish_marts(spark, Marts.read(spark, staged_root), f"{work}/marts")
     failing = checks.where(F.col("failures") > 0).count()

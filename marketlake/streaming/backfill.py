@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from marketlake.functions.calendar import end_of_time, epoch_start, minus_micro
 from marketlake.operators.dedup import keep_latest, latest_first
+from marketlake.operators.scd2 import attribute_fingerprint
 from marketlake.plans.marts import conform
 from marketlake.plans.marts.star import ASSET_ATTRIBUTES, EXCHANGE_ATTRIBUTES, VALIDITY
 from marketlake.sources.versions import partition_name, read_versions, replace_partitions
@@ -55,6 +56,7 @@ def stored_schema(rows: DataFrame, kind: Snapshots) -> StructType:
     given = {field.name: field for field in rows.schema.fields}
     return StructType([
         *[given[name] for name in (kind.entity, kind.day, *kind.order)],
+        StructField("fingerprint", StringType()),
         StructField("version_key", LongType()),
         *[StructField(name, TimestampType()) for name in VALIDITY[:2]],
         StructField(VALIDITY[2], BooleanType()),
@@ -67,9 +69,8 @@ def with_versions(chain: DataFrame, kind: Snapshots) -> DataFrame:
     """Mark the snapshots that open a version and add its bounds, as a rebuild from all snapshots gives them."""
     ordered = Window.partitionBy("bucket", kind.entity).orderBy(kind.time)
     later = ordered.rowsBetween(1, Window.unboundedFollowing)
-    attributes = F.struct(*kind.attributes)
     marked = chain.withColumn("_first", F.row_number().over(ordered) == 1).withColumn(
-        "opens", ~attributes.eqNullSafe(F.lag(attributes).over(ordered))
+        "opens", ~F.col("fingerprint").eqNullSafe(F.lag("fingerprint").over(ordered))
     )
     bounded = marked.withColumn("_next", F.min(F.when(F.col("opens"), F.col(kind.time))).over(later))
     begins = F.when(F.col("_first"), epoch_start()).otherwise(F.col(kind.time))
@@ -88,14 +89,15 @@ def apply_batch(rows: DataFrame, path: str, kind: Snapshots, buckets: int = BUCK
     """
     spark, schema = rows.sparkSession, stored_schema(rows, kind)
     identity = [kind.entity, kind.day, *kind.order]
-    rows = with_bucket(rows.select(*identity), [kind.entity], buckets)
+    rows = attribute_fingerprint(rows.select(*identity), kind.entity, kind.attributes, "fingerprint")
+    rows = with_bucket(rows, [kind.entity], buckets)
     touched = [partition_name(["bucket"], row) for row in rows.select("bucket").distinct().collect()]
     if not touched:
         return
     stored = read_versions(spark, path, schema, touched)
     # An unchanged snapshot that was requested again is still the same snapshot, so its key goes to the later request.
-    same = Window.partitionBy("bucket", kind.entity, kind.day, kind.time, *kind.attributes)
-    both = stored.select(*identity, "bucket", "version_key").unionByName(rows, allowMissingColumns=True)
+    same = Window.partitionBy("bucket", kind.entity, kind.day, kind.time, "fingerprint")
+    both = stored.select(*identity, "fingerprint", "bucket", "version_key").unionByName(rows, allowMissingColumns=True)
     keyed = both.repartition("bucket").withColumn("version_key", F.max("version_key").over(same)).withColumn(
         "_given", F.max("version_key").over(Window.partitionBy("bucket"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -59,3 +60,27 @@ def test_daily_runs_take_only_new_replies(spark, data_dir, tmp_path):
     total = read_table(spark, str(tmp_path / "two"), "api_responses").count()
     assert first["new_replies"] + second["new_replies"] == total
     assert third["new_replies"] == third["restaged_rows"] == 0
+
+
+def test_one_late_reply_restages_one_day(spark, data_dir, tmp_path):
+    """An exchange update far from all others, made up by moving a real one."""
+    source = os.path.join(data_dir, "sf0.001")
+    for part, chosen in (("one", "response_id % 2 = 0"), ("two", "response_id % 2 >= 0")):
+        for name in TABLE_SCHEMAS:
+            table = read_table(spark, source, name)
+            if name == "api_responses":
+                replies = table.where("feed = 'exchange_info' and http_status = 200")
+                late = replies.orderBy("response_id").limit(1).select(
+                    F.lit(-1).cast("long").alias("response_id"), *table.columns[1:-1],
+                    F.regexp_replace("body", r'"updated": ?\d+', '"updated": 1704110400000').alias("body"),
+                )
+                table = replies.where(chosen) if part == "one" else late.unionByName(replies.where("response_id % 2 = 0"))
+            table.write.parquet(f"{tmp_path}/{part}/{name}.parquet")
+    target = str(tmp_path / "lake")
+    runs.daily_run(spark, f"{tmp_path}/one", target)
+    table = f"{target}/staged/exchange_snapshots.parquet"
+    before = set(spark.read.parquet(table).inputFiles())
+    steps = {r.step: r.value for r in runs.daily_run(spark, f"{tmp_path}/two", target).collect()}
+    assert steps["new_replies"] == steps["restaged_rows"] == 1
+    new = set(spark.read.parquet(table).inputFiles()) - before
+    assert len(new) == 1 and f"event_date={dt.date(2024, 1, 1)}" in new.pop()
