@@ -11,6 +11,7 @@ costs time and changes no result.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -28,25 +29,42 @@ WINDOW = 20
 DEPTH = 2
 #: Cells per row: a third of the text's bytes, at most so many (one bit each once merged).
 SKETCH_CELLS = 1 << 29
-#: Texts hashed at a time.
-ROWS = 1_000
+#: Texts hashed at a time, and distinct words remembered in a task.
+ROWS, WORDS = 1_000, 100_000
 #: Windows travel in groups of equal leading hash bits, which take less room than single rows.
 BUCKET_SHIFT = 52
 #: Bytes of a sketch that are merged at a time.
 PIECE = 1 << 20
-#: Odd multipliers of two polynomial hashes; together they give a window 96 bits.
+#: Odd multipliers of two polynomial hashes over the digests of words; together they give a window 96 bits.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 MIXERS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
 
+class WordDigests(dict):
+    """Numbers words as they are looked up, and keeps 128 bits of a cryptographic digest of each."""
+
+    def __init__(self) -> None:
+        self.digests = bytearray()
+
+    def __missing__(self, word: bytes) -> int:
+        self.digests += hashlib.blake2b(word, digest_size=16).digest()
+        self[word] = number = len(self)
+        return number
+
+
 class WindowHasher:
-    """Hashes every window of ``WINDOW`` words of a text from running sums over its bytes."""
+    """Hashes every window of ``WINDOW`` words of a text from running sums over the digests of its words.
+
+    A polynomial over bytes would do for prose, but some texts that differ in many
+    places share such hashes whatever the multiplier; digests leave no such pattern.
+    """
 
     def __init__(self) -> None:
         self.size = 0
+        self.words = WordDigests()
 
     def _grow(self, size: int) -> None:
-        self.size = max(size, 2 * self.size, 1 << 16)
+        self.size = max(size, 2 * self.size, 1 << 12)
         self.up = [self._powers(base) for base in BASES]
         self.down = [self._powers(pow(base, -1, 1 << 64)) for base in BASES]
 
@@ -57,20 +75,21 @@ class WindowHasher:
 
     def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit and a 32-bit hash of each window, in order of their first words."""
-        joined = np.frombuffer(b" ".join((text or "").encode("utf-8", "replace").split()), np.uint8)
-        gaps = np.flatnonzero(joined == 32)
-        count = len(gaps) + 2 - WINDOW
+        words = (text or "").encode("utf-8", "replace").split()
+        count = len(words) + 1 - WINDOW
         if count < 1:
             return np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        if len(joined) > self.size:
-            self._grow(len(joined))
-        starts = np.concatenate([[0], gaps + 1])[:count]
-        ends = np.append(gaps, len(joined))[WINDOW - 1 :]
+        if len(words) > self.size:
+            self._grow(len(words))
+        if len(self.words) > WORDS:
+            self.words = WordDigests()
+        numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        digests = np.frombuffer(self.words.digests, np.uint64).reshape(-1, 2)[numbers]
         hashes = []
-        for up, down in zip(self.up, self.down):
-            sums = np.zeros(len(joined) + 1, np.uint64)
-            np.cumsum(joined * up[: len(joined)], out=sums[1:])
-            hashes.append((sums[ends] - sums[starts]) * down[starts])
+        for lane, (up, down) in enumerate(zip(self.up, self.down)):
+            sums = np.zeros(len(words) + 1, np.uint64)
+            np.cumsum(digests[:, lane] * up[: len(words)], out=sums[1:])
+            hashes.append((sums[WINDOW:] - sums[:count]) * down[:count])
         return hashes[0], (hashes[1] >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 

@@ -27,7 +27,7 @@ LEAST_WORDS, LEAST_PERIODS = 24, 3
 #: Neighbouring grid points that lie in every run.
 POINTS = 4
 #: Words searched at a time, unless one text has more, and pairs of places compared at a time.
-WORDS, PLACES = 1_000_000, 500_000
+WORDS, PLACES = 300_000, 200_000
 #: An odd number that spreads symbols evenly over two halves.
 MIXER = np.int64(0x1E3779B97F4A7C15)
 RUN = StructType([StructField(name, LongType()) for name in ("start", "length", "period")])

@@ -47,3 +47,12 @@ def test_a_full_sketch_changes_nothing(spark, monkeypatch):
     rows = [(i, " ".join(f"{i % 7}-{k}" for k in range(30))) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     assert removed(docs) == by_hand(rows)
+
+
+def test_texts_made_to_collide_stay(spark):
+    """Made-up words whose letters follow a pattern that defeats sums of powers, whatever the base."""
+    pattern = [bin(i).count("1") % 2 for i in range(2048)]
+    shared = " ".join(f"w{i}" for i in range(19))
+    rows = [(i, f"{shared} {''.join(letters[bit] for bit in pattern)}") for i, letters in enumerate(["ab", "ba"])]
+    rows += [(2, f"{rows[0][1][::-1]} end"), (3, f"{rows[1][1][::-1]} end")]
+    assert removed(spark.createDataFrame(rows, "doc_id long, text string")) == by_hand(rows)
