@@ -37,17 +37,11 @@ Trees = list[tuple[float, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.nda
 def labels(page: PageTree) -> list[bool]:
     """Whether each element of a composed page lies in the marked article and in no other part of a page inside it."""
     out = []
-    for node, parent in enumerate(page.parents):
-        inside = parent >= 0 and out[parent] and not _other_part(page, node)
-        out.append(inside or page.marked[node])
+    for parent, mark in zip(page.parents, page.marks):
+        out.append(mark == "data-main" or (parent >= 0 and out[parent] and not mark))
     return out
 
 
-def _other_part(page: PageTree, node: int) -> bool:
-    """Composed articles hold plain blocks only; whatever has attribute words or is a part's own element is not text."""
-    return bool(page.tokens[node]) or page.tags[node] in ("aside", "form", "nav", "ins", "footer", "header", "section", "div", "ol")
-
-
 def part_scores(pages: list[PageTree], inside: list[list[bool]]) -> dict[str, float]:
     """Log odds of each tag and attribute word (``.word``) in articles against elsewhere, smoothed towards zero."""
     counts: dict[str, list[float]] = {}

@@ -2,7 +2,8 @@
 
 Crawled pages say nothing about which of their elements is the article, so the
 model learns from pages composed here: texts from the corpus are put into
-frames of many kinds, and the article's element is marked ``data-main``.
+frames of many kinds. The article's element is marked ``data-main``, and every
+other part ``data-part``, also where it stands inside the article.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ PARTS = {
     "comments": ("section div ol", "comments comment commentlist replies reply respond discussion disqus responses"),
     "share": ("div ul", "share social sharing buttons toolbar author byline meta"),
 }
+#: Elements that group blocks inside an article, with the attribute words they and their blocks may have.
+GROUPS = ("section div figure", "section chapter part intro lead text paragraph body figure caption summary")
 ARTICLE = ("article article article main div div section td", "article content post entry story main body text page")
+PART = " data-part"
 LABELS = "Home About Contact News Search Next Previous Login Subscribe Share Reply Archive Privacy Terms Help Blog".split()
 
 
@@ -55,36 +59,51 @@ class Composer:
 
     def part(self, name: str) -> str:
         if name in ("menu", "share"):
-            return self.wrap(PARTS[name], self.link_list())
+            return self.wrap(PARTS[name], self.link_list(), PART)
         if name == "sidebar":
             head = f"<h3>{self.short()}</h3>"
-            return self.wrap(PARTS[name], head + (self.link_list() if self.random.random() < 0.7 else f"<p>{self.text(1, 3)}</p>"))
+            return self.wrap(PARTS[name], head + (self.link_list() if self.random.random() < 0.7 else f"<p>{self.text(1, 3)}</p>"), PART)
         if name == "form":
-            return self.wrap(PARTS[name], f'<label>{self.text(1, 1)}</label><input name="q"><button>{self.short()}</button>')
+            return self.wrap(PARTS[name], f'<label>{self.text(1, 1)}</label><input name="q"><button>{self.short()}</button>', PART)
         if name == "comments":
             replies = "".join(
                 self.wrap(("div li", PARTS[name][1]), f"<b>{self.short()}</b><p>{self.text(1, 5)}</p>")
                 for _ in range(self.random.randint(1, 6))
             )
-            return self.wrap(PARTS[name], f"<h3>{self.short()}</h3>{replies}")
+            return self.wrap(PARTS[name], f"<h3>{self.short()}</h3>{replies}", PART)
         if name == "footer":
-            return self.wrap(PARTS[name], f"&copy; {self.short()} &middot; {self.text(1, 2)}")
-        return self.wrap(PARTS[name], self.text(1, 2) if self.random.random() < 0.6 else f"<p>{self.text(1, 3)}</p>")
+            return self.wrap(PARTS[name], f"&copy; {self.short()} &middot; {self.text(1, 2)}", PART)
+        return self.wrap(PARTS[name], self.text(1, 2) if self.random.random() < 0.6 else f"<p>{self.text(1, 3)}</p>", PART)
+
+    def several(self, least: int, most: int, block) -> str:
+        return "".join(block() for _ in range(self.random.randint(least, most)))
+
+    def block(self, grouped: bool = False) -> str:
+        """One block of an article; ``grouped`` ones hold no further groups."""
+        kind = self.random.random()
+        if kind < 0.08:
+            return f"<h2>{self.short()}</h2>"
+        if kind < 0.16:
+            tag = self.random.choice(["ul", "ol"])
+            return f"<{tag}>{self.several(2, 6, lambda: f'<li>{self.text(1, 2)}</li>')}</{tag}>"
+        if kind < 0.19:
+            return f"<blockquote>{self.text(1, 2)}</blockquote>"
+        if kind < 0.22:
+            row = lambda: f"<tr>{self.several(2, 3, lambda: f'<td>{self.short()}</td>')}</tr>"
+            return f"<table>{self.several(2, 5, row)}</table>"
+        if kind < 0.32:
+            return f"<p><b>{self.text(1, 3)}<br>"
+        if kind < 0.36:
+            return self.wrap(("p", GROUPS[1]), self.text(1, 8))
+        if kind < 0.38:
+            return f'<figure><img src="#"><figcaption>{self.text(1, 1)}</figcaption></figure>'
+        if kind < 0.44 and not grouped:
+            return self.wrap(GROUPS, self.several(1, 4, lambda: self.block(True)))
+        return f"<p>{self.text(1, 8)}</p>"
 
     def article(self) -> str:
         blocks = [f"<h1>{self.text(1, 1)}</h1>"] if self.random.random() < 0.8 else []
-        for _ in range(self.random.choice([1, 1, 2, 3, 5, 8, 12])):
-            kind = self.random.random()
-            if kind < 0.08:
-                blocks.append(f"<h2>{self.short()}</h2>")
-            elif kind < 0.14:
-                blocks.append("<ul>" + "".join(f"<li>{self.text(1, 1)}</li>" for _ in range(self.random.randint(2, 6))) + "</ul>")
-            elif kind < 0.18:
-                blocks.append(f"<blockquote>{self.text(1, 2)}</blockquote>")
-            elif kind < 0.3:
-                blocks.append(f"<p><b>{self.text(1, 3)}<br>")
-            else:
-                blocks.append(f"<p>{self.text(1, 8)}</p>")
+        blocks += [self.block() for _ in range(self.random.choice([1, 1, 2, 3, 5, 8, 12]))]
         for name in self.random.sample(["advert", "share", "form", "comments", "sidebar"], self.random.choice([0, 0, 1, 2])):
             at = len(blocks) if name == "comments" else self.random.randint(0, len(blocks))
             blocks.insert(at, self.part(name))

@@ -42,7 +42,7 @@ class PageTree(HTMLParser):
 
     def __init__(self, source: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags, self.tokens, self.marked = [-1], ["#page"], [()], [False]
+        self.parents, self.tags, self.tokens, self.marks = [-1], ["#page"], [()], [""]
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
         self.feed(source)
@@ -61,7 +61,7 @@ class PageTree(HTMLParser):
         self.tags.append(tag)
         named = [v for k, v in attrs if k in ("class", "id", "role") and v] if attrs else ()
         self.tokens.append(tuple(TOKEN.findall(" ".join(named).lower())) if named else ())
-        self.marked.append(any(k == "data-main" for k, _ in attrs) if attrs else False)
+        self.marks.append(next((k for k, _ in attrs if k in ("data-main", "data-part")), "") if attrs else "")
         if tag not in INLINE:
             self.pieces.append((node, " "))
         if tag not in VOID:

@@ -64,3 +64,32 @@ def test_given_pages(spark, mid_root):
     rows = found.collect()
     assert len(rows) == pages.count() and all(r.n_chars == len(r.text) for r in rows)
     assert articles.extract_articles(pages.limit(0)).count() == 0
+
+
+def test_every_kind_of_block_stays(model):
+    """A page written by hand whose article has lists, a table, a nested section and a caption."""
+    sentence = "The {} of these sentences stands in the article, and it has to stay there."
+    blocks = [
+        "<p>{}</p>", "<p class='lead'>{}</p>", "<ol><li>{}</li><li>{}</li></ol>", "<ul><li>{}</li><li>{}</li></ul>",
+        "<section><h2>{}</h2><p>{}</p></section>", "<table><tr><td>{}</td><td>{}</td></tr></table>",
+        "<figure><img src='x'><figcaption>{}</figcaption></figure>", "<blockquote>{}</blockquote>", "<p>{}</p>",
+    ]
+    texts = [sentence.format(word) for word in "first second third fourth fifth sixth seventh eighth ninth tenth eleventh twelfth last".split()]
+    menu = "<nav class='menu'><ul>" + "<li><a href='/'>Home</a></li>" * 6 + "</ul></nav>"
+    body = "".join(blocks).format(*texts)
+    page = PageTree(f"<html><body>{menu}<article><h1>Title</h1>{body}</article><footer>&copy; Us</footer></body></html>")
+    trees, scores = model
+    chosen = articles.choose(page.parents, articles.margins(trees, features(page, scores)).tolist())
+    assert articles.article_text(page, chosen) == " ".join(["Title", *texts])
+
+
+def test_given_pages_give_their_article_element(model, spark, mid_root):
+    """All given pages keep their text in one element; what other parts stand inside it have their own elements."""
+    trees, scores = model
+    for row in read(spark, mid_root, "pages").collect():
+        page = PageTree(row.html or "")
+        inside = []
+        for node, parent in enumerate(page.parents):
+            inside.append(page.tags[node] == "article" or (parent >= 0 and inside[parent] and page.tags[node] not in ("nav", "aside", "form", "footer")))
+        chosen = articles.choose(page.parents, articles.margins(trees, features(page, scores)).tolist())
+        assert articles.article_text(page, chosen) == articles.article_text(page, inside), row.page_id
