@@ -69,15 +69,16 @@ def point_in_time_join(
     if small:
         cond = (F.col(fact_key) == F.col("_pk")) & F.col(ts).between(F.col("_lo"), F.col("_hi"))
         return fact.join(d, cond, "left").drop("_pk", "_lo", "_hi")
-    return _as_of(fact, d, fact_key, ts, list(take))
+    return as_of_join(fact, d, fact_key, ts, list(take))
 
 
-def _as_of(fact: DataFrame, versions: DataFrame, fact_key: str, ts: str, take: Sequence[str]) -> DataFrame:
+def as_of_join(fact: DataFrame, versions: DataFrame, fact_key: str, ts: str, take: Sequence[str]) -> DataFrame:
     """Merge facts and versions in time order and carry the last version forward, day by day.
 
     Each (key, day) is a part of its own. What is valid when a day begins comes
     from a summary with one row per key and day, so no row is copied except one
-    version per part. Reads ``_pk``, ``_lo``, ``_hi`` and ``take`` of the versions.
+    version per part. Reads the versions' key ``_pk``, their first and last time
+    ``_lo`` and ``_hi``, and ``take``; of overlapping ones the latest counts.
     """
     place = lambda key, at, kind: [
         F.col(key).alias("_key"), F.to_date(at).alias("_day"), F.col(at).alias("_at"), F.lit(kind).alias("_kind")

@@ -165,3 +165,70 @@ steps AS (
 SELECT d.date, d.assets, d.total AS total_marketcap_usd,
        1000 * product(coalesce(s.step, 1)) OVER (ORDER BY d.date) AS index_level
 FROM days d LEFT JOIN steps s USING (date)"""
+
+PRICE_OUTLIERS_SQL = _with(*_HA) + """,
+priced AS (
+    SELECT * FROM hourly_asset_history WHERE asset_id IS NOT NULL AND price_usd IS NOT NULL AND isfinite(price_usd)
+),
+pairs AS (
+    SELECT a.asset_id, a.date, a.hour_utc, a.timestamp_utc, a.price_usd, b.price_usd AS other
+    FROM priced a JOIN priced b ON a.asset_id = b.asset_id AND (a.date, a.hour_utc) <> (b.date, b.hour_utc)
+        AND b.timestamp_utc BETWEEN a.timestamp_utc - INTERVAL 12 HOUR AND a.timestamp_utc + INTERVAL 12 HOUR
+),
+middles AS (
+    SELECT asset_id, date, hour_utc, count(*) AS neighbours, median(other) AS median_price
+    FROM pairs GROUP BY ALL HAVING count(*) >= 6
+)
+SELECT asset_id, timestamp_utc, price_usd, neighbours, median_price, median(abs(other - median_price)) AS spread
+FROM pairs JOIN middles USING (asset_id, date, hour_utc) GROUP BY ALL
+HAVING abs(price_usd - median_price) > 10 * median(abs(other - median_price))"""
+
+TECHNICAL_INDICATORS_SQL = "WITH RECURSIVE" + _with(*_HA).removeprefix("WITH") + """,
+closes AS (
+    SELECT asset_id, date, price_usd AS close, row_number() OVER (PARTITION BY asset_id ORDER BY date) AS n
+    FROM (
+        SELECT * FROM hourly_asset_history WHERE asset_id IS NOT NULL AND price_usd > 0 AND isfinite(price_usd)
+        QUALIFY row_number() OVER (PARTITION BY asset_id, date ORDER BY timestamp_utc DESC) = 1
+    )
+),
+changes AS (
+    SELECT *, close - lag(close) OVER (PARTITION BY asset_id ORDER BY date) AS change FROM closes
+),
+averages AS (
+    SELECT asset_id, CAST(15 AS BIGINT) AS n, avg(greatest(change, 0)) AS gain, avg(greatest(-change, 0)) AS loss
+    FROM changes WHERE n BETWEEN 2 AND 15 GROUP BY asset_id HAVING count(*) = 14
+    UNION ALL
+    SELECT c.asset_id, c.n, (13 * a.gain + greatest(c.change, 0)) / 14, (13 * a.loss + greatest(-c.change, 0)) / 14
+    FROM averages a JOIN changes c ON c.asset_id = a.asset_id AND c.n = a.n + 1
+)
+SELECT c.asset_id, c.date, c.close,
+       CASE WHEN c.n >= 7 THEN avg(c.close) OVER (w ROWS 6 PRECEDING) END AS sma_7,
+       CASE WHEN c.n >= 20 THEN avg(c.close) OVER (w ROWS 19 PRECEDING) END AS sma_20,
+       CASE WHEN a.gain + a.loss > 0 THEN 100 * a.gain / (a.gain + a.loss) END AS rsi_14,
+       (c.close / max(c.close) OVER (w ROWS UNBOUNDED PRECEDING) - 1) * 100 AS drawdown_pct
+FROM changes c LEFT JOIN averages a USING (asset_id, n)
+WINDOW w AS (PARTITION BY c.asset_id ORDER BY c.date)"""
+
+SNAPSHOT_RECONCILIATION_SQL = _with(*_HA, *_HM) + """,
+snapshots AS (
+    SELECT DISTINCT ON (asset_name, timestamp_utc) asset_name AS asset_id, timestamp_utc, price_usd, volume_usd_24hr
+    FROM asset_snapshots
+),
+found AS (
+    SELECT s.*, p.price_usd AS history, p.timestamp_utc AS at
+    FROM snapshots s LEFT JOIN dedup_asset_history p
+        ON p.asset_id = s.asset_id AND p.price_usd IS NOT NULL AND p.timestamp_utc <= s.timestamp_utc
+    QUALIFY row_number() OVER (PARTITION BY s.asset_id, s.timestamp_utc ORDER BY p.timestamp_utc DESC, p.date DESC) = 1
+),
+traded AS (
+    SELECT s.asset_id, s.timestamp_utc, sum(m.close * m.volume) AS volume
+    FROM snapshots s JOIN hourly_market_history m ON m.base_asset_id = s.asset_id
+        AND m.period_start_utc > s.timestamp_utc - INTERVAL 24 HOUR AND m.period_start_utc <= s.timestamp_utc
+    WHERE m.close IS NOT NULL AND m.volume IS NOT NULL GROUP BY ALL
+)
+SELECT f.asset_id, f.timestamp_utc, f.price_usd AS reported_price_usd, f.history AS history_price_usd,
+       CAST(floor((epoch_us(f.timestamp_utc) - epoch_us(f.at)) / 1000000) AS BIGINT) AS price_age_seconds,
+       CASE WHEN f.history <> 0 THEN (f.price_usd / f.history - 1) * 100 END AS price_deviation_pct,
+       f.volume_usd_24hr AS reported_volume_usd, t.volume AS candle_volume_usd,
+       CASE WHEN t.volume <> 0 THEN f.volume_usd_24hr / t.volume END AS volume_ratio
+FROM found f LEFT JOIN traded t USING (asset_id, timestamp_utc)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans.analytics import reports
+from marketlake.plans.analytics import prices, reports
 from marketlake.plans.marts.model import Marts
 
 
@@ -70,3 +70,19 @@ def asset_return_correlation(spark: SparkSession, root: str) -> DataFrame:
 def market_index(spark: SparkSession, root: str) -> DataFrame:
     """Daily capitalization-weighted index of the tracked market."""
     return reports.market_index(Marts.read(spark, root).hourly_asset_history)
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly prices that stand out from the hours around them."""
+    return prices.price_outliers(Marts.read(spark, root).hourly_asset_history)
+
+
+def technical_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Daily closes with moving averages, relative strength and drawdown."""
+    return prices.technical_indicators(Marts.read(spark, root).hourly_asset_history)
+
+
+def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported prices and volumes of asset snapshots against price history and candles."""
+    m = Marts.read(spark, root)
+    return prices.snapshot_reconciliation(m.feeds.asset_snapshots, m.dedup_asset_history, m.hourly_market_history)

@@ -22,7 +22,8 @@ ANALYTICS = [
     "latest_asset_overview", "price_change_7d", "daily_pair_ohlcv", "cross_exchange_spread",
     "hourly_market_summary", "asset_daily_volatility", "top_movers_daily",
     "exchange_candle_volume_share", "price_vs_candle_deviation", "exchange_listing_counts",
-    "asset_return_correlation", "market_index",
+    "asset_return_correlation", "market_index", "price_outliers", "technical_indicators",
+    "snapshot_reconciliation",
 ]
 AUDITS = [
     "mart_data_tests", "orphan_facts", "dim_interval_audit", "candle_sanity_report",
