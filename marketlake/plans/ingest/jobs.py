@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.feeds import FEED_OF_TABLE, HISTORY_FEEDS, TABLE_OF_FEED
-from marketlake.plans.ingest import envelopes, landing, reports, staging
+from marketlake.plans.ingest import envelopes, landing, reports, salvage, staging
 from marketlake.session import materialize, new_work_dir
 from marketlake.sources.tables import read_table
 
@@ -150,6 +150,15 @@ def salvage_rejected_history(spark: SparkSession, root: str) -> DataFrame:
     return staging.salvage_rejected_history(landing.latest_per_object(landing.addressed_replies(replies)))
 
 
+def salvage_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Staged price points and candles after the good parts of rejected replies were added."""
+    replies = _replies(spark, root).where(F.col("feed").isin(*HISTORY_FEEDS))
+    objects = landing.latest_per_object(landing.addressed_replies(replies))
+    return salvage.salvage_merge(
+        spark, objects, read_table(spark, root, "watchlist"), root, target or new_work_dir(spark, "salvage")
+    )
+
+
 def restage(spark: SparkSession, objects: DataFrame, staged_root: str, watchlist: DataFrame) -> DataFrame:
     """Stage landed objects of any feeds, replacing only the (entity, event date) partitions that they hold.
 

@@ -384,3 +384,34 @@ def test_request_files_are_known_by_their_names(spark, tmp_path):
     assert sorted((r.exchange_name or "", r.asset_name or "") for r in staged.collect()) == [("", ""), *[("big-ex", "my-coin")] * 2]
     rejects = spark.read.parquet(f"{tmp_path}/lake0/rejects")
     assert rejects.count() == 2 and rejects.where("size(errors) = 0").count() == 0
+
+
+def test_salvaged_elements_join_the_staged_history_once(spark, odd_root, tmp_path):
+    """Every point keeps its latest request, salvaged or not, and a second run adds nothing."""
+    target = str(tmp_path)
+    rows = jobs.salvage_merge(spark, odd_root, target)
+    found = {(r.feed, r.exchange_id, r.asset_id, r.date, r.event_time): r for r in rows.collect()}
+    assert len(found) == rows.count()
+    pairs = {r.entity_id: (r.exchange_id, r.asset_id) for r in spark.read.parquet(f"{odd_root}/watchlist.parquet").collect()
+             if r.feed == "market_history"}
+    given = spark.read.parquet(f"{odd_root}/price_points.parquet").selectExpr(
+        "'asset_history' feed", "null exchange_id", "asset_name", "event_date", "timestamp_utc t", "timestamp_request_utc r"
+    ).unionAll(spark.read.parquet(f"{odd_root}/candles.parquet").selectExpr(
+        "'market_history' feed", "exchange_name", "asset_name", "event_date", "period_start_utc t", "timestamp_request_utc r"))
+    requests = collections.defaultdict(list)
+    for r in given.collect():
+        requests[tuple(r[:5])].append((r.r, False))
+    asked = {r.response_id: r.at for r in landing.addressed_replies(spark.read.parquet(f"{odd_root}/api_responses.parquet"))
+             .select("response_id", F.coalesce("envelope_time", "fetched_at").alias("at")).collect()}
+    for r in jobs.salvage_rejected_history(spark, odd_root).collect():
+        ids = (None, r.entity_id) if r.feed == "asset_history" else pairs.get(r.entity_id, (None, None))
+        requests[r.feed, *ids, r.event_time.date(), r.event_time].append((asked[r.response_id], True))
+    assert found.keys() == requests.keys()
+    for key, row in found.items():
+        latest = max(at for at, _ in requests[key])
+        assert row.timestamp_request_utc == latest
+        assert (latest, row.salvaged) in requests[key]
+    assert any(r.salvaged for r in found.values())
+    before = spark.read.parquet(f"{target}/staged/candles.parquet").count()
+    again = {(r.feed, r.exchange_id, r.asset_id, r.date, r.event_time): r for r in jobs.salvage_merge(spark, odd_root, target).collect()}
+    assert again == found and spark.read.parquet(f"{target}/staged/candles.parquet").count() == before
