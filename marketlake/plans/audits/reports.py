@@ -66,14 +66,20 @@ FACT_KEYS = [
 ]
 
 
-def mart_data_tests(tables: dict[str, DataFrame]) -> DataFrame:
+def mart_data_tests(tables: dict[str, DataFrame], nulls: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """Failures of every declared check on the marts, one row per check.
 
-    Not-null checks of a table share one aggregate; each unique check is one
-    grouped count; the per-check rows are small and unioned at the end.
+    Not-null checks of a table share one aggregate, or none where ``nulls`` has its
+    counts by column already; each unique check is one grouped count; the
+    per-check rows are small and unioned at the end.
     """
     parts: list[DataFrame] = []
     for model, cols in NOT_NULL_CHECKS.items():
+        if nulls is not None:
+            rows = [(model, name, "not_null", nulls[model][name]) for name in cols]
+            schema = "model string, column_name string, check_type string, failures long"
+            parts.append(tables[model].sparkSession.createDataFrame(rows, schema))
+            continue
         counts = null_counts(tables[model], cols)
         parts.append(
             counts.unpivot([], cols, "column_name", "failures").select(

@@ -13,11 +13,11 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.feeds import STAGED_PARTITIONS
-from marketlake.plans.audits.reports import mart_data_tests
+from marketlake.plans.audits.reports import NOT_NULL_CHECKS, mart_data_tests
 from marketlake.plans.ingest import landing, reports
 from marketlake.plans.ingest.jobs import ingest, restage
 from marketlake.plans.marts.model import CORE_TABLES, REPORTING_TABLES, Marts
@@ -53,17 +53,20 @@ def _month(name: str):
     return F.floor(F.col(source) / 100).cast("long")
 
 
-def _write_table(df: DataFrame, name: str, path: str) -> None:
-    if name in MONTH_SOURCE:
-        (
-            df.withColumn(MONTH, _month(name))
-            .hint("rebalance", MONTH)  # a large month becomes several files, a small one stays whole
-            .write.mode("overwrite")
-            .partitionBy(MONTH)
-            .parquet(path)
-        )
-    else:
-        df.write.mode("overwrite").parquet(path)
+def _write_table(df: DataFrame, name: str, path: str) -> dict[str, int]:
+    """Write a mart and return how many nulls went into each column that must have none.
+
+    They are counted by the tasks that write the files, of which each counts once.
+    """
+    checked = NOT_NULL_CHECKS.get(name, [])
+    if name in MONTH_SOURCE:  # a large month becomes several files, a small one stays whole
+        df = df.withColumn(MONTH, _month(name)).hint("rebalance", MONTH)
+    seen = Observation()
+    if checked:
+        df = df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in checked])
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(MONTH) if name in MONTH_SOURCE else writer).parquet(path)
+    return dict(seen.get) if checked else {}
 
 
 def _read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -84,22 +87,24 @@ def publish_marts(
     """Write all eleven marts to a new run folder, check them, then publish the folder.
 
     Dimensions and facts are written first and read back for the wide tables,
-    so each is computed once. Facts and wide tables are partitioned by month. Returns one row per check with its failures;
+    so each is computed once; nulls are counted while they are written. Facts and
+    wide tables are partitioned by month. Returns one row per check with its failures;
     with ``block_on_failures`` any failure stops the publish.
     """
     run = f"{out_root.rstrip('/')}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     written: dict[str, DataFrame] = {}
+    nulls: dict[str, dict[str, int]] = {}
     for name in CORE_TABLES:
         path = f"{run}/core/{name}"
         table = getattr(marts, name)
-        _write_table(table, name, path)
+        nulls[name] = _write_table(table, name, path)
         written[name] = _read_table(spark, name, path).select(*table.columns)
     saved = Marts(spark, marts.feeds, marts.as_of)
     for name, df in written.items():
         saved.__dict__[name] = df
     for name in REPORTING_TABLES:
         _write_table(getattr(saved, name), name, f"{run}/reporting/{name}")
-    checks = mart_data_tests(written)
+    checks = mart_data_tests(written, nulls)
     checks.write.mode("overwrite").parquet(f"{run}/checks")
     results = spark.read.parquet(f"{run}/checks")
     failing = results.where(F.col("failures") > 0).count()

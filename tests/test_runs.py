@@ -84,3 +84,11 @@ def test_one_late_reply_restages_one_day(spark, data_dir, tmp_path):
     assert steps["new_replies"] == steps["restaged_rows"] == 1
     new = set(spark.read.parquet(table).inputFiles()) - before
     assert len(new) == 1 and f"event_date={dt.date(2024, 1, 1)}" in new.pop()
+
+
+def test_nulls_counted_while_writing_equal_those_of_a_scan(spark, data_dir, tmp_path):
+    m = Marts.read(spark, os.path.join(data_dir, "odd"))
+    checks = runs.publish_marts(spark, m, str(tmp_path))
+    written = {name: runs.read_published(spark, str(tmp_path), name) for name in CORE_TABLES}
+    assert spark_rows(checks.drop("run")) == spark_rows(runs.mart_data_tests(written))
+    assert checks.where("check_type = 'not_null' and failures > 0").count() > 0
