@@ -68,7 +68,7 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[list
         rows = [pa.array(list(sums), pa.string()), pa.array([s.astype(np.int32).tobytes() for s in sums.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(rows, ["lang", "counts"])
 
-    sample = docs.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text").coalesce(8)
+    sample = docs.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text").repartition(8)
     for row in sample.mapInArrow(count, "lang string, counts binary").collect():  # at most 8 rows a language
         counts[row["lang"]] = counts.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int32).astype(np.float64)
     languages = sorted(counts)
