@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.feeds import STAGED_PARTITIONS
+from marketlake.plans.audits.changes import wide_rows, wide_table_changes
 from marketlake.plans.audits.reports import NOT_NULL_CHECKS, mart_data_tests
 from marketlake.plans.ingest import landing, reports
 from marketlake.plans.ingest.jobs import ingest, restage
 from marketlake.plans.marts.model import CORE_TABLES, REPORTING_TABLES, Marts
-from marketlake.session import new_work_dir
+from marketlake.session import materialize, new_work_dir
 from marketlake.sources.files import is_folder
 from marketlake.sources.lake import overwrite_partitions
 from marketlake.sources.tables import read_table
@@ -187,3 +188,21 @@ def daily_run(spark: SparkSession, root: str, target: str | None = None) -> Data
         ("failing_checks", failing),
     ]
     return spark.createDataFrame(steps, "step string, value long")
+
+
+def daily_run_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Make a daily run and report the rows it added, removed and changed in the wide tables.
+
+    One row per table and day with any difference. Knock-on changes count: a new
+    price alters the 24-hour change a day later, a new asset version the attributes
+    of every row it covers. A run that continues an earlier one replaces partitions
+    of the staged zone, so the rows from before are saved first.
+    """
+    work = target or new_work_dir(spark, "daily-run")
+    staged_root = f"{work}/staged"
+    if is_folder(spark, staged_root):
+        before = {name: materialize(rows) for name, rows in wide_rows(Marts.read(spark, staged_root)).items()}
+    else:
+        before = wide_rows(Marts.read(spark, root))
+    daily_run(spark, root, work)
+    return wide_table_changes(before, wide_rows(Marts.read(spark, staged_root)))
