@@ -4,7 +4,9 @@ A text is split where no piece can reach across, and every distinct word is
 encoded once per task. Words of equal length form one matrix of characters and
 advance together: at each position the hashes of all substrings that end there
 are looked up among the sorted hashes of the pieces, and the best piece is
-stored as the step back. The pieces of a merge-based model do not simply add
+stored as the step back. Two neighbouring characters that no piece holds
+together are a certain border, so a word is cut there first; scripts without
+spaces fall into short parts this way. The pieces of a merge-based model do not simply add
 up scores; a piece may follow another only if no merge would have joined
 characters across their border. Exactly one path satisfies that for every
 prefix, so it is the path with the highest number of allowed steps, and it is
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,7 @@ class Pieces:
 
     texts: list[bytes]  # what each id decodes to
     byte_ids: np.ndarray  # ids of the 256 single bytes
+    pairs: np.ndarray  # sorted pairs of characters that stand together in some piece
     keys: np.ndarray  # sorted hashes of the pieces
     maybe: np.ndarray  # whether any hash starts with the given bits; spares most searches
     ids: np.ndarray  # piece id of each sorted hash
@@ -99,6 +103,7 @@ def read_pieces(model_file: str) -> Pieces:
             left[i], right[i] = (id_of[part] for part in merge)
             made[i] = max(ranks[i], made[left[i]], made[right[i]])
         usable.append(i)
+    pairs = np.array(sorted({ord(a) << 32 | ord(b) for i in usable for a, b in pairwise(names[i])}), np.uint64)
     usable = np.array(usable)
     order = np.argsort(hashes[usable])
     keys = hashes[usable][order]
@@ -113,7 +118,7 @@ def read_pieces(model_file: str) -> Pieces:
     maybe = np.zeros(1 << (64 - FILTER_SHIFT), bool)
     maybe[keys >> np.uint64(FILTER_SHIFT)] = True
     return Pieces(
-        texts, byte_ids, keys, maybe, usable[order], hashes, lengths, ranks, made, left, right,
+        texts, byte_ids, pairs, keys, maybe, usable[order], hashes, lengths, ranks, made, left, right,
         [runs.get(n, -1) for n in range(max(runs, default=1) + 1)],
     )
 
@@ -154,7 +159,24 @@ def _apart(p: Pieces, powers: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.nd
 
 
 def encode_words(p: Pieces, words: list[str]) -> list[bytes]:
-    """Ids of each word as the bytes of 32-bit integers. Words of equal length advance together."""
+    """Ids of each word as the bytes of 32-bit integers, put together from those of its parts."""
+    text = "".join(words)
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    pairs = chars[:-1] << np.uint64(32) | chars[1:]
+    edges = np.cumsum([0, *map(len, words)])
+    cut = np.ones(len(text) + 1, bool)
+    if len(p.pairs):
+        cut[1:-1] = p.pairs[np.minimum(np.searchsorted(p.pairs, pairs), len(p.pairs) - 1)] != pairs
+    cut[edges] = True
+    parts = [text[start:end] for start, end in pairwise(np.flatnonzero(cut).tolist())]
+    distinct = list(dict.fromkeys(parts))
+    ids = dict(zip(distinct, encode_parts(p, distinct)))
+    first = (np.cumsum(cut) - 1)[edges].tolist()  # number of the part that starts at each word's edge
+    return [b"".join([ids[part] for part in parts[start:end]]) for start, end in pairwise(first)]
+
+
+def encode_parts(p: Pieces, words: list[str]) -> list[bytes]:
+    """Ids of each part of a word. Parts of equal length advance together."""
     longest = int(p.lengths.max())
     powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(2 * longest, BASE)]), dtype=np.uint64)
     by_length: dict[int, list[int]] = {}
@@ -172,12 +194,12 @@ def encode_words(p: Pieces, words: list[str]) -> list[bytes]:
         last = np.full((length + 1, len(rows)), -1)  # the piece that ends at each position
         back = np.ones((length + 1, len(rows)), np.int64)  # and its length
         for j in range(1, length + 1):
-            for size in range(1, min(j, longest) + 1):
-                piece = _find(p, prefix[j] - prefix[j - size] * powers[size])
-                found = np.flatnonzero(piece >= 0)
-                if size < j:
-                    found = found[_apart(p, powers, last[j - size][found], piece[found])]
-                last[j][found], back[j][found] = piece[found], size
+            sizes = np.arange(1, min(j, longest) + 1)
+            pieces = _find(p, (prefix[j] - prefix[j - sizes] * powers[sizes, None]).ravel())
+            found = np.flatnonzero(pieces >= 0)
+            size, row = found // len(rows) + 1, found % len(rows)
+            fits = _apart(p, powers, last[j - size, row], pieces[found])
+            last[j, row[fits]], back[j, row[fits]] = pieces[found[fits]], size[fits]
         at = np.full(len(rows), length)
         steps = []
         while at.any():

@@ -28,6 +28,17 @@ def test_ids_equal_those_of_the_library():
         assert pieces.decode(own, ids) == text.replace("▁", " ")
 
 
+def test_long_texts_without_spaces():
+    """Made-up rows of characters: many scripts write whole texts without a space."""
+    model, own, pick = SentencePieceProcessor(model_file=MODEL), pieces.read_pieces(MODEL), random.Random(5)
+    han = [chr(c) for c in range(0x4E00, 0x9FA6)]
+    kana = [chr(c) for c in range(0x3041, 0x30FF)]
+    thai = [chr(c) for c in range(0x0E01, 0x0E3B)]
+    for letters in (han, kana + han[:500], thai, list("etaoinshrdlu"), ["=", "-"]):
+        text = "".join(pick.choices(letters, k=5_000))
+        assert pieces.encode(own, [text], {})[0].tolist() == model.encode(text)
+
+
 def test_documents_keep_their_columns(odd_documents, no_documents):
     rows = pieces.encoded(odd_documents, MODEL)
     assert rows.columns == [*odd_documents.columns, "token_ids", "n_tokens", "restored"]
