@@ -26,19 +26,21 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_echoes")
 
-#: Groups with fewer documents are judged by the range of their whole language.
-LEAST_DOCS = 100
+#: A group's quartiles are averaged with those of its whole language, which count as so many documents.
+LANGUAGE_WEIGHT = 100
 #: A value is far outside from so many spreads beyond the quartiles.
 FAR_OUT = 3
-#: What is compared, per word, and the least spread of each: a corpus without any
-#: symbols must not reject the first text that has one.
-LEAST_SPREAD = {
-    "word_chars": 0.5,
+#: What is compared, per word, and what is added to the spread of each: a corpus without
+#: any symbols must not reject the first text that has one. Repeated windows are left to
+#: the base rule, which is stricter than any usual range.
+SLACK = {
+    "word_chars": 0.25,
     "n_symbols": 0.03,
     "n_dup_lines": 0.03,
-    "n_repeat_words": 0.1,
-    "n_echoes": 0.1,
+    "n_echoes": 0.03,
 }
+#: Size of the sketches: ranks are off by some 0.2 %, and groups of up to so many documents are exact.
+SKETCH_SIZE = 2048
 
 
 def repeated_words(words: list[str]) -> int:
@@ -95,26 +97,31 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
     """Lowest and highest usual value of each measure per language and source.
 
     Reads ``lang``, ``source`` and ``measures``. The quartiles come from one
-    quantile sketch per group and measure; a language's sketch is merged from
-    those of its sources and stands in for sources with few documents. Bounds
-    are rounded outward to tenths, so that the sketches' small errors do not
-    change a verdict from run to run.
+    quantile sketch per group and measure, and a language's sketch is merged from
+    those of its sources. Both are averaged by their documents, so a new source
+    starts with the range of its language and moves to its own as it grows. Bounds
+    are rounded outward to hundredths, so that the sketches' small errors hardly
+    ever change a verdict from run to run.
     """
+    size = F.lit(SKETCH_SIZE)
     sketches = measured.where("measures.n_words > 0").groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("docs"),
-        *[F.kll_sketch_agg_double(_per_word(m)).alias(m) for m in LEAST_SPREAD],
+        *[F.kll_sketch_agg_double(_per_word(m), size).alias(m) for m in SLACK],
     )
     languages = sketches.groupBy(F.col("lang").alias("of_lang")).agg(
-        *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in LEAST_SPREAD]
+        *[F.kll_merge_agg_double(m, size).alias(f"all_{m}") for m in SLACK]
     )
     bounds = []
-    for m, least in LEAST_SPREAD.items():
-        sketch = F.when(F.col("docs") < LEAST_DOCS, F.col(f"all_{m}")).otherwise(F.col(m))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = FAR_OUT * F.greatest(high - low, F.lit(least))
+    for m, slack in SLACK.items():
+        low, high = (
+            (F.col("docs") * F.kll_sketch_get_quantile_double(m, F.lit(q))
+             + LANGUAGE_WEIGHT * F.kll_sketch_get_quantile_double(f"all_{m}", F.lit(q))) / (F.col("docs") + LANGUAGE_WEIGHT)
+            for q in (0.25, 0.75)
+        )
+        reach = FAR_OUT * (high - low + slack)
         bounds += [
-            (F.floor((low - reach) * 10) / 10).alias(f"low_{m}"),
-            (F.ceil((high + reach) * 10) / 10).alias(f"high_{m}"),
+            (F.floor((low - reach) * 100) / 100).alias(f"low_{m}"),
+            (F.ceil((high + reach) * 100) / 100).alias(f"high_{m}"),
         ]
     return sketches.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *bounds
@@ -131,7 +138,7 @@ def judged(measured: DataFrame) -> DataFrame:
     ranges = small_side(usual_ranges(measured))
     words, repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
     usual = F.lit(True)
-    for m in LEAST_SPREAD:
+    for m in SLACK:
         usual = usual & _per_word(m).between(F.col(f"low_{m}"), F.col(f"high_{m}"))
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     return (
