@@ -3,8 +3,8 @@
 Lines that may be a notice are compared with the templates below as sparse
 vectors of words, weighted by how rare a word is in the corpus. Headers that
 run over several lines, and licence files as a whole, are compared with the
-standard texts in ``licence_texts`` by their pairs of neighbouring words. SPDX
-tags are taken as they stand. A licence file covers all files below its
+standard texts in ``licence_texts`` by their pairs of neighbouring words, which
+weigh more the fewer standard texts share them. SPDX tags are taken as they stand. A licence file covers all files below its
 directory that state no licence of their own.
 """
 
@@ -138,16 +138,25 @@ def standard_texts() -> list[tuple[str, str]]:
 def known_texts(texts: DataFrame) -> DataFrame:
     """The licence of each distinct ``line`` that is a standard text or header, and its ``cosine`` to that.
 
-    Pairs of words count by the square root of their number, without weights:
-    legal texts share most words, but few pairs.
+    Compares pairs of neighbouring words by the square root of their number times
+    their inverse document frequency among the standard texts: what all licences say
+    counts little, and what names one of them counts most. Pairs that no standard
+    text has weigh as much as those of a single one.
     """
-    vectors = []
-    for number, (licence, text) in enumerate(standard_texts()):
+    texts_pairs = []
+    for licence, text in standard_texts():
         words = _template_words(text)
-        pairs = Counter(f"{a} {b}" for a, b in zip(words, words[1:]))
-        length = math.sqrt(sum(pairs.values()))
-        vectors += [(number, licence, pair, math.sqrt(count) / length) for pair, count in pairs.items()]
-    templates = texts.sparkSession.createDataFrame(vectors, "template int, licence string, pair string, share double")
+        texts_pairs.append((licence, Counter(f"{a} {b}" for a, b in zip(words, words[1:]))))
+    having = Counter(pair for _, pairs in texts_pairs for pair in pairs)
+    weights = {pair: 1 + math.log((1 + len(texts_pairs)) / (1 + n)) for pair, n in having.items()}
+    unknown = 1 + math.log((1 + len(texts_pairs)) / 2)
+    vectors = []
+    for number, (licence, pairs) in enumerate(texts_pairs):
+        length = math.hypot(*[math.sqrt(count) * weights[pair] for pair, count in pairs.items()])
+        vectors += [(number, licence, pair, math.sqrt(count) * weights[pair] ** 2 / length) for pair, count in pairs.items()]
+    spark = texts.sparkSession
+    templates = spark.createDataFrame(vectors, "template int, licence string, pair string, share double")
+    weight = spark.createDataFrame(list(weights.items()), "pair string, weight double")
     words = _words(F.col("line"))
     pairs = (
         texts.select("line", words.alias("words"))
@@ -155,8 +164,10 @@ def known_texts(texts: DataFrame) -> DataFrame:
         .where("pair is not null")
         .groupBy("line", "pair")
         .count()
+        .join(F.broadcast(weight), "pair", "left")
     )
-    lengths = pairs.groupBy("line").agg(F.sqrt(F.sum("count")).alias("length"))
+    size = F.coalesce("weight", F.lit(unknown))
+    lengths = pairs.groupBy("line").agg(F.sqrt(F.sum(F.col("count") * size * size)).alias("length"))
     return _closest(
         pairs.join(F.broadcast(templates), "pair")
         .groupBy("line", "template", "licence")
@@ -253,7 +264,7 @@ def file_licences(files: DataFrame) -> DataFrame:
     for a licence of its own. What a licence file is as a whole outranks single notices
     in it. Of several notices the closest counts, then the earlier template; an
     SPDX tag has cosine 1 and gives its expression, without "-only" and
-    "-or-later". Rows with the same id count as one file with all their
+    "-or-later"; different tags of one file all hold and are joined by AND. Rows with the same id count as one file with all their
     notices. Null texts state nothing; files without a path inherit nothing.
     """
     weights, unknown = word_weights(files)
@@ -263,7 +274,10 @@ def file_licences(files: DataFrame) -> DataFrame:
     is_licence_file = F.coalesce(name.rlike(LICENCE_FILE), F.lit(False))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(needed))
     headers = F.regexp_extract_all("text", F.lit(_header_pattern()), F.lit(0))
-    tags = F.filter(F.array(F.regexp_extract("text", SPDX, 1)), lambda x: x != "")
+    expressions = F.array_distinct(F.regexp_extract_all("text", F.lit(SPDX), F.lit(1)))
+    choice = lambda x: x.contains(" OR ") & ~x.startswith("(") & (F.size(expressions) > 1)
+    joined = F.array_join(F.transform(expressions, lambda x: F.when(choice(x), F.concat(F.lit("("), x, F.lit(")"))).otherwise(x)), " AND ")
+    tags = F.when(F.size(expressions) > 0, F.array(joined)).otherwise(F.array().cast("array<string>"))
     whole = F.when(is_licence_file, F.array("text")).otherwise(F.array().cast("array<string>"))
     said = [_of_kind("line", lines), _of_kind("header", headers), _of_kind("tag", tags), _of_kind("whole", whole)]
     stated = materialize(files.select("doc_id", F.explode(F.array_distinct(F.concat(*said))).alias("said")).select("doc_id", "said.*"))

@@ -54,6 +54,8 @@ def test_usual_notices(spark):
         "// SPDX-License-Identifier: MIT\nint x;": "MIT",
         "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
         "<!-- SPDX-License-Identifier: (MIT OR Apache-2.0) -->": "(MIT OR Apache-2.0)",
+        "# SPDX-License-Identifier: MIT\nx\n# SPDX-License-Identifier: Apache-2.0\n# SPDX-License-Identifier: MIT": "MIT AND Apache-2.0",
+        "# SPDX-License-Identifier: ISC\n# SPDX-License-Identifier: MIT OR Zlib": "ISC AND (MIT OR Zlib)",
         "# Tool\n\nMIT License\n": "MIT",
         "This project is licensed under the MIT License - see the LICENSE.md file for details": "MIT",
         GPL_HEADER.format("", 2): "GPL-2.0",
