@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.feeds import STAGED_PARTITIONS
 from marketlake.functions.calendar import minus_micro
 from marketlake.operators.checks import (
+    columns_with_repeats,
     null_counts,
     rejected_value_rows,
     repeated_value_rows,
@@ -70,8 +71,8 @@ def mart_data_tests(tables: dict[str, DataFrame], nulls: dict[str, dict[str, int
     """Failures of every declared check on the marts, one row per check.
 
     Not-null checks of a table share one aggregate, or none where ``nulls`` has its
-    counts by column already; each unique check is one grouped count; the
-    per-check rows are small and unioned at the end.
+    counts by column already. One job finds the columns with repeated values, and only
+    those are grouped to count the rows. The per-check rows are small and unioned at the end.
     """
     parts: list[DataFrame] = []
     for model, cols in NOT_NULL_CHECKS.items():
@@ -89,9 +90,11 @@ def mart_data_tests(tables: dict[str, DataFrame], nulls: dict[str, dict[str, int
                 F.col("failures").cast("long").alias("failures"),
             )
         )
-    for model, col in UNIQUE_CHECKS:
+    repeating = columns_with_repeats([(tables[model], col) for model, col in UNIQUE_CHECKS])
+    for number, (model, col) in enumerate(UNIQUE_CHECKS):
+        rows = tables[model] if number in repeating else tables[model].limit(0)
         parts.append(
-            repeated_value_rows(tables[model], col).select(
+            repeated_value_rows(rows, col).select(
                 F.lit(model).alias("model"), F.lit(col).alias("column_name"),
                 F.lit("unique").alias("check_type"), "failures",
             )

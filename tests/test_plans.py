@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.operators.checks import columns_with_repeats, repeated_value_rows
 from marketlake.operators.joins import point_in_time_join
 from marketlake.operators.keys import dense_keys
 from marketlake.plans.analytics import jobs as analytics
@@ -111,3 +112,16 @@ def test_dense_keys_over_spans(spark):
     for order in (["at", "id"], ["id"]):
         keyed = dense_keys(rows, "key", order, nullable=False, span=lambda bucket: F.floor(bucket / 37)).collect()
         assert [r.key for r in sorted(keyed, key=lambda r: [r[name] for name in order])] == list(range(1, 501))
+
+
+def test_bitmaps_find_the_columns_with_repeats(spark):
+    """Repeats that lie in different tasks, at the edges of a bitmap's range, and among dates."""
+    ids = spark.range(1, 100_001, numPartitions=7)
+    again = lambda *values: ids.unionByName(spark.createDataFrame([(v,) for v in values], "id long"))
+    days = spark.range(800).select(F.date_add(F.lit("1969-01-01").cast("date"), F.col("id").cast("int")).alias("id"))
+    tables = [
+        ids, again(1), again(32_768), again(32_769), again(100_000), again(100_001, None, None, 0, -1), again(-1, -1),
+        days, days.unionByName(days.limit(1)), ids.limit(0),
+    ]
+    expected = {i for i, table in enumerate(tables) if repeated_value_rows(table, "id").first().failures}
+    assert columns_with_repeats([(table, "id") for table in tables]) == expected == {1, 2, 3, 4, 6, 8}
