@@ -80,4 +80,9 @@ def all_null_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def staged_row_balance(spark: SparkSession, root: str) -> DataFrame:
     """Account for every staged row on its way into the facts."""
-    return reports.staged_row_balance(Marts.read(spark, root))
+    m = Marts.read(spark, root)
+    m.save(
+        "dedup_asset_history", "dedup_market_history", "hourly_asset_history", "hourly_market_history",
+        "daily_asset_info", "daily_exchange_info",
+    )
+    return reports.staged_row_balance(m)

@@ -320,19 +320,16 @@ def staged_row_balance(m: Marts) -> DataFrame:
     counts = None
     for feed, (staged, latest, day, dropped, merged, fact, date_id) in feeds.items():
         dated_fact = fact.select(F.to_date(F.col(date_id).cast("string"), "yyyyMMdd").alias(day))
-        for stage, table, at in (
-            ("staged", staged, "event_date"), ("latest", latest, day),
-            ("dropped", latest.where(dropped if dropped is not None else F.lit(False)), day),
-            ("merged", merged, day), ("fact", dated_fact, day),
-        ):
-            part = table.groupBy(F.col(at).alias("event_date")).count().select(
-                F.lit(feed).alias("feed"), F.lit(stage).alias("stage"), "event_date", "count"
-            )
+        without_id = F.count_if(dropped if dropped is not None else F.lit(False))
+        for stage, table, at in (("staged", staged, "event_date"), ("latest", latest, day), ("merged", merged, day), ("fact", dated_fact, day)):
+            part = table.groupBy(F.col(at).alias("event_date")).agg(
+                F.count(F.lit(1)).alias("count"), (without_id if stage == "latest" else F.lit(0)).cast("long").alias("dropped")
+            ).select(F.lit(feed).alias("feed"), F.lit(stage).alias("stage"), "event_date", "count", "dropped")
             counts = part if counts is None else counts.unionByName(part)
     rows = lambda stage: F.coalesce(F.sum(F.when(F.col("stage") == stage, F.col("count"))), F.lit(0))
     return (
         counts.groupBy("feed", "event_date")
-        .agg(*[rows(stage).alias(stage) for stage in ("staged", "latest", "dropped", "merged", "fact")])
+        .agg(*[rows(stage).alias(stage) for stage in ("staged", "latest", "merged", "fact")], F.sum("dropped").alias("dropped"))
         .where("staged > 0")
         .select(
             "feed", "event_date",

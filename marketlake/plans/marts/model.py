@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.joins import remember_rows
 from marketlake.plans.marts import calendar, conform, star
-from marketlake.session import cache_counted
+from marketlake.session import cache_counted, materialize
 from marketlake.sources.tables import read_table
 
 
@@ -59,6 +59,15 @@ class Marts:
     def read(cls, spark: SparkSession, root: str, as_of: dt.date | None = None) -> Marts:
         return cls(spark, StagedFeeds.read(spark, root), as_of)
 
+    def save(self, *names: str) -> None:
+        """Compute these tables now, in the order given, and build on the saved copies from here on.
+
+        For reports that count several tables which depend on each other; without it
+        each count would compute all tables below it again.
+        """
+        for name in names:
+            self.__dict__[name] = materialize(getattr(self, name))
+
     @cached_property
     def as_of(self) -> dt.date:
         """The day the calendar reaches to: as given, else the last day with data, else its first."""
