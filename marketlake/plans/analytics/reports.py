@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import percent_change
+from marketlake.operators.correlation import pair_correlations
 from marketlake.operators.joins import denormalize, lookback_change
 from marketlake.operators.rollup import candle_rollup
+from marketlake.session import materialize
 
 TOP_MOVERS = 10
 
@@ -233,30 +235,24 @@ def _finite(value: Column) -> Column:
 def asset_return_correlation(hourly_assets: DataFrame, min_common_hours: int = 24) -> DataFrame:
     """Pearson correlation of the hourly log returns of every pair of assets.
 
-    Returns are matched by hour, so each pair is reduced hour by hour to a few
-    running sums before the shuffle; a pair needs ``min_common_hours`` of them.
-    The correlation is null when either asset's returns never change.
+    The returns of each asset are gathered into one series, whose length the
+    calendar bounds; a pair needs ``min_common_hours`` common hours. The correlation
+    is null when either asset's returns never change in them.
     """
     priced = hourly_assets.where(F.col("asset_id").isNotNull() & _finite(F.col("price_usd")))
     before = priced.select(
         "asset_id", (F.col("timestamp_utc") + F.expr("INTERVAL 1 HOUR")).alias("timestamp_utc"),
         F.col("price_usd").alias("price_before"),
     )
-    returns = priced.join(before, ["asset_id", "timestamp_utc"]).select(
-        "asset_id", "date", "hour_utc", F.log(F.col("price_usd") / F.col("price_before")).alias("r")
-    )
-    a = returns.select("date", "hour_utc", F.col("asset_id").alias("asset_a"), F.col("r").alias("r_a"))
-    b = returns.select("date", "hour_utc", F.col("asset_id").alias("asset_b"), F.col("r").alias("r_b"))
-    moves = (F.min("r_a") < F.max("r_a")) & (F.min("r_b") < F.max("r_b"))
-    correlation = F.try_divide(F.covar_pop("r_a", "r_b"), F.stddev_pop("r_a") * F.stddev_pop("r_b"))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
-    return (
-        a.join(b, ["date", "hour_utc"])
-        .where(F.col("asset_a") < F.col("asset_b"))
-        .groupBy("asset_a", "asset_b")
-        .agg(F.count(F.lit(1)).alias("common_hours"), F.when(moves, bounded).alias("correlation"))
-        .where(F.col("common_hours") >= min_common_hours)
+    ratio = F.col("price_usd") / F.col("price_before")
+    change = F.when(_finite(ratio), F.log(ratio)).otherwise(F.log("price_usd") - F.log("price_before"))
+    hour = (F.unix_date("date") * 24 + F.col("hour_utc")).cast("long")
+    returns = priced.join(before, ["asset_id", "timestamp_utc"]).select("asset_id", F.struct(hour.alias("hour"), change.alias("change")).alias("r"))
+    series = materialize(
+        returns.groupBy("asset_id").agg(F.sort_array(F.collect_list("r")).alias("r"))
+        .select(F.col("asset_id").alias("name"), F.col("r.hour").alias("times"), F.col("r.change").alias("numbers"))
     )
+    return pair_correlations(series, min_common_hours).toDF("asset_a", "asset_b", "common_hours", "correlation")
 
 
 def market_index(hourly_assets: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 
 from marketlake.feeds import FEED_OF_TABLE
@@ -109,6 +110,34 @@ def test_correlation_by_hand(spark):
     assert found["a", "d"].correlation is None
 
 
+def test_correlation_joins_no_returns_of_different_assets(spark):
+    """Made-up prices of 150 assets that miss hours: as numpy has it, without a join that grows with pairs times hours."""
+    random = np.random.default_rng(5)
+    prices = np.exp(random.normal(0, 0.02, (150, 60)).cumsum(axis=1))
+    prices[random.random(prices.shape) < 0.1] = np.nan
+    prices[7, :] = 3.0
+    prices[8, 30:] = 4.0  # stands still wherever asset 9 has prices
+    prices[9, :31] = np.nan
+    rows = [(f"c{i}", hour, float(price), 1.0) for i, series in enumerate(prices) for hour, price in enumerate(series) if price == price]
+    correlated = reports.asset_return_correlation(hourly(spark, *rows), 20)
+    assert "Join" not in correlated._jdf.queryExecution().executedPlan().toString()
+    found = {(r.asset_a, r.asset_b): (r.common_hours, r.correlation) for r in correlated.collect()}
+    returns = np.diff(np.log(prices), axis=1)
+    expected = 0
+    for i in range(150):
+        for j in range(150):
+            common = ~np.isnan(returns[i]) & ~np.isnan(returns[j])
+            if f"c{i}" < f"c{j}" and common.sum() >= 20:
+                expected += 1
+                hours, correlation = found[f"c{i}", f"c{j}"]
+                assert hours == common.sum()
+                if 7 in (i, j) or {i, j} == {8, 9}:
+                    assert correlation is None
+                else:
+                    assert abs(correlation - np.corrcoef(returns[i][common], returns[j][common])[0, 1]) < 1e-9
+    assert len(found) == expected
+
+
 def test_tables_answer_sql_by_name(spark, small_root):
     profile = {(r.schema_name, r.table_name, r.column_name): r for r in catalog.sql_catalog(spark, small_root).collect()}
     assert len({key[:2] for key in profile}) == 14
