@@ -6,6 +6,8 @@ are bounded by the calendar, however many points or exchanges an asset has.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def _median(values: Column) -> Column:
     return (at((size - 1) / 2) + at(size / 2)) / 2
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def price_outliers(hourly_assets: DataFrame, reach: int = 12, min_neighbours: int = 6, limit: float = 10.0) -> DataFrame:
     """Hours whose price is far from the median of the ``reach`` hours before and after them.
 
@@ -34,15 +41,23 @@ def price_outliers(hourly_assets: DataFrame, reach: int = 12, min_neighbours: in
     around = Window.partitionBy("asset_id").orderBy("at").rangeBetween(-reach * HOUR_MICROS, reach * HOUR_MICROS)
     seen = F.collect_list(F.struct("date", "hour_utc", "price_usd")).over(around)
     others = F.filter("seen", lambda row: (row["date"] != F.col("date")) | (row["hour_utc"] != F.col("hour_utc")))
+
+    def judged(prices: Column) -> Column:
+        return _with(_median(prices), lambda median: _with(
+            _with(F.array_sort(F.transform(prices, lambda price: F.abs(price - median))), _median),
+            lambda spread: F.struct(F.size(prices).cast("long").alias("neighbours"), median.alias("median_price"), spread.alias("spread")),
+        ))
+
+    # A filter on computed columns would compute them again; what ``inline_outer`` gives is taken as it is.
+    found = F.filter(
+        F.array(_with(F.array_sort(F.transform(others, lambda row: row["price_usd"])), judged)),
+        lambda row: (row["neighbours"] >= min_neighbours)
+        & (F.abs(F.col("price_usd") - row["median_price"]) > limit * row["spread"]),
+    )
     return (
         priced.withColumn("seen", seen)
-        .withColumn("prices", F.array_sort(F.transform(others, lambda row: row["price_usd"])))
-        .where(F.size("prices") >= min_neighbours)
-        .withColumn("median_price", _median(F.col("prices")))
-        .withColumn("distances", F.array_sort(F.transform("prices", lambda price: F.abs(price - F.col("median_price")))))
-        .withColumn("spread", _median(F.col("distances")))
-        .where(F.abs(F.col("price_usd") - F.col("median_price")) > limit * F.col("spread"))
-        .select("asset_id", "timestamp_utc", "price_usd", F.size("prices").cast("long").alias("neighbours"), "median_price", "spread")
+        .select("asset_id", "timestamp_utc", "price_usd", F.inline_outer(found))
+        .where(F.col("neighbours").isNotNull())
     )
 
 

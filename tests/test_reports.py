@@ -12,7 +12,7 @@ from marketlake.feeds import FEED_OF_TABLE
 from marketlake.plans import catalog
 from marketlake.plans.analytics import expected_sql as analytics_sql
 from marketlake.plans.analytics import jobs as analytics
-from marketlake.plans.analytics import reports
+from marketlake.plans.analytics import prices, reports
 from marketlake.plans.audits import expected_sql as audits_sql
 from marketlake.plans.audits import jobs as audits
 from marketlake.plans.marts import jobs as marts
@@ -138,6 +138,14 @@ def test_correlation_joins_no_returns_of_different_assets(spark):
     assert len(found) == expected
 
 
+def test_outliers_sort_each_neighbourhood_twice(spark):
+    """Once for the median and once for the distances from it; a made-up zero is found."""
+    rows = [("a", i, 0.0 if i == 9 else 100.0 + i % 3, 1.0) for i in range(20)]
+    outliers = prices.price_outliers(hourly(spark, *rows))
+    assert outliers._jdf.queryExecution().optimizedPlan().toString().count("array_sort") <= 2
+    assert [(r.timestamp_utc.hour, r.neighbours, r.median_price, r.spread) for r in outliers.collect()] == [(9, 19, 101.0, 1.0)]
+
+
 def test_tables_answer_sql_by_name(spark, small_root):
     profile = {(r.schema_name, r.table_name, r.column_name): r for r in catalog.sql_catalog(spark, small_root).collect()}
     assert len({key[:2] for key in profile}) == 14
