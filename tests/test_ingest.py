@@ -229,6 +229,46 @@ def test_restaging_replaces_only_present_partitions(spark, tmp_path):
     assert rows == {1: 10.0, 2: 22.0}
 
 
+def test_many_entities_share_files(spark, tmp_path):
+    """Made-up points of 500 assets on two days: few files, of which one asset's day can still be replaced."""
+    from marketlake.feeds import PRICE_POINTS
+
+    path = str(tmp_path / "price_points.parquet")
+    at = F.timestamp_seconds(F.lit(1704067200) + F.col("id") % 2 * 86400)
+    made = spark.range(1000).select(
+        F.concat(F.lit("c"), F.floor(F.col("id") / 2).cast("string")).alias("asset_name"), F.to_date(at).alias("event_date"),
+        at.alias("timestamp_utc"), F.lit(1).cast("long").alias("timestamp_unix_ms"), F.lit(1.0).alias("circulating_supply"),
+        F.lit(1.0).alias("price_usd"), at.alias("timestamp_request_utc"),
+    )
+    staging.write_staged(made, "price_points", path)
+    chosen = (F.col("asset_name") == "c7") & (F.col("event_date") == "2024-01-02")
+    staging.write_staged(spark.createDataFrame(made.where(chosen).withColumn("price_usd", F.lit(2.0)).collect(), PRICE_POINTS), "price_points", path)
+    stored = spark.read.parquet(path)
+    assert len(stored.inputFiles()) <= 8
+    assert stored.count() == 1000 and stored.where("price_usd = 2").count() == stored.where(chosen & (F.col("price_usd") == 2)).count() == 1
+
+
+def test_a_stopped_replacement_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    """The run stops when the new content is complete but not in place; made-up points of two assets."""
+    from marketlake.feeds import PRICE_POINTS
+    from marketlake.sources import lake
+
+    def batch(asset, price):
+        ts = dt.datetime(2024, 1, 1, 1)
+        return spark.createDataFrame([(asset, ts.date(), ts, 1, 1.0, price, ts)], PRICE_POINTS)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    path = str(tmp_path / "price_points.parquet")
+    staging.write_staged(batch("a", 1.0).unionByName(batch("b", 1.0)), "price_points", path)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(lake, "_write_folders", stop)
+        staging.write_staged(batch("a", 2.0), "price_points", path)
+    staging.write_staged(batch("c", 3.0), "price_points", path)
+    assert {r.asset_name: r.price_usd for r in spark.read.parquet(path).collect()} == {"a": 2.0, "b": 1.0, "c": 3.0}
+
+
 def test_wholly_null_column_blocks_the_write(spark, tmp_path):
     from marketlake.feeds import PRICE_POINTS
 
