@@ -137,7 +137,7 @@ def build_marts(spark: SparkSession, root: str, target: str | None = None) -> Da
 
 
 def copy_staged(spark: SparkSession, root: str, staged_root: str) -> None:
-    """Lay the staged tables out under ``staged_root`` partitioned by entity and event date."""
+    """Lay the staged tables out under ``staged_root``, so that any entity's day can be replaced."""
     for table, keys in STAGED_PARTITIONS.items():
         overwrite_partitions(read_table(spark, root, table), f"{staged_root}/{table}.parquet", keys)
 
