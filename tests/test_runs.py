@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlake.feeds import TABLE_SCHEMAS
 from marketlake.plans import runs
 from marketlake.plans.marts.model import CORE_TABLES, REPORTING_TABLES, Marts
+from marketlake.session import side_by_side
 from marketlake.sources.tables import read_table
 from tests.oracle import spark_rows
 
@@ -92,3 +95,22 @@ def test_nulls_counted_while_writing_equal_those_of_a_scan(spark, data_dir, tmp_
     written = {name: runs.read_published(spark, str(tmp_path), name) for name in CORE_TABLES}
     assert spark_rows(checks.drop("run")) == spark_rows(runs.mart_data_tests(written))
     assert checks.where("check_type = 'not_null' and failures > 0").count() > 0
+
+
+def test_independent_steps_run_at_the_same_time(spark):
+    """Each step waits for the others; a failed one is reported once all have ended."""
+    together = threading.Barrier(3, timeout=20)
+    ended = []
+
+    def step(number: int) -> int:
+        together.wait()
+        rows = spark.range(number).count()
+        if number == 1:
+            raise ValueError("step 1")
+        ended.append(number)
+        return rows
+
+    with pytest.raises(ValueError, match="step 1"):
+        side_by_side(spark, [partial(step, number) for number in (1, 2, 3)])
+    assert sorted(ended) == [2, 3]
+    assert side_by_side(spark, [partial(step, number) for number in (4, 3, 2)]) == [4, 3, 2]
