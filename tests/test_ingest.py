@@ -426,6 +426,25 @@ def test_request_files_are_known_by_their_names(spark, tmp_path):
     assert rejects.count() == 2 and rejects.where("size(errors) = 0").count() == 0
 
 
+def test_many_request_files_do_not_make_as_many_tasks(spark, tmp_path):
+    """Made-up price files, each of which the scan reads as a part of its own."""
+    folder = tmp_path / "raw/asset_history/year=2024/month=02/day=20"
+    folder.mkdir(parents=True)
+    point = {"circulatingSupply": 1.0, "date": "2024-02-20T02:00:00.000Z", "priceUsd": 2.0, "time": 1708394400000}
+    files = 4 * spark.sparkContext.defaultParallelism + 8
+    for n in range(files):
+        text = json.dumps({"data": [point], "timestamp": "2024-02-21T00:00:00.000Z"})
+        (folder / f"asset_history_coin{n}_20240220.json").write_text(text)
+    watchlist = spark.createDataFrame([], "feed string, entity_id string, exchange_id string, asset_id string")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        rows = adopt.adopt_files(spark, [f"{tmp_path}/raw"], watchlist, f"{tmp_path}/lake")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows.rdd.getNumPartitions() < files
+    assert {(r.asset_id, r.staged_rows) for r in rows.collect()} == {(f"coin{n}", 1) for n in range(files)}
+
+
 def test_salvaged_elements_join_the_staged_history_once(spark, odd_root, tmp_path):
     """Every point keeps its latest request, salvaged or not, and a second run adds nothing."""
     target = str(tmp_path)
